@@ -1,0 +1,29 @@
+"""Submitting independent Spark jobs side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+PARALLEL_FITS = 8
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply ``work`` to each item and return the results in order, as ``CrossValidator`` does.
+
+    The threads only submit jobs. They inherit the caller's job group, so cancelling it cancels
+    them, and after a failure no further item is started.
+    """
+    pool = ThreadPoolExecutor(PARALLEL_FITS)
+    try:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)

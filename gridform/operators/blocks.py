@@ -1,0 +1,145 @@
+"""Ordered work on more rows than one task should sort.
+
+The rows are range-partitioned into blocks of about equal size. Each block is processed alone and
+then corrected by a summary of the blocks before it. There is one summary per block and group,
+which makes at most two per shuffle partition, so the summaries are broadcast.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from gridform.functions.numbers import whole_quotient
+from gridform.operators.sizing import max_group_rows
+from gridform.sources.scratch import materialize
+
+Order = Sequence[Column | str]
+
+
+class Frame(NamedTuple):
+    """An aggregate over the last ``rows`` rows, ending ``skip`` rows before the current one."""
+
+    aggregate: Column
+    rows: int
+    skip: int = 0
+
+    @property
+    def reach(self) -> int:
+        """How many rows back the frame begins."""
+        return self.rows + self.skip - 1
+
+    def over(self, window: WindowSpec) -> Column:
+        return self.aggregate.over(window.rowsBetween(-self.reach, -self.skip))
+
+
+class Fold(NamedTuple):
+    """An aggregate function, and how its results for two stretches of rows combine."""
+
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+    def so_far(self, value: Column, window: WindowSpec, until: int = 0) -> Column:
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, until))
+
+
+SUM = Fold(F.sum, lambda before, here: F.coalesce(before + here, before, here))
+MAX = Fold(F.max, F.greatest)
+
+
+def index_table(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
+    """Number a whole table from 0 in a total order. Returns it with its row count."""
+    blocks = _sorted_blocks(rows, order)
+    shifts, total = {}, 0
+    for block, size, first in sorted(blocks.groupBy("_block").agg(*_block_extent()).collect()):
+        shifts[block] = total - first
+        total += size
+    index = F.col("_serial") + _value_of_block(shifts)
+    return blocks.select(*rows.columns, index.alias(name)), total
+
+
+def offset_table(rows: DataFrame, order: Order, size: str, name: str) -> tuple[DataFrame, int]:
+    """Give each row of a whole table the sum of ``size`` before it. Returns it with the total."""
+    blocks = _sorted_blocks(rows, order)
+    carried, total = {}, 0
+    for block, subtotal in sorted(blocks.groupBy("_block").agg(F.sum(size)).collect()):
+        carried[block] = total
+        total += subtotal
+    through = SUM.so_far(F.col(size), Window.partitionBy("_block").orderBy("_serial"))
+    offset = _value_of_block(carried) + through - F.col(size)
+    return blocks.select(*rows.columns, offset.alias(name)), total
+
+
+def numbered(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number the rows of a few very large groups from 1."""
+    blocks = _sorted_blocks(rows, [*by, *order]).withColumn("_group", F.struct(*by))
+    extents = blocks.groupBy("_group", "_block").agg(*_block_extent())
+    first_number = SUM.so_far(F.col("_size"), _across_blocks()) - F.col("_size") + 1
+    shifts = extents.select("_group", "_block", (first_number - F.col("_first")).alias("_shift"))
+    shifted = blocks.join(F.broadcast(shifts), ["_group", "_block"])
+    return shifted.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(name))
+
+
+def running(
+    rows: DataFrame, by: Sequence[str], order: Order, fold: Fold, values: Mapping[str, Column]
+) -> DataFrame:
+    """Fold values from the start of each of a few very large groups up to every row."""
+    blocks = _sorted_blocks(rows, [*by, *order]).withColumn("_group", F.struct(*by))
+    totals = blocks.groupBy("_group", "_block").agg(
+        *(fold.aggregate(value).alias(name) for name, value in values.items())
+    )
+    carried = totals.select(
+        "_group",
+        "_block",
+        *(fold.so_far(F.col(name), _across_blocks(), -1).alias(f"_to_{name}") for name in values),
+    )
+    in_block = Window.partitionBy("_group", "_block").orderBy("_serial")
+    results = [
+        fold.combine(F.col(f"_to_{name}"), fold.so_far(value, in_block)).alias(name)
+        for name, value in values.items()
+    ]
+    return blocks.join(F.broadcast(carried), ["_group", "_block"]).select(*rows.columns, *results)
+
+
+def trailing(
+    rows: DataFrame, by: Sequence[str], order: Order, frames: Mapping[str, Frame]
+) -> DataFrame:
+    """Trailing frames over a few very large groups.
+
+    Each group is cut into chunks of consecutive rows. The last rows of a chunk are lent to the
+    next one, so that its first frames are complete.
+    """
+    reach = max(frame.reach for frame in frames.values())
+    length = max(max_group_rows(rows.sparkSession), reach)
+    own = whole_quotient(F.col("_position"), length)
+    furthest = whole_quotient(F.col("_position") + reach, length)
+    chunked = numbered(rows, by, order, "_position").withColumn(
+        "_chunk", F.explode(F.sequence(own, furthest))
+    )
+    window = Window.partitionBy(*by, "_chunk").orderBy("_position")
+    framed = chunked.withColumns({name: frame.over(window) for name, frame in frames.items()})
+    return framed.where(F.col("_chunk") == own).drop("_position", "_chunk")
+
+
+def _sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
+    """Add ``_block``, rising with the order, and ``_serial``, consecutive within a block.
+
+    Range boundaries differ from one evaluation to the next, so the result is stored at once.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return materialize(ranged.withColumns(marks))
+
+
+def _value_of_block(values: Mapping[int, int]) -> Column:
+    listed = [values.get(block, 0) for block in range(max(values, default=0) + 1)]
+    return F.lit(listed)[F.col("_block")]
+
+
+def _block_extent() -> list[Column]:
+    return [F.count("*").alias("_size"), F.min("_serial").alias("_first")]
+
+
+def _across_blocks() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_block")
