@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridform.domain import HISTORY_SEASONS, NUMERIC_FEATURES, RACE, START, Seasons
 from gridform.functions.numbers import flushed
-from gridform.models.boosting import BoostingSettings
+from gridform.models.boosting import BoostingSettings, boost
 from gridform.models.inputs import InputLayout, input_value
 from gridform.models.logistic import LogisticModel
 from gridform.models.parallel import side_by_side
@@ -47,7 +47,7 @@ def walk_forward_backtest(
     def predict(season: int) -> DataFrame:
         holdout = holdout_set(rows.where(F.col("season") <= season), F.col("season") < season)
         earlier = sum(count for other, count in starts.items() if other < season)
-        return held_out_scores(holdout, settings).withColumn("train_rows", F.lit(earlier))
+        return held_out_scores(boost(holdout, settings)).withColumn("train_rows", F.lit(earlier))
 
     predicted = side_by_side(spark, predict, sorted(starts)[1:])
     scored = run.outputs.table("backtest_scores").overwrite(
