@@ -30,6 +30,11 @@ def declared_dnf() -> Column:
     return F.col("status").eqNullSafe(DID_NOT_FINISH)
 
 
+def team_key() -> Column:
+    """``team``, which identifies a team: its id, or its name where the source gives no id."""
+    return F.coalesce("team_id", "team_name").alias("team")
+
+
 def places_gained() -> Column:
     """Grid position minus finishing position; null if either is unknown."""
     return F.col("grid_position").cast("bigint") - F.col("finish_position")

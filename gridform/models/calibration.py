@@ -10,6 +10,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridform.functions.numbers import ratio_or_zero
 from gridform.functions.probabilities import logit, sigmoid
 from gridform.operators.joins import repeated_lookup
 from gridform.operators.metrics import class_counts
@@ -20,9 +21,9 @@ log = logging.getLogger(__name__)
 PROBABILITY_MARGIN = 1e-6
 MAX_ITERATIONS = 100
 
-# A fit is settled once a full step promises less than this drop in mean loss.
-_TOLERANCE = 1e-11
-# Keeps the step finite for a forecaster who always gives the same probability.
+# A fit is settled once its next step promises less than this drop in mean loss.
+_TOLERANCE = 1e-10
+# Keeps the step finite where the loss has no curvature, as for a constant probability.
 _DAMPING = 1e-13
 
 
@@ -38,49 +39,60 @@ def fit_corrections(forecasts: DataFrame, forecaster: str) -> DataFrame:
     no row.
     """
     levels = materialize(
-        forecasts.groupBy(forecaster, _stated_log_odds().alias("x")).agg(*class_counts())
+        forecasts.groupBy(forecaster, _stated_log_odds().alias("stated")).agg(*class_counts())
     )
     state = cut_lineage(_start(levels, forecaster))
+    measures, update = _loss_and_derivatives(), _update()
     with repeated_lookup(levels, [forecaster]) as with_levels:
         for _ in range(MAX_ITERATIONS):
-            unsettled = state.where(~F.col("settled"))
-            if unsettled.isEmpty():
+            if state.where(F.col("promise") >= _TOLERANCE).isEmpty():
                 break
-            measured = with_levels(unsettled).groupBy(*state.columns).agg(*_loss_and_derivatives())
-            stepped = _stepped(measured).select(*state.columns)
-            state = cut_lineage(stepped.unionByName(state.where("settled")))
+            measured = with_levels(state).groupBy(*state.columns).agg(*measures)
+            state = cut_lineage(_with_step(measured).withColumns(update).select(*state.columns))
         else:
             log.warning("recalibration stopped after %d iterations", MAX_ITERATIONS)
-    return state.select(forecaster, "fit_rows", "fit_positives", "best.intercept", "best.slope")
+    slope = ratio_or_zero(F.col("best_slope"), F.col("spread"))
+    intercept = F.col("best_intercept") - slope * F.col("center")
+    return state.select(
+        forecaster, "fit_rows", "fit_positives", intercept.alias("intercept"), slope.alias("slope")
+    )
 
 
 def _stated_log_odds() -> Column:
     return logit(F.col("probability"), PROBABILITY_MARGIN)
 
 
-def _line(intercept: Column, slope: Column) -> Column:
-    return F.struct(intercept.alias("intercept"), slope.alias("slope"))
-
-
 def _start(levels: DataFrame, forecaster: str) -> DataFrame:
-    """Begin at the base rate. ``trial`` is the line to measure next, ``best`` the best so far."""
+    """The best line so far is the base rate, and the first trial takes forecasts at their word.
+
+    Lines are kept relative to the ``center`` and ``spread`` of the stated log-odds, so that the
+    steps stay accurate however crowded those are.
+    """
     positives, negatives = F.sum("positives"), F.sum("negatives")
-    base_rate = _line(F.log(F.try_divide(positives, negatives)), F.lit(0.0))
-    state = levels.groupBy(forecaster).agg(
+    counted = levels.groupBy(forecaster).agg(
         (positives + negatives).alias("fit_rows"),
         positives.alias("fit_positives"),
-        base_rate.alias("trial"),
-        base_rate.alias("best"),
-        F.lit(float("inf")).alias("best_loss"),
-        F.lit(False).alias("settled"),
+        F.avg("stated").alias("center"),
+        F.stddev_pop("stated").alias("spread"),
+    )
+    rate = F.col("fit_positives") / F.col("fit_rows")
+    return counted.where((rate > 0) & (rate < 1)).withColumns(
+        {
+            "trial_intercept": F.col("center"),
+            "trial_slope": F.col("spread"),
+            "best_intercept": F.log(rate / (1 - rate)),
+            "best_slope": F.lit(0.0),
+            "best_loss": -rate * F.log(rate) - (1 - rate) * F.log(1 - rate),
+            "promise": F.lit(1.0),
+        }
     )
-    return state.where(F.col("fit_positives").between(1, F.col("fit_rows") - 1))
 
 
 def _loss_and_derivatives() -> list[Column]:
     """The trial's mean loss, its gradient (``g0``, ``g1``) and Hessian (``h0``, ``h1``, ``h2``)."""
-    x, positives, negatives = F.col("x"), F.col("positives"), F.col("negatives")
-    log_odds = F.col("trial.intercept") + F.col("trial.slope") * x
+    positives, negatives = F.col("positives"), F.col("negatives")
+    x = ratio_or_zero(F.col("stated") - F.col("center"), F.col("spread"))
+    log_odds = F.col("trial_intercept") + F.col("trial_slope") * x
     up, down = sigmoid(log_odds), sigmoid(-log_odds)
     error = negatives * up - positives * down
     curvature = (positives + negatives) * up * down
@@ -99,21 +111,26 @@ def _softplus(value: Column) -> Column:
     return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
 
 
-def _stepped(measured: DataFrame) -> DataFrame:
-    """Take a Newton step from a trial that lowered the loss; else go half way back."""
-    g0, g1, h1 = F.col("g0"), F.col("g1"), F.col("h1")
+def _with_step(measured: DataFrame) -> DataFrame:
+    """Solve the two Newton equations."""
+    g0, g1, h1, h2 = map(F.col, ["g0", "g1", "h1", "h2"])
     h0 = F.col("h0") + _DAMPING
-    slope_step = (g1 - g0 * h1 / h0) / F.greatest(F.col("h2") - h1 * h1 / h0, F.lit(_DAMPING))
-    intercept_step = (g0 - h1 * slope_step) / h0
-    trial, best = F.col("trial"), F.col("best")
-    onward = _line(trial.intercept - intercept_step, trial.slope - slope_step)
-    back = _line((trial.intercept + best.intercept) / 2, (trial.slope + best.slope) / 2)
+    slope_step = (g1 - g0 * h1 / h0) / F.greatest(h2 - h1 * h1 / h0, F.lit(_DAMPING))
+    solved = measured.withColumn("slope_step", slope_step)
+    return solved.withColumn("intercept_step", (g0 - h1 * F.col("slope_step")) / h0)
+
+
+def _update() -> dict[str, Column]:
+    """Take the Newton step from a trial that lowered the loss; else go half way back."""
     improved = F.col("loss") <= F.col("best_loss")
-    return measured.withColumns(
-        {
-            "trial": F.when(improved, onward).otherwise(back),
-            "best": F.when(improved, trial).otherwise(best),
-            "best_loss": F.least("loss", "best_loss"),
-            "settled": improved & (g0 * intercept_step + g1 * slope_step < 2 * _TOLERANCE),
-        }
-    )
+    promise = (F.col("g0") * F.col("intercept_step") + F.col("g1") * F.col("slope_step")) / 2
+    update = {
+        "best_loss": F.least("loss", "best_loss"),
+        "promise": F.when(improved, promise).otherwise(F.least(promise, F.col("promise") / 2)),
+    }
+    for name in ("intercept", "slope"):
+        trial, best = F.col(f"trial_{name}"), F.col(f"best_{name}")
+        onward, back = trial - F.col(f"{name}_step"), (trial + best) / 2
+        update[f"trial_{name}"] = F.when(improved, onward).otherwise(back)
+        update[f"best_{name}"] = F.when(improved, trial).otherwise(best)
+    return update

@@ -50,7 +50,7 @@ class InputLayout:
 
     def circuit_position(self) -> Column:
         """Where the row's circuit stands among the indicators, from 0; null if unknown."""
-        found = F.array_position(self._circuit_array(), F.col("circuit_name"))
+        found = F.array_position(F.lit(self.circuits).cast("array<string>"), F.col("circuit_name"))
         return (F.nullif(found, F.lit(0)) - 1).cast("int")
 
     def circuit_slot(self) -> Column:
@@ -63,10 +63,10 @@ class InputLayout:
 
         It is an array because circuit names may differ only in case, and column names may not.
         """
-        return F.transform(self._circuit_array(), _is_own_circuit)
-
-    def _circuit_array(self) -> Column:
-        return F.lit(self.circuits).cast("array<string>")
+        width = len(self.circuits)
+        zeros = F.array_repeat(F.lit(0), width)
+        before = F.coalesce(self.circuit_position(), F.lit(width))
+        return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), width + 1 - before, width)
 
 
 def input_value(name: str) -> Column:
@@ -74,7 +74,7 @@ def input_value(name: str) -> Column:
     if name in NUMERIC_FEATURES:
         return F.col(name).cast("double")
     if name.startswith(CIRCUIT_PREFIX):
-        return _is_own_circuit(F.lit(name.removeprefix(CIRCUIT_PREFIX)))
+        return F.col("circuit_name").eqNullSafe(name.removeprefix(CIRCUIT_PREFIX)).cast("double")
     return F.lit(0.0)
 
 
@@ -116,7 +116,3 @@ class Encoder:
         numbers = filled(self.fill_values)
         in_order = F.array(*(numbers[name] for name in NUMERIC_FEATURES))
         return array_to_vector(F.concat(in_order, self.layout.circuit_indicators()))
-
-
-def _is_own_circuit(circuit: Column) -> Column:
-    return circuit.eqNullSafe(F.col("circuit_name")).cast("double")

@@ -21,19 +21,19 @@ class TreeTableModel:
     """Each tree becomes a nested ``IF``, so scoring needs no join, shuffle or Python worker."""
 
     trees: Sequence[Sequence[Row]]
-    input_names: Sequence[str]
+    layout: InputLayout
 
     @classmethod
     def read(cls, model_trees: DataFrame, layout: InputLayout | None = None) -> TreeTableModel:
-        """Load the trees in boosting order. The inputs are the layout's and any others tested."""
+        """Load the trees in boosting order. Without a layout, the inputs are those they test."""
         stored = sorted(collect_at_most(model_trees, MAX_TREES, "trees"), key=lambda t: t.tree_id)
         trees = [tree.nodes for tree in stored]
-        tested = [_tested_input(node) for nodes in trees for node in nodes if _is_split(node)]
-        return cls(trees, list(dict.fromkeys([*(layout.names if layout else []), *tested])))
+        return cls(trees, layout or InputLayout.of_names(_tested_inputs(trees)))
 
     def with_leaves(self, rows: DataFrame) -> DataFrame:
         """Add ``leaves``: the log-odds that each tree contributes, in boosting order."""
-        columns = {name: f"_input_{position}" for position, name in enumerate(self.input_names)}
+        names = dict.fromkeys([*self.layout.names, *_tested_inputs(self.trees)])
+        columns = {name: f"_input_{position}" for position, name in enumerate(names)}
         aligned = rows.withColumns({column: input_value(name) for name, column in columns.items()})
         walks = ", ".join(_walk(nodes, 0, columns) for nodes in self.trees)
         leaves = F.expr(f"array({walks})").cast("array<double>")
@@ -62,6 +62,10 @@ def _tested_input(node: Row) -> str:
     return node.feature_name or ""
 
 
+def _tested_inputs(trees: Sequence[Sequence[Row]]) -> list[str]:
+    return sorted({_tested_input(node) for nodes in trees for node in nodes if _is_split(node)})
+
+
 def _walk(nodes: Sequence[Row], position: int, columns: dict[str, str]) -> str:
     """SQL for the leaf that is reached from a node. A null test takes the second branch."""
     node = nodes[position]

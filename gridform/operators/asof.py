@@ -30,6 +30,6 @@ def join_latest_before(
         [requests, states.select(key, *time, F.struct(*carried).alias("_state"))]
     )
     # Requests have no sequence number, so they sort before the states of their own moment.
-    order = [*time, F.col("_state")[sequence].asc_nulls_first(), *request_id]
-    filled = grouped(timeline, key).running_max(order, _latest=F.col("_state")).rows()
+    in_order = grouped(timeline, key).ordered_by(*time, F.col("_state")[sequence], *request_id)
+    filled = in_order.running_max(_latest=F.col("_state")).rows()
     return filled.where(F.col("_state").isNull()).select(*requests.columns, "_latest.*")

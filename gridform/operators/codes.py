@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridform.operators.blocks import index_table
 from gridform.operators.groups import grouped
+from gridform.operators.indexing import index_table
 from gridform.operators.joins import lookup
 from gridform.operators.sizing import is_small
 
@@ -21,9 +21,11 @@ def sorted_dictionary(rows: DataFrame, column: str, code: str) -> DataFrame:
     return numbered.select(column, F.col(code).cast("bigint"))
 
 
-def with_sorted_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
+def with_sorted_codes(
+    rows: DataFrame, column: str, code: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Number a column's values from 1 in code-point order over the whole table; null gets 0."""
-    coded = lookup(rows, sorted_dictionary(rows, column, code), [column])
+    coded = lookup(rows, sorted_dictionary(rows, column, code), [column], "left", skewed_like)
     return coded.select(*rows.columns, F.coalesce(F.col(code) + 1, F.lit(0)).alias(code))
 
 
@@ -37,6 +39,7 @@ def with_first_seen_codes(
     """
     seen = grouped(rows, *by, column).stats(_first_seen=F.min(arrival)).rows()
     opens = (F.col(arrival) == F.col("_first_seen")) & F.col(column).isNotNull()
-    counted = grouped(seen, *by).running_sum(["_first_seen", arrival], _seen=opens.cast("int"))
+    in_order = grouped(seen, *by).ordered_by("_first_seen", arrival)
+    counted = in_order.running_sum(_seen=opens.cast("int"))
     number = F.when(F.col(column).isNull(), 0).otherwise(F.col("_seen"))
     return counted.rows().select(*rows.columns, number.alias(code))

@@ -1,0 +1,40 @@
+"""A bounded table that travels inside an expression."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+class Directory:
+    """The rows of a table, sorted by their ``key`` column, as a constant that can be searched.
+
+    It is meant for tables with a row or two per shuffle partition. Unlike a broadcast join it
+    finds the nearest key as well as an equal one, and it vanishes from plans that do not use it.
+    """
+
+    def __init__(self, rows: DataFrame):
+        entries = rows.select("key", *(name for name in rows.columns if name != "key"))
+        listed = F.sort_array(F.collect_list(F.struct(*entries.columns)))
+        text, self._size = entries.agg(F.to_json(listed, _EXACT_JSON), F.count("*")).first()
+        self._entries = F.from_json(F.lit(text), ArrayType(entries.schema), _EXACT_JSON)
+
+    def at(self, index: Column) -> Column:
+        """The entry at an index from 0, or null."""
+        return F.get(self._entries, index)
+
+    def get(self, key: Column) -> Column:
+        """The entry with this key, or null. Struct keys may hold nulls, which match each other."""
+        return self.search(key, lambda index: F.when(self.at(index).key == key, self.at(index)))
+
+    def search(self, key: Column, result: Callable[[Column], Column]) -> Column:
+        """``result`` of the index of the last entry up to ``key``, found by halving; -1 if none."""
+        strides = [2**power for power in reversed(range(max(1, self._size.bit_length())))]
+
+        def advance(index: Column, stride: Column) -> Column:
+            return F.when(self.at(index + stride).key <= key, index + stride).otherwise(index)
+
+        return F.aggregate(F.lit(strides), F.lit(-1), advance, result)

@@ -1,109 +1,248 @@
 """Window functions for groups of any size.
 
 A plain window puts each group into one task, and one race, team or model can hold a third of a
-table. ``grouped`` therefore parts the rows in two. Ordinary groups get plain windows, which share
-one shuffle. The few oversized groups get the same values from partial aggregates and from blocks
-that are spread over the cluster::
+table. ``grouped`` measures the groups first. If none is oversized, as in any small input, this is
+exactly ``Window.partitionBy(...).orderBy(...)``::
 
     grouped(results, "driver")
-        .trailing(RACE, form=Frame(F.avg("finish_position"), rows=5))
+        .ordered_by("season", "round_number")
+        .trailing(form=Frame(F.avg, "finish_position", rows=5))
         .within("circuit_name")
         .stats(circuit_mean=F.avg("finish_position"))
         .rows()
 
-Every ``order`` must be total within a group. Null is a key like any other.
+Otherwise each oversized group is cut into blocks, and the window runs per block. What a block must
+know of the rest of its group (the group's aggregates, the totals of earlier blocks, or their last
+few rows) comes from a side job over just the columns concerned. The rows are still shuffled only
+once, and the results are the same. Null is a key like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridform.operators import blocks
-from gridform.operators.blocks import Fold, Frame, Order
-from gridform.operators.joins import join_groups
-from gridform.operators.sizing import oversized_groups, reusable
+from gridform.functions.numbers import whole_quotient
+from gridform.operators.directory import Directory
+from gridform.operators.sizing import (
+    DRAWN_PER_TASK,
+    OversizedGroups,
+    is_small,
+    measurable,
+    oversized_groups,
+)
+from gridform.sources.scratch import materialize
+
+Aggregate = Callable[[Column | str], Column]
+
+_BLOCK = "_block"
+
+
+class Frame(NamedTuple):
+    """An aggregate of a value over the last ``rows`` rows, ending ``skip`` before the current."""
+
+    aggregate: Aggregate
+    value: Column | str
+    rows: int
+    skip: int = 0
+
+    @property
+    def reach(self) -> int:
+        """How many rows back the frame begins."""
+        return self.rows + self.skip - 1
+
+    def over(self, window: WindowSpec) -> Column:
+        return self.aggregate(self.value).over(window.rowsBetween(-self.reach, -self.skip))
 
 
 def grouped(rows: DataFrame, *by: str) -> Groups:
-    """Part the rows by the size of their group. Large inputs are measured by a job first."""
+    """Group the rows. Large ones are measured, and stored first if they come from a shuffle."""
+    if is_small(rows):
+        return Groups(rows, by)
+    rows = measurable(rows, _all_of(*by))
     hot = oversized_groups(rows, by)
-    if hot is None:
-        return Groups(by, rows, None)
-    rows = reusable(rows)
-    return Groups(by, join_groups(rows, by, hot, "anti"), join_groups(rows, by, hot, "semi"))
+    return Groups(rows, by) if hot is None else Groups(rows.withColumn(_BLOCK, hot.salt()), by, hot)
+
+
+def nulls_last(column: str) -> list[Column]:
+    """Keys for ``ordered_by`` that sort a column ascending, with its nulls at the end."""
+    return [F.col(column).isNull(), F.col(column)]
 
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows parted by ``grouped``. Each method adds columns; ``rows`` puts the parts together."""
+    """Grouped rows. Each method adds columns, and ``rows`` gives the result."""
 
+    table: DataFrame
     by: tuple[str, ...]
-    ordinary: DataFrame
-    oversized: DataFrame | None
-
-    @property
-    def window(self) -> WindowSpec:
-        return Window.partitionBy(*self.by)
+    hot: OversizedGroups | None = None
+    order: tuple[Column | str, ...] = ()
+    # The first position of each block of the oversized groups, once there is an order.
+    fences: Directory | None = None
 
     def rows(self) -> DataFrame:
-        if self.oversized is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.oversized)
+        return self.table if self.hot is None else self.table.drop(_BLOCK)
 
     def within(self, *more: str) -> Groups:
-        """Narrow the groups by further keys. Only the oversized ones are measured again."""
-        by = (*self.by, *more)
-        if self.oversized is None:
-            return Groups(by, self.ordinary, None)
-        narrowed = grouped(self.oversized, *by)
-        return Groups(by, self.ordinary.unionByName(narrowed.ordinary), narrowed.oversized)
+        """Narrow the groups by further keys. Without oversized groups this costs no shuffle."""
+        if self.hot is None:
+            return Groups(self.table, (*self.by, *more))
+        return grouped(self.rows(), *self.by, *more)
+
+    def ordered_by(self, *order: Column | str) -> Groups:
+        """Give each group a total order: ascending, nulls first. Negate a number to descend."""
+        if self.hot is None:
+            return replace(self, order=order)
+        table = measurable(self.table, _all_of(*order))
+        group, position = self.hot.key, _position(order)
+        fences = _fences(table, self.hot, position)
+        block = fences.search(
+            F.struct(group.alias("group"), position.alias("position")),
+            lambda index: F.when(fences.at(index).key.group == group, index),
+        )
+        return replace(self, table=table.withColumn(_BLOCK, block), order=order, fences=fences)
 
     def derive(self, **columns: Column) -> Groups:
         """Add columns that depend on their own row only."""
-        return self.extend(columns, lambda rows: rows.withColumns(columns))
+        return replace(self, table=self.table.withColumns(columns))
 
     def stats(self, **aggregates: Column) -> Groups:
         """Give each row aggregates of its whole group, such as a minimum, a mean or a count."""
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return self.stats_by(aggregates, lambda rows: rows.groupBy(*self.by).agg(*named))
 
-        def from_partial_aggregates(rows: DataFrame) -> DataFrame:
-            totals = rows.groupBy(F.struct(*self.by).alias("_group")).agg(
-                *(aggregate.alias(name) for name, aggregate in aggregates.items())
-            )
-            return join_groups(rows, self.by, totals)
-
-        columns = {name: aggregate.over(self.window) for name, aggregate in aggregates.items()}
-        return self.extend(columns, from_partial_aggregates)
-
-    def numbered(self, order: Order, name: str) -> Groups:
+    def stats_by(
+        self, aggregates: Mapping[str, Column], summarise: Callable[[DataFrame], DataFrame]
+    ) -> Groups:
+        """``stats`` for which ``summarise`` reduces the oversized groups to one row each."""
+        local = {name: aggregate.over(self._window) for name, aggregate in aggregates.items()}
+        if self.hot is None:
+            return self.derive(**local)
+        table = measurable(self.table, *aggregates.values())
+        summaries = summarise(table.where(self.hot.contain()))
+        whole = Directory(summaries.select(self.hot.key.alias("key"), *local)).get(self.hot.key)
+        columns = {
+            name: F.when(F.col("_whole").isNull(), value).otherwise(F.col("_whole")[name])
+            for name, value in local.items()
+        }
+        table = table.withColumn("_whole", whole).withColumns(columns).drop("_whole")
+        return replace(self, table=table)
+
+    def numbered(self, name: str) -> Groups:
         """Number each group's rows from 1, as a bigint."""
-        number = F.row_number().over(self.window.orderBy(*order)).cast("bigint")
-        return self.extend({name: number}, lambda rows: blocks.numbered(rows, self.by, order, name))
-
-    def trailing(self, order: Order, **frames: Frame) -> Groups:
-        """Aggregate over each row's last few predecessors."""
-        columns = {name: frame.over(self.window.orderBy(*order)) for name, frame in frames.items()}
-        return self.extend(columns, lambda rows: blocks.trailing(rows, self.by, order, frames))
+        if self.hot is None:
+            return self.derive(**{name: F.row_number().over(self._ordered).cast("bigint")})
+        return self.running_sum(**{name: F.lit(1)})
 
-    def running_sum(self, order: Order, **values: Column) -> Groups:
+    def running_sum(self, **values: Column) -> Groups:
         """Sum values from the start of the group up to and including each row."""
-        return self._running(order, blocks.SUM, values)
+        return self._running(F.sum, lambda a, b: F.coalesce(a + b, a, b), values)
 
-    def running_max(self, order: Order, **values: Column) -> Groups:
+    def running_max(self, **values: Column) -> Groups:
         """The greatest value from the start of the group up to and including each row."""
-        return self._running(order, blocks.MAX, values)
+        return self._running(F.max, F.greatest, values)
 
-    def extend(
-        self, columns: Mapping[str, Column], for_oversized: Callable[[DataFrame], DataFrame]
+    def trailing(self, **frames: Frame) -> Groups:
+        """Aggregate over each row's last few predecessors."""
+        if self.hot is None:
+            return self.derive(**{name: frames[name].over(self._ordered) for name in frames})
+        inputs = {f"_input_{name}": _column(frame.value) for name, frame in frames.items()}
+        table = measurable(self.table, _all_of(*inputs.values())).withColumns(
+            {**inputs, "_position": _position(self.order), "_is_own": F.lit(True)}
+        )
+        lent = self._lent_rows(
+            table.where(self.hot.contain()).select(*self.by, _BLOCK, "_position", *inputs),
+            max(frame.reach for frame in frames.values()),
+        )
+        window = self._window.orderBy("_position")
+        framed = table.unionByName(lent, allowMissingColumns=True).withColumns(
+            {name: frames[name]._replace(value=f"_input_{name}").over(window) for name in frames}
+        )
+        return replace(self, table=framed.where("_is_own").drop("_position", "_is_own", *inputs))
+
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.by, *([] if self.hot is None else [_BLOCK]))
+
+    @property
+    def _ordered(self) -> WindowSpec:
+        if not self.order:
+            raise ValueError("the groups need an order; call ordered_by first")
+        return self._window.orderBy(*self.order)
+
+    def _running(
+        self,
+        aggregate: Aggregate,
+        combine: Callable[[Column, Column], Column],
+        values: Mapping[str, Column],
     ) -> Groups:
-        """Add ``columns`` to ordinary groups, and the same by another way to oversized ones."""
-        oversized = None if self.oversized is None else for_oversized(self.oversized)
-        return Groups(self.by, self.ordinary.withColumns(dict(columns)), oversized)
-
-    def _running(self, order: Order, fold: Fold, values: Mapping[str, Column]) -> Groups:
-        ordered = self.window.orderBy(*order)
-        columns = {name: fold.so_far(value, ordered) for name, value in values.items()}
-        return self.extend(columns, lambda rows: blocks.running(rows, self.by, order, fold, values))
+        so_far = self._ordered.rowsBetween(Window.unboundedPreceding, 0)
+        local = {name: aggregate(value).over(so_far) for name, value in values.items()}
+        if self.hot is None:
+            return self.derive(**local)
+        totals = [aggregate(value).alias(name) for name, value in values.items()]
+        table = measurable(self.table, _all_of(*values.values()))
+        earlier_blocks = (
+            Window.partitionBy(self.fences.at(F.col("key")).key.group)
+            .orderBy("key")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        carried = Directory(
+            table.where(self.hot.contain())
+            .groupBy(F.col(_BLOCK).alias("key"))
+            .agg(*totals)
+            .withColumns({name: aggregate(name).over(earlier_blocks) for name in values})
+        ).get(F.col(_BLOCK))
+        table = table.withColumns(local).withColumn("_carried", carried)
+        columns = {name: combine(F.col("_carried")[name], F.col(name)) for name in values}
+        return replace(self, table=table.withColumns(columns).drop("_carried"))
+
+    def _lent_rows(self, rows: DataFrame, reach: int) -> DataFrame:
+        """Copies of each block's last rows, filed under the later blocks whose frames need them."""
+        from_end = F.row_number().over(Window.partitionBy(_BLOCK).orderBy(F.desc("_position")))
+        tails = rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= reach)
+        onward = Window.partitionBy(*self.by).orderBy("_position").rowsBetween(0, reach)
+        lent = (
+            tails.withColumn("_until", F.max(_BLOCK).over(onward))
+            .where(F.col("_until") > F.col(_BLOCK))
+            .withColumn(_BLOCK, F.explode(F.sequence(F.col(_BLOCK) + 1, "_until")))
+        )
+        return materialize(lent.select(*rows.columns))
+
+
+def _fences(rows: DataFrame, hot: OversizedGroups, position: Column) -> Directory:
+    """Cut the oversized groups at evenly spaced rows of a draw.
+
+    A block is thus a function of the row alone, and the same whenever a task is run again. The
+    first fence of each group has a null position, which sorts before all its rows.
+    """
+    share = min(1.0, DRAWN_PER_TASK / hot.piece_rows)
+    drawn = rows.select(*hot.keys, position.alias("_position")).sample(share, seed=1)
+    rank = F.row_number().over(Window.partitionBy(*hot.keys).orderBy("_position"))
+    inner = (
+        drawn.where(hot.contain())
+        .withColumn("_piece", whole_quotient(rank - 1, round(hot.piece_rows * share)))
+        .where(F.col("_piece") > 0)
+        .groupBy(hot.key.alias("group"), "_piece")
+        .agg(F.min("_position").alias("position"))
+    )
+    first = hot.listing.select(F.col("key").alias("group"))
+    fences = inner.unionByName(first, allowMissingColumns=True)
+    return Directory(fences.select(F.struct("group", "position").alias("key")))
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _position(order: tuple[Column | str, ...]) -> Column:
+    return F.struct(*(_column(key).alias(f"key_{number}") for number, key in enumerate(order)))
+
+
+def _all_of(*values: Column | str) -> Column:
+    """An aggregate that needs these values of every row. It is only ever planned, never run."""
+    return F.collect_list(F.struct(*values))

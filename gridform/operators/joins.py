@@ -6,22 +6,34 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridform.operators.sizing import is_small, oversized_groups, shuffle_partitions
-
-
-def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+from gridform.operators.sizing import (
+    OversizedGroups,
+    is_small,
+    oversized_groups,
+    shuffle_partitions,
+)
+
+
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Join facts to a table with at most one row per key. ``how`` is inner or any left join.
 
     A small table is broadcast. A larger one is shuffled, and the facts of each oversized key are
-    spread over several tasks that each get a copy of its row.
+    spread over several tasks that each get a copy of its row. Such keys are looked for in the
+    facts, or in ``skewed_like``, if the facts derive from rows that are cheaper to read.
     """
     if is_small(table):
         return facts.join(F.broadcast(table), list(on), how)
-    hot = oversized_groups(facts, on)
+    hot = oversized_groups(facts if skewed_like is None else skewed_like, on)
     if hot is None:
         return facts.join(table, list(on), how)
-    joined = _salted(facts, on, hot).join(_copied(table, on, hot), [*on, "_salt"], how)
-    return joined.drop("_salt")
+    salted = facts.withColumn("_salt", hot.salt())
+    return salted.join(_copied(table, hot), [*on, "_salt"], how).drop("_salt")
 
 
 @contextmanager
@@ -38,12 +50,12 @@ def repeated_lookup(
         return
     hot = oversized_groups(facts, on)
     keys = list(on) if hot is None else [*on, "_salt"]
-    placed = facts if hot is None else _salted(facts, on, hot)
+    placed = facts if hot is None else facts.withColumn("_salt", hot.salt())
     placed = placed.repartition(shuffle_partitions(facts.sparkSession), *keys)
     placed = placed.sortWithinPartitions(*keys).persist()
 
     def join(table: DataFrame) -> DataFrame:
-        return placed.join(table if hot is None else _copied(table, on, hot), keys).drop("_salt")
+        return placed.join(table if hot is None else _copied(table, hot), keys).drop("_salt")
 
     try:
         yield join
@@ -51,20 +63,5 @@ def repeated_lookup(
         placed.unpersist()
 
 
-def join_groups(
-    rows: DataFrame, keys: Sequence[str], groups: DataFrame, how: str = "inner"
-) -> DataFrame:
-    """Join rows to a table with one row per oversized ``_group``. Null keys match each other."""
-    return rows.join(F.broadcast(groups), F.struct(*keys) == F.col("_group"), how).drop("_group")
-
-
-def _salted(facts: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
-    # The source partition is the salt. It parts even identical rows, and unlike a random number
-    # it is the same when a lost task runs again.
-    salt = F.pmod(F.spark_partition_id(), F.coalesce("_pieces", F.lit(1)))
-    return join_groups(facts, on, hot, "left").withColumn("_salt", salt).drop("_pieces")
-
-
-def _copied(table: DataFrame, on: Sequence[str], hot: DataFrame) -> DataFrame:
-    salts = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
-    return join_groups(table, on, hot, "left").withColumn("_salt", salts).drop("_pieces")
+def _copied(table: DataFrame, hot: OversizedGroups) -> DataFrame:
+    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))

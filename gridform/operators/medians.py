@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridform.operators.groups import grouped
-from gridform.operators.joins import join_groups
 from gridform.operators.reshape import melt
-from gridform.operators.sizing import reusable
 
 
 def exact_medians(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -17,11 +15,12 @@ def exact_medians(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     Spark's ``median`` holds a group's distinct values in one buffer. This counts each value and
     finds the middle by a running sum, so it suits groups as large as the table.
     """
-    counts = reusable(melt(rows, by, columns).groupBy(*by, "feature_name", "value").count())
+    counts = melt(rows, by, columns).groupBy(*by, "feature_name", "value").count()
     known = F.when(F.col("value").isNotNull(), F.col("count"))
     ranked = (
         grouped(counts, *by, "feature_name")
-        .running_sum(["value"], through=known)
+        .ordered_by("value")
+        .running_sum(through=known)
         .stats(total=F.sum(known))
         .rows()
     )
@@ -39,13 +38,11 @@ def fill_with_group_medians(
 ) -> DataFrame:
     """Replace nulls by the median of their column and group, if it has one. Gives doubles."""
     names = {name: f"_median_{name}" for name in columns}
-
-    def from_value_counts(oversized: DataFrame) -> DataFrame:
-        medians = exact_medians(oversized, by, columns).withColumnsRenamed(names)
-        return join_groups(oversized, by, medians.withColumn("_group", F.struct(*by)).drop(*by))
-
     groups = grouped(rows, *by)
-    in_memory = {median: F.median(name).over(groups.window) for name, median in names.items()}
+    is_ordinary = F.lit(True) if groups.hot is None else ~groups.hot.contain()
+    with_medians = groups.derive(_is_ordinary=is_ordinary).stats_by(
+        {names[name]: F.median(F.when(F.col("_is_ordinary"), F.col(name))) for name in columns},
+        lambda oversized: exact_medians(oversized, by, columns).withColumnsRenamed(names),
+    )
     filled = {name: F.coalesce(F.col(name).cast("double"), names[name]) for name in columns}
-    with_medians = groups.extend(in_memory, from_value_counts).rows()
-    return with_medians.withColumns(filled).drop(*names.values())
+    return with_medians.rows().withColumns(filled).select(*rows.columns)

@@ -14,7 +14,6 @@ from gridform.functions.probabilities import predicted_class
 from gridform.operators.groups import grouped
 from gridform.operators.ranking import top_k
 from gridform.operators.reshape import labelled_rows, union_by_name
-from gridform.operators.sizing import reusable
 
 CLASS_FIGURES = ["precision", "recall", "fscore"]
 
@@ -48,10 +47,10 @@ def roc_auc(
     The area is the share of positive-negative combinations that the score puts in the right
     order, ties counting half. A running count of negatives gives it without forming them.
     """
-    levels = reusable(rows.groupBy(*by, score).agg(*class_counts(label)))
+    levels = rows.groupBy(*by, score).agg(*class_counts(label))
     keys = list(by) or ["_scored"]
     ranked = grouped(levels.withColumn("_scored", F.col(score).isNotNull()), *keys)
-    ranked = ranked.running_sum([score], negatives_through=F.col("negatives")).rows()
+    ranked = ranked.ordered_by(score).running_sum(negatives_through=F.col("negatives")).rows()
     beaten = F.col("negatives_through") - F.col("negatives") / 2
     return ranked.groupBy(*by).agg(
         F.sum("positives").alias("positives"),

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridform.domain import DECISION_THRESHOLD, PODIUM_PLACES
-from gridform.operators.blocks import Order
-from gridform.operators.groups import Groups, grouped
+from gridform.operators.groups import Groups, grouped, nulls_last
 
 
-def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
+def top_k(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
     Spark applies the limit before the shuffle too, so a task sends at most ``k`` rows per group
@@ -26,7 +27,8 @@ def with_tie_span(groups: Groups, value: str, tie_break: str) -> DataFrame:
     Rows are ranked by ascending ``value``, nulls last. ``tie_break`` must be unique in a group.
     """
     return (
-        groups.numbered([F.asc_nulls_last(value), tie_break], "_rank")
+        groups.ordered_by(*nulls_last(value), tie_break)
+        .numbered("_rank")
         .within(value)
         .stats(first_rank=F.min("_rank"), last_rank=F.max("_rank"))
         .rows()
@@ -49,7 +51,8 @@ def with_picks(
     """
     ranked = (
         grouped(rows, *by)
-        .numbered([F.desc(probability), tie_break], "_rank")
+        .ordered_by(-F.col(probability), tie_break)
+        .numbered("_rank")
         .stats(_best=F.max(probability))
         .rows()
     )

@@ -2,18 +2,23 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridform.operators.directory import Directory
 from gridform.sources.literals import literal_rows
 from gridform.sources.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.gridform.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-# Group sizes are estimated from a draw that hits a group at the limit this often on average.
-_HITS_AT_LIMIT = 200
+# Sizes are estimated from a draw that takes about this many of the rows meant for one task.
+DRAWN_PER_TASK = 100
+
+_SHUFFLING_NODES = {"Aggregate", "Join", "Window", "RepartitionByExpression"}
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -36,37 +41,77 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Rows that are cheap to read several times: stored first, unless small or a plain scan."""
-    return rows if is_small(rows) or _is_scan(rows) else materialize(rows)
+    """Rows that several steps will read: stored first, unless they are small."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def measurable(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """The rows, stored first if taking these aggregates would repeat one of their shuffles."""
+    plan = rows.agg(*aggregates)._jdf.queryExecution().optimizedPlan()
+    return rows if _shuffles_in(plan) <= 1 else materialize(rows)
+
+
+@dataclass(frozen=True)
+class OversizedGroups:
+    """The groups of a table that are too large for one task.
+
+    They are at most one per shuffle partition: any group outside that many largest holds less
+    than a partition's share anyway. Cut into pieces of ``piece_rows``, they make at most two
+    pieces per partition. So whatever is kept per group or piece does not grow with the data.
+    """
+
+    keys: Sequence[str]
+    piece_rows: int
+    # One row per group: its `key` and its number of `pieces`.
+    listing: DataFrame
+
+    @cached_property
+    def directory(self) -> Directory:
+        return Directory(self.listing)
+
+    @property
+    def key(self) -> Column:
+        return F.struct(*self.keys)
+
+    def pieces(self) -> Column:
+        """The number of tasks that the row's group deserves; 1 for an ordinary group."""
+        return F.coalesce(self.directory.get(self.key).pieces, F.lit(1))
+
+    def contain(self) -> Column:
+        """Whether the row belongs to one of the groups."""
+        return self.pieces() > 1
+
+    def salt(self) -> Column:
+        """One of the group's pieces, from 0, for work in which order does not matter.
+
+        It derives from the source partition. That parts even identical rows, and unlike a random
+        number it is the same when a lost task runs again.
+        """
+        return F.pmod(F.spark_partition_id(), self.pieces())
 
 
-def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The groups too large for one task, or None if there are none.
+def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups | None:
+    """Estimate the group sizes, if the rows are large. None if no group is oversized.
 
-    The result has the key columns as a struct ``_group`` and the number of tasks that the group
-    deserves as ``_pieces``. It has at most one row per shuffle partition, so it is safe to
-    broadcast: a group outside that many largest holds less than one partition's share anyway.
-    Sizes are estimates. They decide where rows are processed, never which rows.
+    The estimates decide where rows are processed, never which rows.
     """
     if is_small(rows):
         return None
     spark = rows.sparkSession
     limit, partitions = max_group_rows(spark), shuffle_partitions(spark)
-    share = min(1.0, _HITS_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    largest = sizes.where(F.col("count") > limit * share).orderBy(F.desc("count")).limit(partitions)
-    found = [
-        (*key, min(partitions, math.ceil(hits / share / limit))) for *key, hits in largest.collect()
-    ]
+    share = min(1.0, DRAWN_PER_TASK / limit)
+    drawn = rows.select(F.struct(*keys).alias("key")).sample(share, seed=0)
+    sizes = drawn.groupBy("key").agg((F.count("*") / share).alias("size"))
+    largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(partitions)
+    piece_rows = max(limit, math.ceil(sum(size for _, size in largest) / partitions))
+    found = [(key, math.ceil(size / piece_rows)) for key, size in largest if size > piece_rows]
     if not found:
         return None
-    return literal_rows(spark, found, largest.schema).select(
-        F.struct(*keys).alias("_group"), F.col("count").cast("int").alias("_pieces")
-    )
+    listing = literal_rows(spark, found, drawn.withColumn("pieces", F.lit(0)).schema)
+    return OversizedGroups(keys, piece_rows, listing)
 
 
-def _is_scan(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.children().isEmpty()
+def _shuffles_in(plan) -> int:
+    children = plan.children()
+    below = sum(_shuffles_in(children.apply(i)) for i in range(children.size()))
+    return below + (plan.nodeName() in _SHUFFLING_NODES)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridform.operators.blocks import index_table
+from gridform.operators.indexing import index_table
 
 # The shares of all rows at which the train split and the validation split end.
 TRAIN_END = Fraction(1200, 1758)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from gridform.domain import CIRCUIT_PREFIX, HISTORY_SEASONS, RACE, START, Seasons
 from gridform.functions.race_ids import format_race_id
 from gridform.functions.racing import placed_within
-from gridform.operators.blocks import offset_table
 from gridform.operators.codes import sorted_dictionary
+from gridform.operators.indexing import offset_table
 from gridform.operators.metrics import class_counts
 from gridform.operators.reshape import labelled_rows, union_by_name
 from gridform.operators.sizing import reusable

@@ -39,7 +39,7 @@ def sessions_to_picks(
     if not run.outputs.table("test_quality").exists():
         store_test_results(run, model)
     if not run.outputs.csv("predictions_csv").exists():
-        store_predictions(run, model, model.encoder.layout)
+        store_predictions(run, model)
     return (
         run.outputs.table("predictions")
         .read()

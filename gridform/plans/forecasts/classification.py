@@ -4,14 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.functions.numbers import ratio_or_zero
-from gridform.operators.joins import lookup
-from gridform.operators.metrics import (
-    class_counts,
-    class_report,
-    roc_auc,
-    share_of_combinations,
-)
 from gridform.operators.groups import grouped
+from gridform.operators.joins import lookup
+from gridform.operators.metrics import class_counts, class_report, roc_auc, share_of_combinations
 from gridform.plans.forecasts.outcomes import settled_forecasts
 from gridform.sources.feeds import Feeds
 from gridform.sources.scratch import materialize
@@ -35,16 +30,17 @@ def approx_roc_auc(spark: SparkSession, data_dir: str, tolerance: float = 0.01)
     """
     settled = settled_forecasts(Feeds(spark, data_dir))
     bins = materialize(
-        settled.groupBy("model_name", F.floor(F.col("probability") * HISTOGRAM_BINS).alias("bin")).agg(
-            *class_counts(), (F.min("probability") == F.max("probability")).alias("all_tied")
-        )
+        settled.withColumn("bin", F.floor(F.col("probability") * HISTOGRAM_BINS))
+        .groupBy("model_name", "bin")
+        .agg(*class_counts(), (F.min("probability") == F.max("probability")).alias("all_tied"))
     )
     beaten = F.col("negatives_through") - F.col("negatives") / 2
     doubt = F.when(F.col("all_tied"), 0).otherwise(F.col("negatives") / 2)
     areas = {"auc_estimate": beaten, "auc_low": beaten - doubt, "auc_high": beaten + doubt}
     estimates = (
         grouped(bins, "model_name")
-        .running_sum(["bin"], negatives_through=F.col("negatives"))
+        .ordered_by("bin")
+        .running_sum(negatives_through=F.col("negatives"))
         .rows()
         .groupBy("model_name")
         .agg(

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from gridform.domain import PODIUM_PLACES, RACE, START
 from gridform.functions.numbers import ratio_or_zero
 from gridform.functions.racing import podium_label
-from gridform.operators.groups import Groups, grouped
+from gridform.operators.groups import Groups, grouped, nulls_last
 from gridform.operators.ranking import top_k, with_picks
-from gridform.operators.sizing import reusable
 from gridform.plans.forecasts.outcomes import settled_forecasts, valid_forecasts
 from gridform.sources.feeds import Feeds
 
@@ -34,7 +33,7 @@ def forecast_top_three(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each model's probabilities into picks: all at 0.5 or more, or else the top three."""
-    forecasts = reusable(valid_forecasts(Feeds(spark, data_dir)))
+    forecasts = valid_forecasts(Feeds(spark, data_dir))
     picks = with_picks(forecasts, _MODEL_RACE, "probability", "driver").dropna(subset="pick_number")
     return picks.select(*_MODEL_RACE, "pick_number", "driver", "probability", "is_fallback")
 
@@ -60,8 +59,10 @@ def podium_accuracy_against_grid(spark: SparkSession, data_dir: str) -> DataFram
     """Compare the podiums that each model's top three found with those of the first on the grid."""
     feeds = Feeds(spark, data_dir)
     grid = feeds.qualifying().select(*START, "grid_position")
-    ranked = _ranked(settled_forecasts(feeds).join(grid, START, "left")).numbered(
-        [F.asc_nulls_last("grid_position"), "driver"], "grid_rank"
+    ranked = (
+        _ranked(settled_forecasts(feeds).join(grid, START, "left"))
+        .ordered_by(*nulls_last("grid_position"), "driver")
+        .numbered("grid_rank")
     )
     podiums = F.sum("is_podium")
     model_hits, grid_hits = F.count_if(_is_hit("model_rank")), F.count_if(_is_hit("grid_rank"))
@@ -79,11 +80,11 @@ def podium_accuracy_against_grid(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _likeliest_first() -> list[Column]:
-    return [F.desc("probability"), F.asc("driver")]
+    return [-F.col("probability"), F.col("driver")]
 
 
 def _ranked(settled: DataFrame) -> Groups:
-    return grouped(reusable(settled), *_MODEL_RACE).numbered(_likeliest_first(), "model_rank")
+    return grouped(settled, *_MODEL_RACE).ordered_by(*_likeliest_first()).numbered("model_rank")
 
 
 def _is_hit(rank: str) -> Column:

@@ -7,10 +7,8 @@ from gridform.domain import RACE, SHORT_FRAME, START
 from gridform.functions.numbers import flushed
 from gridform.functions.racing import places_gained
 from gridform.operators.groups import Frame, grouped
-from gridform.operators.joins import lookup
 from gridform.operators.ranking import top_k
 from gridform.operators.revisions import latest
-from gridform.operators.sizing import reusable
 from gridform.plans.form.frames import racecraft_frames, recent_form_frames, with_track_index
 from gridform.plans.history.build import with_qualifying
 from gridform.sources.feeds import Feeds
@@ -20,8 +18,8 @@ def driver_recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each driver's mean finish and non-finishes over their last five starts."""
     results = Feeds(spark, data_dir).results().select(*START, "finish_position", "status")
     frames = recent_form_frames()
-    drivers = grouped(reusable(results), "driver").numbered(RACE, "start_number")
-    form = drivers.trailing(RACE, **frames).rows()
+    drivers = grouped(results, "driver").ordered_by(*RACE).numbered("start_number")
+    form = drivers.trailing(**frames).rows()
     return form.select(*START, F.col("start_number").cast("int"), *frames)
 
 
@@ -29,9 +27,9 @@ def driver_racecraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the places that each driver gains from grid to finish, over their last 22 starts."""
     feeds = Feeds(spark, data_dir)
     starts = with_qualifying(feeds.results(), feeds.qualifying())
-    positions = reusable(starts.select(*START, "grid_position", "finish_position"))
+    positions = starts.select(*START, "grid_position", "finish_position")
     frames = racecraft_frames()
-    form = grouped(positions, "driver").trailing(RACE, **frames).rows()
+    form = grouped(positions, "driver").ordered_by(*RACE).trailing(**frames).rows()
     return form.select(*START, places_gained().alias("racecraft_score"), *frames)
 
 
@@ -40,7 +38,7 @@ def track_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = grouped(_scheduled_finishes(Feeds(spark, data_dir)), "driver", "circuit_name")
     figures = ["circuit_mean_finish", "track_specialization_index_l22"]
     return (
-        with_track_index(visits.numbered(RACE, "visit_number"))
+        with_track_index(visits.ordered_by(*RACE).numbered("visit_number"))
         .rows()
         .select(*START, "circuit_name", F.col("visit_number").cast("int"), *figures)
         .withColumns(flushed(*figures))
@@ -50,10 +48,11 @@ def track_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_form_leaders(spark: SparkSession, data_dir: str, leaders: int = 10) -> DataFrame:
     """List the drivers who ended each season with the best mean finish over five starts."""
     frames = {
-        "placed_starts": Frame(F.count("finish_position"), SHORT_FRAME),
-        "avg_finish_position_l5": Frame(F.avg("finish_position"), SHORT_FRAME),
+        "placed_starts": Frame(F.count, "finish_position", SHORT_FRAME),
+        "avg_finish_position_l5": Frame(F.avg, "finish_position", SHORT_FRAME),
     }
-    form = grouped(_scheduled_finishes(Feeds(spark, data_dir)), "driver").trailing(RACE, **frames)
+    drivers = grouped(_scheduled_finishes(Feeds(spark, data_dir)), "driver")
+    form = drivers.ordered_by(*RACE).trailing(**frames)
     at_season_end = latest(form.rows(), ["season", "driver"], version="round_number")
     best_first = ["avg_finish_position_l5", F.desc("placed_starts"), "driver"]
     placed = at_season_end.where(F.col("placed_starts") > 0)
@@ -63,5 +62,4 @@ def season_form_leaders(spark: SparkSession, data_dir: str, leaders: int = 10) -
 
 
 def _scheduled_finishes(feeds: Feeds) -> DataFrame:
-    finishes = feeds.results().select(*START, "finish_position")
-    return reusable(lookup(finishes, feeds.races(), RACE, "inner"))
+    return feeds.in_real_races(feeds.results().select(*START, "finish_position"), "race_results")

@@ -21,6 +21,7 @@ from gridform.plans.form.frames import (
     team_frames,
     with_driver_form,
     with_race_context,
+    with_team_form,
 )
 from gridform.plans.history.build import history_rows, stored_history
 from gridform.plans.run import Run
@@ -75,7 +76,7 @@ def leak_free_rows(feeds: Feeds, seasons: Seasons = HISTORY_SEASONS) -> DataFram
 
 def with_form_features(history: DataFrame, team: str = "constructor_id") -> DataFrame:
     """Add the eight features, in three shuffles: by race, by team and by driver."""
-    teams = grouped(with_race_context(history, team), team).trailing(START, **team_frames())
+    teams = with_team_form(with_race_context(history, team), team)
     return _tidied(with_driver_form(teams.rows()), history.columns)
 
 
@@ -84,8 +85,7 @@ def with_leak_free_features(history: DataFrame, team: str = "constructor_id") ->
     # Only the frame of a team's first car in a race is free of that race, so all cars take it.
     shared = {f"shared_{name}": F.min_by(name, "driver") for name in team_frames()}
     teams = (
-        grouped(with_race_context(history, team), team)
-        .trailing(START, **team_frames(skip=1))
+        with_team_form(with_race_context(history, team), team, skip=1)
         .within(*RACE)
         .stats(**shared)
         .derive(**{name: F.col(f"shared_{name}") for name in team_frames()})
@@ -94,10 +94,12 @@ def with_leak_free_features(history: DataFrame, team: str = "constructor_id") ->
     deviation = place - F.try_divide("places_so_far", "placed_visits")
     drivers = (
         grouped(teams.rows(), "driver")
-        .trailing(RACE, **recent_form_frames(skip=1), **racecraft_frames(skip=1))
+        .ordered_by(*RACE)
+        .trailing(**recent_form_frames(skip=1), **racecraft_frames(skip=1))
         .within("circuit_name")
-        .running_sum(RACE, places_so_far=place, placed_visits=place.isNotNull().cast("int"))
-        .trailing(RACE, track_specialization_index_l22=Frame(F.avg(deviation), LONG_FRAME, skip=1))
+        .ordered_by(*RACE)
+        .running_sum(places_so_far=place, placed_visits=place.isNotNull().cast("int"))
+        .trailing(track_specialization_index_l22=Frame(F.avg, deviation, LONG_FRAME, skip=1))
     )
     return _tidied(drivers.rows(), history.columns)
 

@@ -7,7 +7,7 @@ a place in it but is left out of means. Team frames count car starts, not races.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridform.domain import LONG_FRAME, RACE, SHORT_FRAME
+from gridform.domain import LONG_FRAME, RACE, SHORT_FRAME, START
 from gridform.functions.durations import to_seconds
 from gridform.functions.racing import finished, places_gained
 from gridform.operators.groups import Frame, Groups, grouped
@@ -15,28 +15,31 @@ from gridform.operators.groups import Frame, Groups, grouped
 
 def recent_form_frames(skip: int = 0) -> dict[str, Frame]:
     return {
-        "avg_finish_position_l5": Frame(F.avg("finish_position"), SHORT_FRAME, skip),
-        "recent_dnf_count_l5": Frame(F.count_if(~finished()), SHORT_FRAME, skip),
+        "avg_finish_position_l5": Frame(F.avg, "finish_position", SHORT_FRAME, skip),
+        "recent_dnf_count_l5": Frame(F.count_if, ~finished(), SHORT_FRAME, skip),
     }
 
 
 def racecraft_frames(skip: int = 0) -> dict[str, Frame]:
-    return {"avg_racecraft_score_l22": Frame(F.avg(places_gained()), LONG_FRAME, skip)}
+    return {"avg_racecraft_score_l22": Frame(F.avg, places_gained(), LONG_FRAME, skip)}
 
 
 def team_frames(skip: int = 0) -> dict[str, Frame]:
     return {
-        "recent_car_pace_delta_l5": Frame(F.avg("car_pace_delta"), SHORT_FRAME, skip),
-        "team_avg_pace_delta_l22": Frame(F.avg("car_pace_delta"), LONG_FRAME, skip),
-        "overall_reliability_rate_l22": Frame(F.avg(finished().cast("int")), LONG_FRAME, skip),
+        "recent_car_pace_delta_l5": Frame(F.avg, "car_pace_delta", SHORT_FRAME, skip),
+        "team_avg_pace_delta_l22": Frame(F.avg, "car_pace_delta", LONG_FRAME, skip),
+        "overall_reliability_rate_l22": Frame(F.avg, finished().cast("int"), LONG_FRAME, skip),
     }
 
 
 def with_track_index(visits: Groups) -> Groups:
-    """Compare a driver's recent finishes at a circuit with their mean over all visits to it."""
+    """Compare a driver's recent finishes at a circuit with their mean over all visits to it.
+
+    ``visits`` are grouped by driver and circuit, and in time order.
+    """
     return (
         visits.stats(circuit_mean_finish=F.avg("finish_position"))
-        .trailing(RACE, recent_circuit_finish=Frame(F.avg("finish_position"), LONG_FRAME))
+        .trailing(recent_circuit_finish=Frame(F.avg, "finish_position", LONG_FRAME))
         .derive(
             track_specialization_index_l22=F.col("recent_circuit_finish")
             - F.col("circuit_mean_finish")
@@ -63,8 +66,13 @@ def with_race_context(history: DataFrame, team: str) -> DataFrame:
     return with_pace_delta(with_gap_to_pole(grouped(history, *RACE)).within(team)).rows()
 
 
+def with_team_form(paced: DataFrame, team: str, skip: int = 0) -> Groups:
+    """Add the three features that follow a team, to starts that have their pace delta."""
+    return grouped(paced, team).ordered_by(*START).trailing(**team_frames(skip))
+
+
 def with_driver_form(history: DataFrame) -> DataFrame:
     """Add the four features that follow a driver. They share one shuffle."""
     frames = recent_form_frames() | racecraft_frames()
-    drivers = grouped(history, "driver").trailing(RACE, **frames)
-    return with_track_index(drivers.within("circuit_name")).rows()
+    drivers = grouped(history, "driver").ordered_by(*RACE).trailing(**frames)
+    return with_track_index(drivers.within("circuit_name").ordered_by(*RACE)).rows()

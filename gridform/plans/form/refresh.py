@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from gridform.domain import FORM_FEATURES, HISTORY_SEASONS, LONG_FRAME, RACE, START, Seasons
 from gridform.functions.numbers import TINY, flushed
-from gridform.operators.groups import grouped
 from gridform.operators.joins import lookup
 from gridform.operators.ranking import top_k
 from gridform.operators.reshape import union_by_name
 from gridform.plans.form.features import FRACTIONAL_FEATURES, with_form_features
-from gridform.plans.form.frames import team_frames, with_driver_form, with_race_context
+from gridform.plans.form.frames import (
+    team_frames,
+    with_driver_form,
+    with_race_context,
+    with_team_form,
+)
 from gridform.plans.history.build import stored_history
 from gridform.plans.run import Run
 from gridform.sources.schemas import HISTORY
@@ -49,7 +53,7 @@ def merge_season(processed: DataFrame, history: DataFrame, season: int) -> DataF
     earlier, arrivals = history.where(~is_new), history.where(is_new)
 
     recent = with_race_context(arrivals.unionByName(_last_team_races(earlier)), "constructor_id")
-    inserted = grouped(recent, "constructor_id").trailing(START, **team_frames()).rows()
+    inserted = with_team_form(recent, "constructor_id").rows()
     unaffected = [*team_frames(), "qualifying_gap_to_pole"]
     kept = processed.select(*START, *unaffected, F.col(_TRACK_INDEX).alias("stored_index"))
     rows = union_by_name(

@@ -8,8 +8,7 @@ from gridform.functions.durations import to_seconds
 from gridform.functions.numbers import flush_tiny, flushed
 from gridform.operators.groups import Frame, grouped
 from gridform.operators.ranking import with_tie_span
-from gridform.operators.sizing import reusable
-from gridform.plans.form.frames import team_frames, with_pace_delta
+from gridform.plans.form.frames import team_frames, with_pace_delta, with_team_form
 from gridform.plans.laps.summary import with_lap_figures
 from gridform.sources.feeds import Feeds
 
@@ -20,7 +19,7 @@ def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     Results without any team are followed together, as the null team.
     """
     paced = with_pace_delta(grouped(_timed_results(Feeds(spark, data_dir)), "team", *RACE)).rows()
-    form = grouped(paced, "team").trailing(START, **team_frames()).rows()
+    form = with_team_form(paced, "team").rows()
     figures = ["car_pace_delta", *team_frames()]
     return form.select(*START, "team", *figures).withColumns(flushed(*figures))
 
@@ -42,16 +41,16 @@ def team_pace_against_field(spark: SparkSession, data_dir: str) -> DataFrame:
     team_lap = F.try_divide("lap_total", "timed_cars")
     field_lap = F.try_divide("field_total", "field_cars")
     gaps = (
-        grouped(reusable(team_races), *RACE)
+        grouped(team_races, *RACE)
         .stats(field_total=F.sum("lap_total"), field_cars=F.sum("timed_cars"))
         .derive(team_seconds=to_seconds(team_lap), field_gap=to_seconds(team_lap - field_lap))
     )
     frames = {
-        "field_gap_l5": Frame(F.avg("field_gap"), SHORT_FRAME),
-        "field_gap_l22": Frame(F.avg("field_gap"), LONG_FRAME),
+        "field_gap_l5": Frame(F.avg, "field_gap", SHORT_FRAME),
+        "field_gap_l22": Frame(F.avg, "field_gap", LONG_FRAME),
     }
     figures = ["team_seconds", "field_gap", *frames]
-    pace = grouped(gaps.rows(), "team").trailing(RACE, **frames).rows()
+    pace = grouped(gaps.rows(), "team").ordered_by(*RACE).trailing(**frames).rows()
     return pace.select(*RACE, "team", *figures).withColumns(flushed(*figures))
 
 
@@ -78,4 +77,4 @@ def teammate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _timed_results(feeds: Feeds) -> DataFrame:
     results = feeds.results().select(*START, "team", "finish_position", "status")
-    return reusable(with_lap_figures(results, feeds.read("laps")).drop("pit_stop_duration"))
+    return with_lap_figures(results, feeds.read("laps")).drop("pit_stop_duration")

@@ -13,7 +13,6 @@ from gridform.functions.text import empty_to_null
 from gridform.operators.codes import with_sorted_codes
 from gridform.operators.groups import grouped
 from gridform.operators.reshape import union_by_name
-from gridform.operators.sizing import reusable
 from gridform.plans.history.build import stored_history
 from gridform.plans.run import Run
 from gridform.sources.schemas import HISTORY, HISTORY_DURATIONS, require_columns
@@ -54,7 +53,7 @@ def union_archive_and_history(
     archive = judge_archive(run.feeds.read("history_archive")).where(F.col("verdict") == "ok")
     sources = {"sessions": stored_history(run), "archive": archive.select(*ARCHIVE_COLUMNS)}
     both = union_by_name(rows.withColumn("origin", F.lit(name)) for name, rows in sources.items())
-    careers = grouped(reusable(both), "driver").numbered([*RACE, "origin"], "career_start").rows()
+    careers = grouped(both, "driver").ordered_by(*RACE, "origin").numbered("career_start").rows()
     long_history = careers.select("origin", *HISTORY, F.col("career_start").cast("int"))
     if all(rows.isEmpty() for rows in sources.values()):
         return long_history

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridform.domain import HISTORY_SEASONS, RACE, START, Seasons
 from gridform.functions.durations import parse_duration
 from gridform.functions.race_ids import format_race_id, parse_race_id
-from gridform.functions.racing import best_segment_time
+from gridform.functions.racing import best_segment_time, team_key
 from gridform.operators.codes import with_sorted_codes
 from gridform.operators.joins import lookup
 from gridform.plans.laps.summary import with_lap_figures
@@ -51,7 +51,10 @@ def store_history(run: Run) -> DataFrame:
         log.warning("no race of seasons %d to %d qualifies; no history is written", *run.seasons)
         return literal_rows(run.spark, [], ddl(HISTORY))
     starts = with_lap_figures(_qualified_results(run.feeds, run.seasons), run.feeds.read("laps"))
-    history = with_sorted_codes(_in_races(starts, races), "team", "constructor_id")
+    teams = run.feeds.read("race_results").select(team_key())
+    history = with_sorted_codes(
+        _in_races(run.feeds, starts, races), "team", "constructor_id", skewed_like=teams
+    )
     return run.outputs.table("history").overwrite(history.select(*HISTORY))
 
 
@@ -72,7 +75,8 @@ def history_rows(
     if with_laps:
         starts = with_lap_figures(starts, feeds.read("laps"))
     qualified = _races_with_drivers(feeds, "qualifying_results")
-    return _in_races(starts, feeds.races().where(seasons.cover()).join(qualified, RACE, "semi"))
+    races = feeds.races().where(seasons.cover()).join(qualified, RACE, "semi")
+    return _in_races(feeds, starts, races)
 
 
 def event_sessions(feeds: Feeds, seasons: Seasons) -> DataFrame:
@@ -122,6 +126,7 @@ def _races_with_drivers(feeds: Feeds, table: str) -> DataFrame:
     return feeds.read(table).where(F.col("abbreviation").isNotNull()).select(*RACE).distinct()
 
 
-def _in_races(starts: DataFrame, races: DataFrame) -> DataFrame:
-    tagged = lookup(starts, races.select(*RACE, "circuit_name"), RACE, "inner")
+def _in_races(feeds: Feeds, starts: DataFrame, races: DataFrame) -> DataFrame:
+    circuits = races.select(*RACE, "circuit_name")
+    tagged = lookup(starts, circuits, RACE, "inner", skewed_like=feeds.read("race_results"))
     return tagged.withColumn("race_id", format_race_id(F.col("season"), F.col("round_number")))

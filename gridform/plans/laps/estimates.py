@@ -4,8 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.domain import RACE, START
-from gridform.operators.joins import lookup
-from gridform.operators.sizing import reusable
 from gridform.sources.feeds import Feeds
 
 QUANTILES = {"p10_time": 0.1, "p50_time": 0.5, "p90_time": 0.9}
@@ -21,7 +19,7 @@ def approx_lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = feeds.laps().select(*RACE, "lap_time").dropna()
     quantiles = F.percentile_approx("lap_time", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        lookup(timed, feeds.races(), RACE, "inner")
+        feeds.in_real_races(timed, "laps")
         .groupBy("season", "circuit_name")
         .agg(
             F.count("*").alias("timed_laps"),
@@ -38,7 +36,7 @@ def approx_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
     starts = feeds.read("laps").where(F.col("driver").isNotNull()).groupBy(*START).count()
     sketches = (
-        lookup(reusable(starts), feeds.races(), RACE, "inner")
+        feeds.in_real_races(starts, "laps")
         .groupBy(F.col("season").cast("string").alias("period"), "circuit_name")
         .agg(
             F.sum("count").alias("lap_rows"),

@@ -7,7 +7,6 @@ from gridform.domain import START
 from gridform.functions.durations import to_seconds
 from gridform.functions.racing import pit_figure
 from gridform.operators.groups import Frame, grouped
-from gridform.operators.sizing import reusable
 from gridform.sources.feeds import Feeds
 
 
@@ -17,23 +16,23 @@ def lap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Every record counts, superseded ones too. Distinct lap numbers are gathered as bits of 64-bit
     words, so a start's laps collapse before the shuffle, which a distinct count would prevent.
     """
-    lap_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("lap_number", F.lit(64)))
-    timed_lap = F.when(F.col("lap_time").isNotNull(), F.struct("lap_time", "lap_number"))
+    word, bit = F.shiftright("lap_number", 6), F.pmod("lap_number", F.lit(64))
     words = (
         Feeds(spark, data_dir)
         .read("laps")
         .where(F.col("driver").isNotNull())
-        .groupBy(*START, F.shiftright("lap_number", 6))
+        .groupBy(*START, word)
         .agg(
-            F.bit_or(lap_bit).alias("laps"),
-            F.min(timed_lap).alias("fastest"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("laps"),
+            F.min("lap_time").alias("lap_time"),
+            _first_fastest_lap().alias("lap_number"),
             F.min(pit_figure()).alias("pit_figure"),
         )
     )
     return words.groupBy(*START).agg(
         F.sum(F.bit_count("laps")).alias("lap_count"),
-        F.min("fastest")["lap_time"].alias("fastest_lap_time"),
-        F.min("fastest")["lap_number"].alias("fastest_lap_number"),
+        F.min("lap_time").alias("fastest_lap_time"),
+        _first_fastest_lap().alias("fastest_lap_number"),
         to_seconds(F.min("pit_figure")).alias("pit_stop_duration"),
     )
 
@@ -50,11 +49,13 @@ def pit_stop_durations(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(how="all", subset=["pit_in_time", "pit_out_time"])
     )
     entered = F.col("pit_in_time").isNotNull()
-    following = Frame(F.first(F.struct("lap_number", "pit_out_time")), rows=1, skip=1)
+    following = Frame(F.first, F.struct("lap_number", "pit_out_time"), rows=1, skip=1)
     laps = (
-        grouped(reusable(in_pit_lane), *START)
-        .running_sum(["lap_number"], stop_number=entered.cast("int"))
-        .trailing([F.desc("lap_number")], next=following)
+        grouped(in_pit_lane, *START)
+        .ordered_by(-F.col("lap_number").cast("bigint"))
+        .trailing(next=following)
+        .ordered_by("lap_number")
+        .running_sum(stop_number=entered.cast("int"))
         .rows()
     )
     is_next_lap = F.col("next.lap_number") - 1 == F.col("lap_number")
@@ -79,5 +80,11 @@ def with_lap_figures(starts: DataFrame, laps: DataFrame) -> DataFrame:
     return starts.join(figures, START, "left")
 
 
+def _first_fastest_lap() -> Column:
+    """Time and lap number compare as one decimal; a struct would force a sort of all laps."""
+    time_then_number = F.col("lap_time").cast("decimal(20)") * 2**32 + F.col("lap_number")
+    return F.min_by("lap_number", time_then_number)
+
+
 def _after_entry(exit_time: Column) -> Column:
     return F.when(exit_time > F.col("pit_in_time"), exit_time)

@@ -7,7 +7,6 @@ from gridform.domain import RACE, START
 from gridform.functions.durations import to_seconds
 from gridform.functions.racing import best_segment_time, last_segment_time
 from gridform.operators.groups import grouped
-from gridform.operators.sizing import reusable
 from gridform.sources.feeds import Feeds
 
 
@@ -22,7 +21,7 @@ def qualifying_gap_to_pole(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({"best": best_segment_time(), "last": last_segment_time()})
         .select(*START, "grid_position", "best", "last")
     )
-    races = grouped(reusable(times), *RACE).stats(best_pole=F.min("best"), last_pole=F.min("last"))
+    races = grouped(times, *RACE).stats(best_pole=F.min("best"), last_pole=F.min("last"))
     return races.rows().select(
         *START,
         "grid_position",

@@ -7,8 +7,6 @@ from gridform.domain import HISTORY_SEASONS, RACE, START, Seasons
 from gridform.functions.racing import declared_dnf, finished, placed_within, places_gained
 from gridform.operators.codes import with_first_seen_codes
 from gridform.operators.groups import grouped
-from gridform.operators.joins import lookup
-from gridform.operators.sizing import reusable
 from gridform.plans.form.frames import with_gap_to_pole
 from gridform.plans.history.build import history_rows
 from gridform.sources.feeds import Feeds
@@ -27,7 +25,7 @@ def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(placed_within()).alias("podiums"),
         )
     )
-    seasons = grouped(reusable(statuses), "season").stats(season_results=F.sum("results"))
+    seasons = grouped(statuses, "season").stats(season_results=F.sum("results"))
     return seasons.rows().select(
         "season",
         "status",
@@ -43,9 +41,9 @@ def grid_podium_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each grid slot leads to a podium at each circuit, over all seasons."""
     feeds = Feeds(spark, data_dir)
     grid = feeds.qualifying().select(*START, "grid_position").dropna()
-    starts = feeds.results().select(*START, "finish_position").join(grid, START).drop("driver")
+    starts = feeds.results().select(*START, "finish_position").join(grid, START)
     return (
-        lookup(reusable(starts), feeds.races(), RACE, "inner")
+        feeds.in_real_races(starts, "race_results")
         .groupBy("circuit_name", "grid_position")
         .agg(
             *_tally(),
@@ -59,7 +57,7 @@ def driver_season_summary(
     spark: SparkSession, data_dir: str, seasons: Seasons = HISTORY_SEASONS
 ) -> DataFrame:
     """Sum up each driver's season: starts, podiums, non-finishes, places gained, gap to pole."""
-    starts = reusable(history_rows(Feeds(spark, data_dir), seasons, with_laps=False))
+    starts = history_rows(Feeds(spark, data_dir), seasons, with_laps=False)
     return (
         with_gap_to_pole(grouped(starts, *RACE))
         .rows()
@@ -81,7 +79,7 @@ def race_team_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     The codes mean nothing across races.
     """
     results = Feeds(spark, data_dir).results()
-    named = reusable(results.select(*START, F.col("constructor").alias("team_name"), "row_id"))
+    named = results.select(*START, F.col("constructor").alias("team_name"), "row_id")
     coded = with_first_seen_codes(named, RACE, "team_name", "row_id", "team_code")
     return coded.select(*START, "team_name", F.col("team_code").cast("int"))
 

@@ -27,10 +27,10 @@ def saved_model_feature_reliance(
         .withColumns({n: F.when(F.col("variant") != n, F.col(n)) for n in NUMERIC_FEATURES})
     )
     areas = roc_auc(TreeTableModel.read(feeds.read("model_trees")).score(blanked), ["variant"])
-    side_by_side = areas.agg(
-        *(F.max(F.when(F.col("variant") == name, F.col("roc_auc"))).alias(name) for name in variants)
+    in_one_row = areas.agg(
+        *(F.max(F.when(F.col("variant") == v, F.col("roc_auc"))).alias(v) for v in variants)
     )
-    return side_by_side.unpivot("base_auc", NUMERIC_FEATURES, "feature_name", "blanked_auc").select(
+    return in_one_row.unpivot("base_auc", NUMERIC_FEATURES, "feature_name", "blanked_auc").select(
         "feature_name",
         "base_auc",
         "blanked_auc",

@@ -1,4 +1,4 @@
-"""The saved model, given as the tables ``model_inputs`` and ``model_trees``, on past races."""
+"""The saved model on past races."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from gridform.domain import HISTORY_SEASONS, RACE, START, Seasons
 from gridform.functions.probabilities import predicted_class
 from gridform.functions.racing import podium_label
-from gridform.models.inputs import InputLayout, input_value
-from gridform.models.tree_table import TreeTableModel
+from gridform.models.inputs import input_value
+from gridform.models.saved import saved_layout, saved_model
 from gridform.operators.groups import grouped
 from gridform.operators.metrics import quality_report
 from gridform.operators.reshape import labelled_rows
+from gridform.operators.sizing import reusable
 from gridform.plans.datasets.splits import feature_splits, stored_splits
 from gridform.plans.form.features import processed_rows
 from gridform.plans.run import Run
@@ -21,14 +22,15 @@ _SHOWN = ["driver", "constructor", "race_id", "finish_position", "probability",
 
 
 def evaluate_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score the test split and report ROC area, class metrics and podium ranking accuracy.
 
     The individual predictions are written to ``test_predictions_csv``.
     """
     run = Run(spark, data_dir, output_dir)
-    scored = materialize(saved_model(run.feeds).score(stored_splits(run).test).select(*RACE, *_SHOWN))
+    model = saved_model(run.feeds, model_dir)
+    scored = materialize(model.score(stored_splits(run).test).select(*RACE, *_SHOWN))
     run.outputs.csv("test_predictions_csv").overwrite(scored.select(*_SHOWN))
     return quality_report(scored)
 
@@ -37,16 +39,18 @@ def score_race_history(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    model_dir: str | None = None,
     seasons: Seasons = HISTORY_SEASONS,
 ) -> DataFrame:
     """Score and rank every past start, and store that beside the outcome as ``history_scores``."""
     run = Run(spark, data_dir, output_dir)
     scored = (
-        saved_model(run.feeds)
+        saved_model(run.feeds, model_dir)
         .score(processed_rows(run.feeds, seasons))
         .select(*START, "race_id", "constructor", "finish_position", "probability")
     )
-    ranked = grouped(scored, *RACE).numbered([F.desc("probability"), "driver"], "race_rank").rows()
+    races = grouped(reusable(scored), *RACE).ordered_by(-F.col("probability"), "driver")
+    ranked = races.numbered("race_rank").rows()
     return run.outputs.table("history_scores").overwrite(
         ranked.select(
             *scored.columns,
@@ -70,11 +74,3 @@ def align_model_inputs(
         for name, slot in saved_layout(feeds).slots.items()
     }
     return feature_splits(feeds, seasons).test.select(*START, labelled_rows("slot", inputs))
-
-
-def saved_layout(feeds: Feeds) -> InputLayout:
-    return InputLayout.read(feeds.read("model_inputs"))
-
-
-def saved_model(feeds: Feeds) -> TreeTableModel:
-    return TreeTableModel.read(feeds.read("model_trees"), saved_layout(feeds))

@@ -5,26 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.models.inputs import InputLayout
-from gridform.models.podium import PodiumModel
-from gridform.models.tree_table import TreeTableModel
+from gridform.models.saved import Model, saved_model
 from gridform.operators.joins import lookup
 from gridform.operators.ranking import with_picks
+from gridform.operators.sizing import reusable
 from gridform.plans.run import Run
-from gridform.plans.scoring.evaluation import saved_layout
 from gridform.plans.serving.prediction_input import ENTRANT, stored_prediction_input
 
 
-def predict_winners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_winners(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score all entrants with the saved model and pick the favourites of each race.
 
     ``win_probability`` is, despite its customary name, the probability of a podium. All entrants,
     picked or not, are stored with their features as ``predictions`` and ``predictions_csv``.
     """
     run = Run(spark, data_dir, output_dir)
-    layout = saved_layout(run.feeds)
-    model = TreeTableModel.read(run.feeds.read("model_trees"), layout)
-    return store_predictions(run, model, layout).select(
+    return store_predictions(run, saved_model(run.feeds, model_dir)).select(
         *ENTRANT,
         "driver_name",
         "win_probability",
@@ -34,10 +32,8 @@ def predict_winners(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def store_predictions(
-    run: Run, model: TreeTableModel | PodiumModel, layout: InputLayout
-) -> DataFrame:
-    entrants = stored_prediction_input(run, layout).drop("circuit_indicators")
+def store_predictions(run: Run, model: Model) -> DataFrame:
+    entrants = stored_prediction_input(run, model.layout).drop("circuit_indicators")
     picked = pick_entrants(entrants, model, run.feeds.read("driver_codes"))
     predictions = run.outputs.table("predictions").overwrite(picked)
     run.outputs.csv("predictions_csv").overwrite(predictions)
@@ -45,10 +41,7 @@ def store_predictions(
 
 
 def pick_entrants(
-    entrants: DataFrame,
-    model: TreeTableModel | PodiumModel,
-    driver_codes: DataFrame,
-    sheet: Sequence[str] = ("race_id",),
+    entrants: DataFrame, model: Model, driver_codes: DataFrame, sheet: Sequence[str] = ("race_id",)
 ) -> DataFrame:
     """Add ``driver_name``, ``win_probability``, ``pick_number`` and ``is_fallback``.
 
@@ -61,7 +54,7 @@ def pick_entrants(
         .withColumn("circuit_name", F.col("listed"))
         .select(*entrants.columns, F.col("probability").alias("win_probability"))
     )
-    picked = with_picks(scored, sheet, "win_probability", "driver_id")
+    picked = with_picks(reusable(scored), sheet, "win_probability", "driver_id")
     name = F.coalesce("driver", F.format_string("Driver_%d", "driver_id"))
     return lookup(picked, driver_codes, ["driver_id"]).select(
         *picked.columns, name.alias("driver_name")

@@ -10,14 +10,13 @@ from gridform.domain import HISTORY_SEASONS, NUMERIC_FEATURES, RACE, Seasons
 from gridform.functions.numbers import flush_tiny, flushed
 from gridform.functions.race_ids import parse_race_id
 from gridform.models.inputs import InputLayout
+from gridform.models.saved import saved_layout
 from gridform.operators.asof import join_latest_before
 from gridform.operators.joins import lookup
 from gridform.operators.medians import fill_with_group_medians
 from gridform.operators.reshape import labelled_rows
-from gridform.operators.sizing import reusable
 from gridform.plans.form.features import processed_rows, stored_processed
 from gridform.plans.run import Run
-from gridform.plans.scoring.evaluation import saved_layout
 from gridform.plans.serving.sheets import is_usable, sheet_entrants
 from gridform.plans.serving.snapshots import form_snapshots
 from gridform.sources.feeds import Feeds
@@ -126,5 +125,5 @@ def entrant_features(
     features = with_form.fillna(0, ["recent_dnf_count_l5"]).select(
         *sheet, "driver_id", *NUMERIC_FEATURES, "circuit_name"
     )
-    filled = fill_with_group_medians(reusable(features), sheet, NUMERIC_FEATURES)
+    filled = fill_with_group_medians(features, sheet, NUMERIC_FEATURES)
     return filled.withColumns(flushed(*NUMERIC_FEATURES))

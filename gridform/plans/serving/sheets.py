@@ -10,12 +10,12 @@ from gridform.functions.durations import to_seconds
 from gridform.functions.numbers import finite_or_null, whole_quotient
 from gridform.functions.race_ids import format_race_id, is_well_formed, parse_race_id
 from gridform.functions.racing import last_segment_time
-from gridform.operators.groups import grouped
+from gridform.models.saved import saved_layout
+from gridform.operators.groups import grouped, nulls_last
 from gridform.operators.joins import lookup
 from gridform.operators.medians import fill_with_group_medians
-from gridform.operators.sizing import max_group_rows, reusable
+from gridform.operators.sizing import max_group_rows
 from gridform.plans.run import Run
-from gridform.plans.scoring.evaluation import saved_layout
 from gridform.sources.feeds import Feeds
 from gridform.sources.schemas import SHEET_HEADERS
 from gridform.sources.scratch import materialize
@@ -30,7 +30,7 @@ def export_entry_sheets(
     is too large for one task and runs on into the next.
     """
     run = Run(spark, data_dir, output_dir)
-    qualifiers = lookup(run.feeds.qualifying(), run.feeds.races(), RACE, "inner").select(
+    qualifiers = run.feeds.in_real_races(run.feeds.qualifying(), "qualifying_results").select(
         *RACE,
         "row_id",
         "driver_id",
@@ -39,8 +39,8 @@ def export_entry_sheets(
         format_race_id(F.col("season"), F.col("round_number")).alias("race_id"),
         "circuit_name",
     )
-    grid_order = [F.asc_nulls_last("grid_position"), "row_id"]
-    lines = materialize(grouped(qualifiers, *RACE).numbered(grid_order, "sheet_line").rows())
+    in_grid_order = grouped(qualifiers, *RACE).ordered_by(*nulls_last("grid_position"), "row_id")
+    lines = materialize(in_grid_order.numbered("sheet_line").rows())
     page = whole_quotient(F.col("sheet_line") - 1, max_group_rows(spark))
     run.outputs.csv("entry_sheets_csv").overwrite(
         lines.repartitionByRange(*RACE, page)
@@ -121,5 +121,5 @@ def sheet_entrants(sheets: DataFrame, sheet: Sequence[str] = ("race_id",)) -> Da
         )
     )
     gap = (F.col("qualifying_time") - F.col("pole_time")).alias("qualifying_gap_to_pole")
-    with_pole = grouped(reusable(entrants), *sheet).stats(pole_time=F.min("fastest_listed")).rows()
+    with_pole = grouped(entrants, *sheet).stats(pole_time=F.min("fastest_listed")).rows()
     return with_pole.select(*sheet, "driver_id", gap, "grid_position", "circuit_name")

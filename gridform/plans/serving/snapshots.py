@@ -8,7 +8,7 @@ from gridform.functions.numbers import flushed
 from gridform.functions.race_ids import parse_race_id
 from gridform.functions.racing import declared_dnf
 from gridform.operators.asof import join_latest_before
-from gridform.operators.groups import Frame, grouped
+from gridform.operators.groups import Frame, Groups, grouped
 from gridform.operators.joins import lookup
 from gridform.operators.sizing import reusable
 from gridform.plans.form.features import processed_rows
@@ -33,9 +33,9 @@ def backfill_serving_form(
     known = ["history_rows", *frames]
     # Two drivers can share a number in a race. Only the first one's frame is free of that race.
     before_race = (
-        grouped(processed_rows(Feeds(spark, data_dir), seasons), "driver_id")
-        .numbered(START, "position")
-        .trailing(START, **frames)
+        _careers(processed_rows(Feeds(spark, data_dir), seasons))
+        .trailing(**frames)
+        .numbered("position")
         .derive(history_rows=F.col("position") - 1)
         .within(*RACE)
         .stats(snapshot=F.min_by(F.struct(*known), "position"))
@@ -44,7 +44,9 @@ def backfill_serving_form(
     return before_race.rows().select(*START, "driver_id", "snapshot.*").withColumns(means)
 
 
-def entrant_recent_history(spark: SparkSession, data_dir: str, depth: int = LONG_FRAME) -> DataFrame:
+def entrant_recent_history(
+    spark: SparkSession, data_dir: str, depth: int = LONG_FRAME
+) -> DataFrame:
     """Look up the last results of every entrant before the race on their sheet, newest first.
 
     A newcomer gets one empty row with ``recency`` 0. Each entrant first finds their place in the
@@ -53,8 +55,8 @@ def entrant_recent_history(spark: SparkSession, data_dir: str, depth: int = LONG
     feeds = Feeds(spark, data_dir)
     shown = [*START, "place", "status"]
     results = feeds.results().withColumnRenamed("finish_position", "place")
-    careers = grouped(reusable(results.select("driver_id", *shown)), "driver_id")
-    numbered = reusable(careers.numbered(START, "position").rows())
+    careers = grouped(results.select("driver_id", *shown), "driver_id").ordered_by(*START)
+    numbered = reusable(careers.numbered("position").rows())
 
     entrants = feeds.read("entry_sheets").where(is_usable()).select("race_id", "driver_id")
     located = join_latest_before(
@@ -80,14 +82,18 @@ def entrant_recent_history(spark: SparkSession, data_dir: str, depth: int = LONG
 def form_snapshots(processed: DataFrame) -> DataFrame:
     """A car number's serving form after each of its starts, which ``position`` numbers."""
     frames = _snapshot_frames()
-    used = processed.select("driver_id", *START, "finish_position", "status", *_AVERAGED_AGAIN)
-    careers = grouped(used, "driver_id").numbered(START, "position").trailing(START, **frames)
+    careers = _careers(processed).trailing(**frames).numbered("position")
     return careers.rows().select("driver_id", *RACE, "position", *frames)
 
 
+def _careers(processed: DataFrame) -> Groups:
+    used = processed.select("driver_id", *START, "finish_position", "status", *_AVERAGED_AGAIN)
+    return grouped(used, "driver_id").ordered_by(*START)
+
+
 def _snapshot_frames(skip: int = 0) -> dict[str, Frame]:
     return {
-        "avg_finish_position_l5": Frame(F.avg("finish_position"), SHORT_FRAME, skip),
-        "recent_dnf_count_l5": Frame(F.count_if(declared_dnf()), SHORT_FRAME, skip),
-        **{name: Frame(F.avg(name), rows, skip) for name, rows in _AVERAGED_AGAIN.items()},
+        "avg_finish_position_l5": Frame(F.avg, "finish_position", SHORT_FRAME, skip),
+        "recent_dnf_count_l5": Frame(F.count_if, declared_dnf(), SHORT_FRAME, skip),
+        **{name: Frame(F.avg, name, rows, skip) for name, rows in _AVERAGED_AGAIN.items()},
     }

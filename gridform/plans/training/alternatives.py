@@ -12,6 +12,7 @@ from gridform.models.parallel import side_by_side
 from gridform.models.podium import held_out_scores, holdout_set
 from gridform.operators.groups import grouped
 from gridform.operators.reshape import union_by_name
+from gridform.operators.sizing import reusable
 from gridform.plans.datasets.splits import feature_splits
 from gridform.plans.form.features import leak_free_rows
 from gridform.plans.run import Run
@@ -103,10 +104,11 @@ def train_race_winner_model(
     )
     share = F.coalesce(F.try_divide("probability", "race_total"), 1 / F.col("starters"))
     ranked = (
-        grouped(scored, *RACE)
+        grouped(reusable(scored), *RACE)
         .stats(race_total=F.sum("probability"), starters=F.count("*"))
         .derive(win_chance=share)
-        .numbered([F.desc("win_chance"), "driver"], "race_rank")
+        .ordered_by(-F.col("win_chance"), "driver")
+        .numbered("race_rank")
     )
     return ranked.rows().select(*START, "is_winner", "win_chance", F.col("race_rank").cast("int"))
 

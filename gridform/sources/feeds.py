@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.domain import RACE, START
+from gridform.functions.racing import team_key
+from gridform.operators.joins import lookup
 from gridform.operators.revisions import latest
 from gridform.sources.files import SharedPath
 from gridform.sources.schemas import INPUT_TABLES, OPTIONAL_COLUMNS, ddl, require_columns
@@ -52,6 +54,10 @@ class Feeds:
         real = self.read("race_schedule").where(~F.col("is_testing"))
         return real.select(*RACE, F.col("event_name").alias("circuit_name"))
 
+    def in_real_races(self, rows: DataFrame, source: str) -> DataFrame:
+        """The rows, derived from the table ``source``, that belong to ``races``; names added."""
+        return lookup(rows, self.races(), RACE, "inner", skewed_like=self.read(source))
+
     def results(self) -> DataFrame:
         return current_results(self.read("race_results"))
 
@@ -99,11 +105,7 @@ def current_forecasts(issues: DataFrame) -> DataFrame:
 
 
 def _current_session(issues: DataFrame) -> DataFrame:
-    """Rows without a driver code cannot be matched to anything and are left out.
-
-    ``team`` identifies the team: its id, or its name where the source gives no id.
-    """
-    named = issues.where(F.col("abbreviation").isNotNull()).withColumnsRenamed(
-        {"abbreviation": "driver", "driver_number": "driver_id", "team_name": "constructor"}
-    )
-    return latest(named.withColumn("team", F.coalesce("team_id", "constructor")), START)
+    """Rows without a driver code cannot be matched to anything and are left out."""
+    names = {"abbreviation": "driver", "driver_number": "driver_id", "team_name": "constructor"}
+    named = issues.where(F.col("abbreviation").isNotNull()).select("*", team_key())
+    return latest(named.withColumnsRenamed(names), START)

@@ -14,6 +14,8 @@ from gridform.plans.run import Run
 from gridform.streaming.runner import Pace, run_stream
 from gridform.streaming.sessions import named_issues
 
+_LEDGER_KEY = [*START, "model_name"]
+
 
 def stream_forecast_confusion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -34,7 +36,7 @@ def stream_forecast_confusion(
     issues = union_by_name([forecasts, results]).select("*", calendar_shard())
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        changed = merge_into(ledger, batch, START, lambda rows: latest(rows, [*START, "model_name"]))
+        changed = merge_into(ledger, batch, START, lambda rows: latest(rows, _LEDGER_KEY))
         monitor.overwrite_partitions(_count_outcomes(ledger.read(changed)), also_clear=changed)
 
     run_stream(run, "live_confusion", issues, merge, pace)

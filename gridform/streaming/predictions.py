@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.models.tree_table import TreeTableModel
+from gridform.models.saved import saved_model
 from gridform.operators.joins import lookup
 from gridform.plans.form.features import stored_processed
 from gridform.plans.run import Run
-from gridform.plans.scoring.evaluation import saved_layout
 from gridform.plans.serving.picks import pick_entrants
 from gridform.plans.serving.prediction_input import entrant_features
 from gridform.plans.serving.sheet_files import accepted_lines, judge_sheet_files, rejected_lines
@@ -20,7 +19,11 @@ _PICK = [*_SHEET, "pick_number", "driver_id", "driver_name", "win_probability"]
 
 
 def stream_sheet_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Score each uploaded sheet with the saved model and append its picks to ``live_picks``.
 
@@ -30,8 +33,7 @@ def stream_sheet_predictions(
     run = Run(spark, data_dir, output_dir)
     picks = run.outputs.partitioned_table("live_picks", "batch_id")
     quarantine = run.outputs.partitioned_table("live_picks_quarantine", "batch_id")
-    layout = saved_layout(run.feeds)
-    model = TreeTableModel.read(run.feeds.read("model_trees"), layout)
+    model = saved_model(run.feeds, model_dir)
 
     def score(files: DataFrame, batch_id: int) -> None:
         batch = F.lit(batch_id).cast("bigint").alias("batch_id")
@@ -42,7 +44,7 @@ def stream_sheet_predictions(
         entered = sheets.select("driver_id").distinct()
         careers = lookup(stored_processed(run), entered, ["driver_id"], "semi")
         entrants = entrant_features(sheets, careers, _SHEET)
-        entrants = entrants.withColumn("circuit_slot", layout.circuit_slot())
+        entrants = entrants.withColumn("circuit_slot", model.layout.circuit_slot())
         scored = pick_entrants(entrants, model, run.feeds.read("driver_codes"), _SHEET)
         picks.overwrite_partitions(scored.dropna(subset="pick_number").select(*_PICK, batch))
 

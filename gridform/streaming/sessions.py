@@ -34,7 +34,7 @@ def stream_gap_to_pole(
     )
 
     def rank(rows: DataFrame) -> DataFrame:
-        current = reusable(latest(rows.select(*times.columns), START))
+        current = latest(rows.select(*times.columns), START)
         races = with_gap_to_pole(grouped(current, *RACE))
         time_rank = F.when(F.col("qualifying_time").isNotNull(), F.col("first_rank").cast("int"))
         return with_tie_span(races, "qualifying_time", "driver").select(

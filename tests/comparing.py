@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -37,6 +38,13 @@ def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence]) -
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def area_by_pairs(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The ROC area straight from its definition, by looking at every positive-negative pair."""
+    labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
+    positives, negatives = scores[labels == 1, None], scores[None, labels == 0]
+    return float(np.mean((positives > negatives) + 0.5 * (positives == negatives)))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
