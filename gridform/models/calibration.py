@@ -63,7 +63,7 @@ def _stated_log_odds() -> Column:
 
 
 def _start(levels: DataFrame, forecaster: str) -> DataFrame:
-    """The best line so far is the base rate, and the first trial takes forecasts at their word.
+    """Begin at the base rate. The trial is the line to measure next, the best the best so far.
 
     Lines are kept relative to the ``center`` and ``spread`` of the stated log-odds, so that the
     steps stay accurate however crowded those are.
@@ -78,11 +78,9 @@ def _start(levels: DataFrame, forecaster: str) -> DataFrame:
     rate = F.col("fit_positives") / F.col("fit_rows")
     return counted.where((rate > 0) & (rate < 1)).withColumns(
         {
-            "trial_intercept": F.col("center"),
-            "trial_slope": F.col("spread"),
-            "best_intercept": F.log(rate / (1 - rate)),
-            "best_slope": F.lit(0.0),
-            "best_loss": -rate * F.log(rate) - (1 - rate) * F.log(1 - rate),
+            **dict.fromkeys(["trial_intercept", "best_intercept"], F.log(rate / (1 - rate))),
+            **dict.fromkeys(["trial_slope", "best_slope"], F.lit(0.0)),
+            "best_loss": F.lit(float("inf")),
             "promise": F.lit(1.0),
         }
     )
@@ -126,7 +124,7 @@ def _update() -> dict[str, Column]:
     promise = (F.col("g0") * F.col("intercept_step") + F.col("g1") * F.col("slope_step")) / 2
     update = {
         "best_loss": F.least("loss", "best_loss"),
-        "promise": F.when(improved, promise).otherwise(F.least(promise, F.col("promise") / 2)),
+        "promise": F.when(improved, promise).otherwise(F.col("promise") / 2),
     }
     for name in ("intercept", "slope"):
         trial, best = F.col(f"trial_{name}"), F.col(f"best_{name}")
