@@ -65,8 +65,9 @@ class InputLayout:
         """
         width = len(self.circuits)
         zeros = F.array_repeat(F.lit(0), width)
-        before = F.coalesce(self.circuit_position(), F.lit(width))
-        return F.slice(F.concat(zeros, F.array(F.lit(1)), zeros), width + 1 - before, width)
+        one_in_middle = F.concat(zeros, F.lit([1]), zeros).cast("array<tinyint>")
+        zeros_before = F.coalesce(self.circuit_position(), F.lit(width))
+        return F.slice(one_in_middle, width + 1 - zeros_before, width)
 
 
 def input_value(name: str) -> Column:

@@ -19,7 +19,7 @@ once, and the results are the same. Null is a key like any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridform.functions.numbers import whole_quotient
-from gridform.operators.directory import Directory
+from gridform.operators.constants import row_at, with_range_number
 from gridform.operators.sizing import (
     DRAWN_PER_TASK,
     OversizedGroups,
@@ -38,8 +38,9 @@ from gridform.operators.sizing import (
 from gridform.sources.scratch import materialize
 
 Aggregate = Callable[[Column | str], Column]
-
-_BLOCK = "_block"
+Combine = Callable[[Column, Column], Column]
+# Takes rows, grouping keys and value columns, and gives one row of those columns per group.
+Summarise = Callable[[DataFrame, list[str], list[str]], DataFrame]
 
 
 class Frame(NamedTuple):
@@ -65,7 +66,7 @@ def grouped(rows: DataFrame, *by: str) -> Groups:
         return Groups(rows, by)
     rows = measurable(rows, _all_of(*by))
     hot = oversized_groups(rows, by)
-    return Groups(rows, by) if hot is None else Groups(rows.withColumn(_BLOCK, hot.salt()), by, hot)
+    return Groups(rows, by) if hot is None else CutGroups(hot.salted(rows, "_block"), by, hot=hot)
 
 
 def nulls_last(column: str) -> list[Column]:
@@ -75,36 +76,22 @@ def nulls_last(column: str) -> list[Column]:
 
 @dataclass(frozen=True)
 class Groups:
-    """Grouped rows. Each method adds columns, and ``rows`` gives the result."""
+    """Rows in groups that each fit one task. Methods add columns, and ``rows`` gives the result."""
 
     table: DataFrame
     by: tuple[str, ...]
-    hot: OversizedGroups | None = None
     order: tuple[Column | str, ...] = ()
-    # The first position of each block of the oversized groups, once there is an order.
-    fences: Directory | None = None
 
     def rows(self) -> DataFrame:
-        return self.table if self.hot is None else self.table.drop(_BLOCK)
+        return self.table
 
     def within(self, *more: str) -> Groups:
-        """Narrow the groups by further keys. Without oversized groups this costs no shuffle."""
-        if self.hot is None:
-            return Groups(self.table, (*self.by, *more))
-        return grouped(self.rows(), *self.by, *more)
+        """Narrow the groups by further keys. That costs no further shuffle."""
+        return Groups(self.table, (*self.by, *more))
 
     def ordered_by(self, *order: Column | str) -> Groups:
         """Give each group a total order: ascending, nulls first. Negate a number to descend."""
-        if self.hot is None:
-            return replace(self, order=order)
-        table = measurable(self.table, _all_of(*order))
-        group, position = self.hot.key, _position(order)
-        fences = _fences(table, self.hot, position)
-        block = fences.search(
-            F.struct(group.alias("group"), position.alias("position")),
-            lambda index: F.when(fences.at(index).key.group == group, index),
-        )
-        return replace(self, table=table.withColumn(_BLOCK, block), order=order, fences=fences)
+        return replace(self, order=order)
 
     def derive(self, **columns: Column) -> Groups:
         """Add columns that depend on their own row only."""
@@ -112,31 +99,18 @@ class Groups:
 
     def stats(self, **aggregates: Column) -> Groups:
         """Give each row aggregates of its whole group, such as a minimum, a mean or a count."""
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return self.stats_by(aggregates, lambda rows: rows.groupBy(*self.by).agg(*named))
-
-    def stats_by(
-        self, aggregates: Mapping[str, Column], summarise: Callable[[DataFrame], DataFrame]
-    ) -> Groups:
-        """``stats`` for which ``summarise`` reduces the oversized groups to one row each."""
-        local = {name: aggregate.over(self._window) for name, aggregate in aggregates.items()}
-        if self.hot is None:
-            return self.derive(**local)
-        table = measurable(self.table, *aggregates.values())
-        summaries = summarise(table.where(self.hot.contain()))
-        whole = Directory(summaries.select(self.hot.key.alias("key"), *local)).get(self.hot.key)
-        columns = {
-            name: F.when(F.col("_whole").isNull(), value).otherwise(F.col("_whole")[name])
-            for name, value in local.items()
-        }
-        table = table.withColumn("_whole", whole).withColumns(columns).drop("_whole")
-        return replace(self, table=table)
+        return self.derive(**{name: aggregates[name].over(self._window) for name in aggregates})
+
+    def holistic_stats(self, aggregate: Aggregate, spread: Summarise, **columns: str) -> Groups:
+        """``stats`` for an aggregate that holds all its values at once, such as a median.
+
+        Oversized groups are left to ``spread``, which must get the same in a distributed way.
+        """
+        return self.stats(**{name: aggregate(column) for name, column in columns.items()})
 
     def numbered(self, name: str) -> Groups:
         """Number each group's rows from 1, as a bigint."""
-        if self.hot is None:
-            return self.derive(**{name: F.row_number().over(self._ordered).cast("bigint")})
-        return self.running_sum(**{name: F.lit(1)})
+        return self.derive(**{name: F.row_number().over(self._ordered).cast("bigint")})
 
     def running_sum(self, **values: Column) -> Groups:
         """Sum values from the start of the group up to and including each row."""
@@ -148,91 +122,145 @@ class Groups:
 
     def trailing(self, **frames: Frame) -> Groups:
         """Aggregate over each row's last few predecessors."""
-        if self.hot is None:
-            return self.derive(**{name: frames[name].over(self._ordered) for name in frames})
+        return self.derive(**{name: frame.over(self._ordered) for name, frame in frames.items()})
+
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.by)
+
+    @property
+    def _ordered(self) -> WindowSpec:
+        if not self.order:
+            raise ValueError("the groups need an order; call ordered_by first")
+        return self._window.orderBy(*self.order)
+
+    def _running(self, aggregate: Aggregate, combine: Combine, values: dict[str, Column]) -> Groups:
+        so_far = self._ordered.rowsBetween(Window.unboundedPreceding, 0)
+        return self.derive(**{name: aggregate(values[name]).over(so_far) for name in values})
+
+
+@dataclass(frozen=True, kw_only=True)
+class CutGroups(Groups):
+    """``Groups`` of which some are oversized, and cut into blocks.
+
+    Their rows carry the group's number as ``_hot`` and their block as ``_block``. In the rows of
+    ordinary groups ``_hot`` is null and ``_block`` is 0.
+    """
+
+    hot: OversizedGroups
+
+    def rows(self) -> DataFrame:
+        return self.table.drop("_hot", "_block")
+
+    def within(self, *more: str) -> Groups:
+        return grouped(self.rows(), *self.by, *more)
+
+    def ordered_by(self, *order: Column | str) -> Groups:
+        """Blocks become stretches of the order, numbered from 1 through all oversized groups."""
+        table = measurable(self.table, _all_of(*order))
+        sought = F.struct("_hot", _position(order).alias("_position"))
+        cut = with_range_number(table, sought, self._fences(table, order), "_block")
+        return replace(self, table=cut, order=order)
+
+    def stats(self, **aggregates: Column) -> Groups:
+        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return self._stats(aggregates, lambda rows: rows.groupBy("_hot").agg(*named))
+
+    def holistic_stats(self, aggregate: Aggregate, spread: Summarise, **columns: str) -> Groups:
+        def summarise(rows: DataFrame) -> DataFrame:
+            numbered = rows.select(F.col("_hot").alias("_group"), *columns.values())
+            return spread(numbered, ["_group"], list(columns.values())).toDF("_hot", *columns)
+
+        is_ordinary = F.col("_hot").isNull()
+        local = {name: aggregate(F.when(is_ordinary, F.col(columns[name]))) for name in columns}
+        return self._stats(local, summarise)
+
+    def numbered(self, name: str) -> Groups:
+        return self.running_sum(**{name: F.lit(1)})
+
+    def trailing(self, **frames: Frame) -> Groups:
         inputs = {f"_input_{name}": _column(frame.value) for name, frame in frames.items()}
+        keys = {f"_order_{number}": _column(key) for number, key in enumerate(self.order)}
         table = measurable(self.table, _all_of(*inputs.values())).withColumns(
-            {**inputs, "_position": _position(self.order), "_is_own": F.lit(True)}
+            {**inputs, **keys, "_is_own": F.lit(True)}
         )
-        lent = self._lent_rows(
-            table.where(self.hot.contain()).select(*self.by, _BLOCK, "_position", *inputs),
+        lent = _lent_rows(
+            _oversized(table).select(*self.by, "_hot", "_block", *keys, *inputs),
+            list(keys),
             max(frame.reach for frame in frames.values()),
         )
-        window = self._window.orderBy("_position")
+        window = self._window.orderBy(*keys)
         framed = table.unionByName(lent, allowMissingColumns=True).withColumns(
             {name: frames[name]._replace(value=f"_input_{name}").over(window) for name in frames}
         )
-        return replace(self, table=framed.where("_is_own").drop("_position", "_is_own", *inputs))
+        return replace(self, table=framed.where("_is_own").drop("_is_own", *keys, *inputs))
 
     @property
     def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.by, *([] if self.hot is None else [_BLOCK]))
+        return Window.partitionBy(*self.by, "_block")
 
-    @property
-    def _ordered(self) -> WindowSpec:
-        if not self.order:
-            raise ValueError("the groups need an order; call ordered_by first")
-        return self._window.orderBy(*self.order)
+    def _stats(self, aggregates: dict[str, Column], summarise: Callable) -> Groups:
+        table = measurable(self.table, *aggregates.values())
+        whole = row_at(summarise(_oversized(table)), "_hot")
+        columns = {
+            name: F.when(F.col("_hot").isNull(), local.over(self._window)).otherwise(whole[name])
+            for name, local in aggregates.items()
+        }
+        return replace(self, table=table.withColumns(columns))
 
-    def _running(
-        self,
-        aggregate: Aggregate,
-        combine: Callable[[Column, Column], Column],
-        values: Mapping[str, Column],
-    ) -> Groups:
+    def _running(self, aggregate: Aggregate, combine: Combine, values: dict[str, Column]) -> Groups:
         so_far = self._ordered.rowsBetween(Window.unboundedPreceding, 0)
-        local = {name: aggregate(value).over(so_far) for name, value in values.items()}
-        if self.hot is None:
-            return self.derive(**local)
-        totals = [aggregate(value).alias(name) for name, value in values.items()]
+        blocks = Window.partitionBy("_hot").orderBy("_block")
+        earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
         table = measurable(self.table, _all_of(*values.values()))
-        earlier_blocks = (
-            Window.partitionBy(self.fences.at(F.col("key")).key.group)
-            .orderBy("key")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carried = Directory(
-            table.where(self.hot.contain())
-            .groupBy(F.col(_BLOCK).alias("key"))
-            .agg(*totals)
+        totals = (
+            _oversized(table)
+            .groupBy("_hot", "_block")
+            .agg(*(aggregate(value).alias(name) for name, value in values.items()))
             .withColumns({name: aggregate(name).over(earlier_blocks) for name in values})
-        ).get(F.col(_BLOCK))
-        table = table.withColumns(local).withColumn("_carried", carried)
-        columns = {name: combine(F.col("_carried")[name], F.col(name)) for name in values}
-        return replace(self, table=table.withColumns(columns).drop("_carried"))
-
-    def _lent_rows(self, rows: DataFrame, reach: int) -> DataFrame:
-        """Copies of each block's last rows, filed under the later blocks whose frames need them."""
-        from_end = F.row_number().over(Window.partitionBy(_BLOCK).orderBy(F.desc("_position")))
-        tails = rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= reach)
-        onward = Window.partitionBy(*self.by).orderBy("_position").rowsBetween(0, reach)
-        lent = (
-            tails.withColumn("_until", F.max(_BLOCK).over(onward))
-            .where(F.col("_until") > F.col(_BLOCK))
-            .withColumn(_BLOCK, F.explode(F.sequence(F.col(_BLOCK) + 1, "_until")))
         )
-        return materialize(lent.select(*rows.columns))
-
+        carried = row_at(totals, "_block")
+        columns = {
+            name: combine(carried[name], aggregate(value).over(so_far))
+            for name, value in values.items()
+        }
+        return replace(self, table=table.withColumns(columns))
+
+    def _fences(self, table: DataFrame, order: tuple[Column | str, ...]) -> DataFrame:
+        """Where the blocks begin: at evenly spaced rows of a draw from each oversized group.
+
+        A block is thus a function of the row alone, and the same whenever a task is run again.
+        A group's first fence has a null position, which sorts before all its rows.
+        """
+        share = min(1.0, DRAWN_PER_TASK / self.hot.piece_rows)
+        positions = _oversized(table).select("_hot", _position(order).alias("_position"))
+        rank = F.row_number().over(Window.partitionBy("_hot").orderBy("_position"))
+        inner = (
+            positions.sample(share, seed=1)
+            .withColumn("_piece", whole_quotient(rank - 1, round(self.hot.piece_rows * share)))
+            .where(F.col("_piece") > 0)
+            .groupBy("_hot", "_piece")
+            .agg(F.min("_position").alias("_position"))
+        )
+        first = self.hot.listing.select("_hot")
+        return inner.drop("_piece").unionByName(first, allowMissingColumns=True)
+
+
+def _lent_rows(rows: DataFrame, order: list[str], reach: int) -> DataFrame:
+    """Copies of each block's last rows, filed under the later blocks whose frames need them."""
+    from_end = F.row_number().over(Window.partitionBy("_block").orderBy(*map(F.desc, order)))
+    tails = rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= reach)
+    onward = Window.partitionBy("_hot").orderBy(*order).rowsBetween(0, reach)
+    lent = (
+        tails.withColumn("_until", F.max("_block").over(onward))
+        .where(F.col("_until") > F.col("_block"))
+        .withColumn("_block", F.explode(F.sequence(F.col("_block") + 1, "_until")))
+    )
+    return materialize(lent.select(*rows.columns))
 
-def _fences(rows: DataFrame, hot: OversizedGroups, position: Column) -> Directory:
-    """Cut the oversized groups at evenly spaced rows of a draw.
 
-    A block is thus a function of the row alone, and the same whenever a task is run again. The
-    first fence of each group has a null position, which sorts before all its rows.
-    """
-    share = min(1.0, DRAWN_PER_TASK / hot.piece_rows)
-    drawn = rows.select(*hot.keys, position.alias("_position")).sample(share, seed=1)
-    rank = F.row_number().over(Window.partitionBy(*hot.keys).orderBy("_position"))
-    inner = (
-        drawn.where(hot.contain())
-        .withColumn("_piece", whole_quotient(rank - 1, round(hot.piece_rows * share)))
-        .where(F.col("_piece") > 0)
-        .groupBy(hot.key.alias("group"), "_piece")
-        .agg(F.min("_position").alias("position"))
-    )
-    first = hot.listing.select(F.col("key").alias("group"))
-    fences = inner.unionByName(first, allowMissingColumns=True)
-    return Directory(fences.select(F.struct("group", "position").alias("key")))
+def _oversized(table: DataFrame) -> DataFrame:
+    return table.where(F.col("_hot").isNotNull())
 
 
 def _column(value: Column | str) -> Column:

@@ -32,8 +32,7 @@ def lookup(
     hot = oversized_groups(facts if skewed_like is None else skewed_like, on)
     if hot is None:
         return facts.join(table, list(on), how)
-    salted = facts.withColumn("_salt", hot.salt())
-    return salted.join(_copied(table, hot), [*on, "_salt"], how).drop("_salt")
+    return _salted(facts, hot).join(_copied(table, hot), [*on, "_salt"], how).drop("_salt")
 
 
 @contextmanager
@@ -50,7 +49,7 @@ def repeated_lookup(
         return
     hot = oversized_groups(facts, on)
     keys = list(on) if hot is None else [*on, "_salt"]
-    placed = facts if hot is None else facts.withColumn("_salt", hot.salt())
+    placed = facts if hot is None else _salted(facts, hot)
     placed = placed.repartition(shuffle_partitions(facts.sparkSession), *keys)
     placed = placed.sortWithinPartitions(*keys).persist()
 
@@ -63,5 +62,10 @@ def repeated_lookup(
         placed.unpersist()
 
 
+def _salted(facts: DataFrame, hot: OversizedGroups) -> DataFrame:
+    return hot.salted(facts, "_salt").drop("_hot")
+
+
 def _copied(table: DataFrame, hot: OversizedGroups) -> DataFrame:
-    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
+    salts = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+    return hot.marked(table).select(*table.columns, salts.alias("_salt"))

@@ -37,12 +37,7 @@ def fill_with_group_medians(
     rows: DataFrame, by: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Replace nulls by the median of their column and group, if it has one. Gives doubles."""
-    names = {name: f"_median_{name}" for name in columns}
-    groups = grouped(rows, *by)
-    is_ordinary = F.lit(True) if groups.hot is None else ~groups.hot.contain()
-    with_medians = groups.derive(_is_ordinary=is_ordinary).stats_by(
-        {names[name]: F.median(F.when(F.col("_is_ordinary"), F.col(name))) for name in columns},
-        lambda oversized: exact_medians(oversized, by, columns).withColumnsRenamed(names),
-    )
-    filled = {name: F.coalesce(F.col(name).cast("double"), names[name]) for name in columns}
-    return with_medians.rows().withColumns(filled).select(*rows.columns)
+    medians = {f"_median_{name}": name for name in columns}
+    with_medians = grouped(rows, *by).holistic_stats(F.median, exact_medians, **medians).rows()
+    filled = {name: F.coalesce(name, median) for median, name in medians.items()}
+    return with_medians.withColumns(filled).drop(*medians)

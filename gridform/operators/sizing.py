@@ -3,12 +3,10 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.operators.directory import Directory
 from gridform.sources.literals import literal_rows
 from gridform.sources.scratch import materialize
 
@@ -62,32 +60,23 @@ class OversizedGroups:
 
     keys: Sequence[str]
     piece_rows: int
-    # One row per group: its `key` and its number of `pieces`.
+    # One row per group: its keys as the struct `_key`, its number `_hot` and its `_pieces`.
     listing: DataFrame
 
-    @cached_property
-    def directory(self) -> Directory:
-        return Directory(self.listing)
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Add ``_hot``, which is null for an ordinary group, and ``_pieces``, which is then 1."""
+        same_keys = [F.col(key).eqNullSafe(F.col("_key")[key]) for key in self.keys]
+        listed = rows.join(F.broadcast(self.listing), same_keys, "left").drop("_key")
+        return listed.fillna(1, ["_pieces"])
 
-    @property
-    def key(self) -> Column:
-        return F.struct(*self.keys)
+    def salted(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``_hot`` and one of the group's pieces, from 0, for work that needs no order.
 
-    def pieces(self) -> Column:
-        """The number of tasks that the row's group deserves; 1 for an ordinary group."""
-        return F.coalesce(self.directory.get(self.key).pieces, F.lit(1))
-
-    def contain(self) -> Column:
-        """Whether the row belongs to one of the groups."""
-        return self.pieces() > 1
-
-    def salt(self) -> Column:
-        """One of the group's pieces, from 0, for work in which order does not matter.
-
-        It derives from the source partition. That parts even identical rows, and unlike a random
-        number it is the same when a lost task runs again.
+        The piece derives from the source partition. That parts even identical rows, and unlike a
+        random number it is the same when a lost task runs again.
         """
-        return F.pmod(F.spark_partition_id(), self.pieces())
+        piece = F.pmod(F.spark_partition_id(), F.col("_pieces"))
+        return self.marked(rows).withColumn(name, piece).drop("_pieces")
 
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups | None:
@@ -100,18 +89,23 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups |
     spark = rows.sparkSession
     limit, partitions = max_group_rows(spark), shuffle_partitions(spark)
     share = min(1.0, DRAWN_PER_TASK / limit)
-    drawn = rows.select(F.struct(*keys).alias("key")).sample(share, seed=0)
-    sizes = drawn.groupBy("key").agg((F.count("*") / share).alias("size"))
+    drawn = rows.select(*keys).sample(share, seed=0).select(F.struct(*keys).alias("_key"))
+    sizes = drawn.groupBy("_key").agg((F.count("*") / share).alias("size"))
     largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(partitions)
     piece_rows = max(limit, math.ceil(sum(size for _, size in largest) / partitions))
-    found = [(key, math.ceil(size / piece_rows)) for key, size in largest if size > piece_rows]
+    found = [
+        (key, number, math.ceil(size / piece_rows))
+        for number, (key, size) in enumerate(largest)
+        if size > piece_rows
+    ]
     if not found:
         return None
-    listing = literal_rows(spark, found, drawn.withColumn("pieces", F.lit(0)).schema)
-    return OversizedGroups(keys, piece_rows, listing)
+    schema = drawn.withColumns({"_hot": F.lit(0), "_pieces": F.lit(0)}).schema
+    return OversizedGroups(keys, piece_rows, literal_rows(spark, found, schema))
 
 
 def _shuffles_in(plan) -> int:
-    children = plan.children()
-    below = sum(_shuffles_in(children.apply(i)) for i in range(children.size()))
-    return below + (plan.nodeName() in _SHUFFLING_NODES)
+    """Joins with a constant table, as in ``marked``, are broadcast and do not count."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    is_marking = plan.nodeName() == "Join" and children[1].nodeName() == "LocalRelation"
+    return sum(map(_shuffles_in, children)) + (plan.nodeName() in _SHUFFLING_NODES) - is_marking

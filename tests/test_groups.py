@@ -6,7 +6,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from gridform.operators.directory import Directory
+from gridform.operators.constants import row_at, with_range_number
 from gridform.operators.groups import Frame, grouped, nulls_last
 from gridform.operators.sizing import is_small, oversized_groups, shuffle_partitions
 from gridform.session import session_settings
@@ -111,7 +111,7 @@ def test_no_task_gets_a_whole_oversized_group(spark):
 
 def test_the_list_of_oversized_groups_is_bounded(cramped):
     rows = cramped.range(5_000).withColumn("team", F.floor(F.log2(F.col("id") + 1)))
-    pieces = [row.pieces for row in oversized_groups(rows, ["team"]).listing.collect()]
+    pieces = [row["_pieces"] for row in oversized_groups(rows, ["team"]).listing.collect()]
     assert 0 < sum(pieces) <= 2 * shuffle_partitions(cramped)
 
 
@@ -122,10 +122,16 @@ def test_small_inputs_are_not_measured(spark):
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 9])
-def test_directory_finds_equal_and_nearest_keys(spark, size):
-    directory = Directory(spark.range(size).select((F.col("id") * 2).alias("key"), "id"))
-    equal, nearest = directory.get(F.col("id")).id, directory.search(F.col("id"), lambda at: at)
-    assert spark.range(-1, 20).select(equal, nearest).collect() == [
-        (key // 2 if key in range(0, 2 * size, 2) else None, min(key // 2, size - 1))
-        for key in range(-1, 20)
+def test_constants_find_equal_and_nearest_values(spark, size):
+    evens, probes = spark.range(0, 2 * size, 2), spark.range(-1, 20)
+    found = with_range_number(probes, F.struct("id"), evens, "passed")
+    assert found.select("passed", row_at(evens, "id").id).collect() == [
+        (min(probe // 2 + 1, size), probe if probe in range(0, 2 * size, 2) else None)
+        for probe in range(-1, 20)
     ]
+
+
+def test_thousands_of_ranges_are_searched(spark):
+    bounds = spark.range(0, 60_000, 3)
+    found = with_range_number(spark.range(60_000), F.struct("id"), bounds, "passed")
+    assert found.agg(F.bool_and(F.col("passed") == F.floor(F.col("id") / 3) + 1)).first()[0]
