@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 from gridform import jobs
 from gridform.domain import Seasons
 from gridform.session import build_session
+from gridform.sources.csv_files import write_csv
 from gridform.streaming.runner import Pace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then show the start of its result or save all of it."""
     options = vars(_parser().parse_args(arguments))
-    job, shown, save_to = (options.pop(name) for name in ("job", "show", "save_to"))
+    job, shown, save_to, as_csv = (options.pop(name) for name in ("job", "show", "save_to", "csv"))
     if "seasons" in options:
         options["seasons"] = Seasons(*options["seasons"])
     pace = {name: options.pop(name) for name in ("files_per_batch", "interval") if name in options}
@@ -24,7 +25,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("gridform").setLevel(logging.INFO)
     result = job(build_session(), **options)
-    if save_to:
+    if save_to and as_csv:
+        write_csv(result, save_to, mode="error")
+    elif save_to:
         result.write.parquet(save_to)
     else:
         result.show(shown, truncate=False)
@@ -48,10 +51,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     takes = inspect.signature(job).parameters
-    command.set_defaults(job=job, show=20, save_to=None)
+    command.set_defaults(job=job, show=20, save_to=None, csv=False)
     command.add_argument("data_dir", help="the folder of the input tables")
     command.add_argument("--show", type=int, metavar="ROWS", help="how many result rows to print")
     command.add_argument("--save-to", metavar="DIR", help="write the result to this new folder")
+    command.add_argument("--csv", action="store_true", help="save it as CSV, not as Parquet")
     if "output_dir" in takes:
         command.add_argument("--output-dir", metavar="DIR", help="the folder of the stored outputs")
     if "model_dir" in takes:

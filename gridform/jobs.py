@@ -32,6 +32,7 @@ from gridform.plans.form.features import build_form_features, leak_free_features
 from gridform.plans.form.refresh import refresh_form_features
 from gridform.plans.form.teams import team_form, team_pace_against_field, teammate_comparison
 from gridform.plans.history.archive import (
+    build_features_from_archive,
     load_history_archive,
     repair_constructor_ids,
     union_archive_and_history,
@@ -58,7 +59,7 @@ from gridform.plans.scoring.evaluation import (
     evaluate_saved_model,
     score_race_history,
 )
-from gridform.plans.serving.picks import predict_winners
+from gridform.plans.serving.picks import next_race_picks, predict_winners
 from gridform.plans.serving.prediction_input import build_prediction_input, train_serve_skew
 from gridform.plans.serving.sheet_files import load_sheet_files
 from gridform.plans.serving.sheets import (
@@ -94,6 +95,7 @@ __all__ = [
     "approx_lap_time_quantiles",
     "approx_roc_auc",
     "backfill_serving_form",
+    "build_features_from_archive",
     "build_form_features",
     "build_prediction_input",
     "build_race_history",
@@ -123,6 +125,7 @@ __all__ = [
     "load_history_archive",
     "load_sheet_files",
     "logistic_podium_baseline",
+    "next_race_picks",
     "pit_stop_durations",
     "podium_accuracy_against_grid",
     "podium_hits_per_race",

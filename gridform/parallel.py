@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-PARALLEL_FITS = 8
+MAX_CONCURRENT_JOBS = 8
 
 
 def side_by_side(
@@ -21,9 +22,17 @@ def side_by_side(
     The threads only submit jobs. They inherit the caller's job group, so cancelling it cancels
     them, and after a failure no further item is started.
     """
-    pool = ThreadPoolExecutor(PARALLEL_FITS)
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_JOBS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run steps that do not depend on one another, and return their results in order."""
+    return side_by_side(spark, lambda step: step(), steps)

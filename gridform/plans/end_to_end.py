@@ -54,5 +54,6 @@ def sessions_to_picks(
 
 
 def _stamp(run: Run, settings: BoostingSettings) -> str:
-    files = {str(run.feeds.path(name)): run.feeds.path(name).fingerprint() for name in _INPUTS}
+    paths = [run.feeds.table(name).path for name in _INPUTS]
+    files = {str(path): path.fingerprint() for path in paths}
     return hashlib.sha256(json.dumps([files, run.seasons, asdict(settings)]).encode()).hexdigest()

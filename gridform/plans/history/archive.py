@@ -13,8 +13,11 @@ from gridform.functions.text import empty_to_null
 from gridform.operators.codes import with_sorted_codes
 from gridform.operators.groups import grouped
 from gridform.operators.reshape import union_by_name
+from gridform.parallel import together
+from gridform.plans.form.features import store_processed
 from gridform.plans.history.build import stored_history
 from gridform.plans.run import Run
+from gridform.sources.feeds import Feeds
 from gridform.sources.schemas import HISTORY, HISTORY_DURATIONS, require_columns
 from gridform.sources.scratch import materialize
 from gridform.sources.store import Table
@@ -34,9 +37,12 @@ def load_history_archive(
     run = Run(spark, data_dir, output_dir)
     judged = materialize(judge_archive(run.feeds.read("history_archive")))
     is_ok = F.col("verdict") == "ok"
-    run.outputs.table("archive").overwrite(judged.where(is_ok).select("row_id", *ARCHIVE_COLUMNS))
-    run.outputs.table("archive_quarantine").overwrite(
-        judged.where(~is_ok).select("original.*", "verdict")
+    accepted = judged.where(is_ok).select("row_id", *ARCHIVE_COLUMNS)
+    rejected = judged.where(~is_ok).select("original.*", "verdict")
+    together(
+        spark,
+        lambda: run.outputs.table("archive").overwrite(accepted),
+        lambda: run.outputs.table("archive_quarantine").overwrite(rejected),
     )
     return judged.drop("original")
 
@@ -50,8 +56,7 @@ def union_archive_and_history(
     through both. If both sources are empty, nothing is written.
     """
     run = Run(spark, data_dir, output_dir)
-    archive = judge_archive(run.feeds.read("history_archive")).where(F.col("verdict") == "ok")
-    sources = {"sessions": stored_history(run), "archive": archive.select(*ARCHIVE_COLUMNS)}
+    sources = {"sessions": stored_history(run), "archive": archived_starts(run.feeds)}
     both = union_by_name(rows.withColumn("origin", F.lit(name)) for name, rows in sources.items())
     careers = grouped(both, "driver").ordered_by(*RACE, "origin").numbered("career_start").rows()
     long_history = careers.select("origin", *HISTORY, F.col("career_start").cast("int"))
@@ -60,6 +65,21 @@ def union_archive_and_history(
     return run.outputs.table("long_history").overwrite(long_history)
 
 
+def build_features_from_archive(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the archive as ``history`` and compute ``processed`` from it, for all its seasons.
+
+    This is the way in for those who have history CSV files but no session tables. Training and
+    prediction then work from the same output folder.
+    """
+    run = Run(spark, data_dir, output_dir)
+    starts = materialize(archived_starts(run.feeds))
+    history = with_sorted_codes(starts, "constructor", "constructor_id")
+    run.outputs.table("history").overwrite(history.select(*HISTORY))
+    return store_processed(run)
+
+
 def repair_constructor_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,6 +105,12 @@ def add_constructor_ids(table: Table) -> DataFrame:
     return table.overwrite(with_sorted_codes(named, "constructor", "constructor_id"))
 
 
+def archived_starts(feeds: Feeds) -> DataFrame:
+    """The archive's good rows, typed."""
+    judged = judge_archive(feeds.read("history_archive"))
+    return judged.where(F.col("verdict") == "ok").select(*ARCHIVE_COLUMNS)
+
+
 def judge_archive(lines: DataFrame) -> DataFrame:
     """Each line's typed values and ``verdict``, and its ``original`` text unless it is ``ok``.
 

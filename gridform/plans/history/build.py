@@ -71,6 +71,7 @@ def history_rows(
     Teams are identified by ``team``. It groups and sorts exactly as ``constructor_id`` does, and
     saves numbering them.
     """
+    feeds.check(*(name for name in SESSION_TABLES if with_laps or name != "laps"))
     starts = _qualified_results(feeds, seasons)
     if with_laps:
         starts = with_lap_figures(starts, feeds.read("laps"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridform.domain import RACE, START
 from gridform.functions.racing import placed_within
 from gridform.operators.merge import SHARD, calendar_shard, merge_into
+from gridform.parallel import together
 from gridform.plans.run import Run
 from gridform.sources.store import Workspace
 
@@ -46,8 +47,11 @@ class ResultLedger:
             F.col("place").alias("first_place"),
         )
         unnamed = batch.where(~is_named).select("*", calendar_shard())
-        merge_into(self.quarantine, unnamed, ["row_id"], lambda rows: rows.distinct())
-        merge_into(self.results, issues, START, _first_and_latest)
+        together(
+            batch.sparkSession,
+            lambda: merge_into(self.results, issues, START, _first_and_latest),
+            lambda: merge_into(self.quarantine, unnamed, ["row_id"], lambda rows: rows.distinct()),
+        )
 
     def read(self) -> DataFrame:
         return self.results.read().select(

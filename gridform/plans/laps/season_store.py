@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridform.domain import RACE, Seasons
 from gridform.functions.durations import to_seconds
+from gridform.parallel import together
 from gridform.plans.run import Run
 from gridform.sources.feeds import current_laps
 from gridform.sources.store import PartitionedTable
@@ -29,8 +30,11 @@ def store_laps_by_season(
     store = run.outputs.partitioned_table("laps", "season")
     quarantine = run.outputs.partitioned_table("laps_quarantine", "season")
     reloaded = _seasons_stored_before(feed, store, quarantine)
-    quarantine.overwrite_partitions(feed.where(unnamed), also_clear=reloaded)
-    store.overwrite_partitions(current_laps(feed), also_clear=reloaded)
+    together(
+        spark,
+        lambda: store.overwrite_partitions(current_laps(feed), also_clear=reloaded),
+        lambda: quarantine.overwrite_partitions(feed.where(unnamed), also_clear=reloaded),
+    )
 
     delivered = feed.groupBy(*RACE).agg(
         F.count("*").alias("delivered_rows"), F.count_if(unnamed).alias("rejected_rows")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridform.domain import HISTORY_SEASONS, NUMERIC_FEATURES, Seasons
 from gridform.functions.numbers import flush_tiny
 from gridform.functions.probabilities import log_loss, predicted_class, sigmoid
-from gridform.models.tree_table import TreeTableModel, staged_log_odds
+from gridform.models.tree_table import TreeTableModel
 from gridform.operators.metrics import roc_auc
 from gridform.plans.datasets.splits import feature_splits
 from gridform.sources.feeds import Feeds
@@ -44,13 +44,13 @@ def saved_model_loss_curve(
     """Trace log loss and accuracy on each split after every tree, to choose how many to keep."""
     feeds = Feeds(spark, data_dir)
     model = TreeTableModel.read(feeds.read("model_trees"))
-    stages = model.with_leaves(feature_splits(feeds, seasons).rows).select(
-        "split",
-        "is_podium",
-        F.posexplode(staged_log_odds(F.col("leaves"))).alias("tree", "log_odds"),
+    stages = (
+        model.with_staged_log_odds(feature_splits(feeds, seasons).rows)
+        .select("*", F.posexplode_outer("staged_log_odds").alias("tree_count", "log_odds"))
+        .where(F.col("tree_count") > 0)
     )
     probability, label = sigmoid(F.col("log_odds")), F.col("is_podium")
-    return stages.groupBy("split", (F.col("tree") + 1).alias("tree_count")).agg(
+    return stages.groupBy("split", "tree_count").agg(
         F.avg(log_loss(probability, label)).alias("log_loss"),
         F.avg((predicted_class(probability) == label).cast("int")).alias("accuracy"),
     )

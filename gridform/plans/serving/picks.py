@@ -5,12 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridform.domain import RACE
 from gridform.models.saved import Model, saved_model
 from gridform.operators.joins import lookup
 from gridform.operators.ranking import with_picks
 from gridform.operators.sizing import reusable
+from gridform.plans.form.features import stored_processed
 from gridform.plans.run import Run
-from gridform.plans.serving.prediction_input import ENTRANT, stored_prediction_input
+from gridform.plans.serving.prediction_input import (
+    ENTRANT,
+    entrant_features,
+    stored_prediction_input,
+)
+from gridform.plans.serving.sheets import sheets_from_qualifying
+from gridform.sources.scratch import materialize
 
 
 def predict_winners(
@@ -32,6 +40,38 @@ def predict_winners(
     )
 
 
+def next_race_picks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Announce the favourites of every race that has been qualified for but has no results yet.
+
+    The entry sheets are made from the qualifying results, so nobody has to type them in.
+    """
+    run = Run(spark, data_dir, output_dir)
+    already_run = run.feeds.read("race_results").select(*RACE).distinct()
+    sheets = materialize(lookup(sheets_from_qualifying(run.feeds), already_run, RACE, "anti"))
+    return pick_from_sheets(run, sheets, saved_model(run.feeds, model_dir)).select(
+        "race_id",
+        "pick_number",
+        "driver_id",
+        "win_probability",
+        title().alias("title"),
+        pick_line().alias("pick_line"),
+    )
+
+
+def pick_from_sheets(
+    run: Run, sheets: DataFrame, model: Model, sheet: Sequence[str] = ("race_id",)
+) -> DataFrame:
+    """The picks for a few sheets. Only their entrants' part of the processed table is shuffled."""
+    entered = sheets.select("driver_id").distinct()
+    careers = lookup(stored_processed(run), entered, ["driver_id"], "semi")
+    entrants = entrant_features(sheets, careers, sheet)
+    encoded = entrants.withColumn("circuit_slot", model.layout.circuit_slot())
+    scored = pick_entrants(encoded, model, run.feeds.read("driver_codes"), sheet)
+    return scored.dropna(subset="pick_number")
+
+
 def store_predictions(run: Run, model: Model) -> DataFrame:
     entrants = stored_prediction_input(run, model.layout).drop("circuit_indicators")
     picked = pick_entrants(entrants, model, run.feeds.read("driver_codes"))

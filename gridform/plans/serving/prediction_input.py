@@ -15,6 +15,7 @@ from gridform.operators.asof import join_latest_before
 from gridform.operators.joins import lookup
 from gridform.operators.medians import fill_with_group_medians
 from gridform.operators.reshape import labelled_rows
+from gridform.parallel import together
 from gridform.plans.form.features import processed_rows, stored_processed
 from gridform.plans.run import Run
 from gridform.plans.serving.sheets import is_usable, sheet_entrants
@@ -76,10 +77,14 @@ def train_serve_skew(
 
 def store_prediction_input(run: Run, layout: InputLayout) -> DataFrame:
     sheets = run.feeds.read("entry_sheets")
-    run.outputs.table("entry_sheets_quarantine").overwrite(sheets.where(~is_usable()))
+    processed, _ = together(
+        run.spark,
+        lambda: stored_processed(run),
+        lambda: run.outputs.table("entry_sheets_quarantine").overwrite(sheets.where(~is_usable())),
+    )
     unknown, tally = F.col("circuit_slot").isNull(), Observation()
     encoded = (
-        entrant_features(sheets, stored_processed(run))
+        entrant_features(sheets, processed)
         .withColumn("circuit_slot", layout.circuit_slot())
         .withColumn("circuit_indicators", layout.circuit_indicators())
         .observe(

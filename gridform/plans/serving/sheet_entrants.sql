@@ -1,5 +1,5 @@
--- uses: judged_sheet_lines
--- The entrants of the typed sheets, with `source` 'typed', and of each uploaded file, with its id.
+-- uses: judged_sheet_lines, current_qualifying, real_races
+-- The entrants by `source`: 'typed' sheets, each uploaded file, and 'qualifying' for coming races.
 WITH lines AS (
     SELECT 'typed' AS source, row_id, race_id, driver_id, grid_position, circuit_name,
         CASE WHEN isfinite(qualifying_time) THEN qualifying_time END AS seconds
@@ -10,6 +10,12 @@ WITH lines AS (
         qualifying_time
     FROM judged_sheet_lines
     WHERE verdict = 'ok'
+    UNION ALL
+    SELECT 'qualifying', row_id, race_id, driver_number, place, circuit_name,
+        coalesce(q3, q2, q1) / 1e6
+    FROM current_qualifying
+    JOIN real_races USING (season, round_number)
+    ANTI JOIN race_results USING (season, round_number)
 )
 SELECT source, race_id, driver_id, circuit_name,
     try_cast(race_id[:4] AS INT) AS race_season,

@@ -7,6 +7,7 @@ from gridform.functions.numbers import parse_decimal, parse_whole
 from gridform.functions.race_ids import is_well_formed
 from gridform.functions.text import empty_to_null, non_empty_lines, split_fields, unquote
 from gridform.operators.sizing import is_small
+from gridform.parallel import together
 from gridform.plans.run import Run
 from gridform.sources.schemas import SHEET_HEADERS
 from gridform.sources.scratch import materialize
@@ -23,8 +24,11 @@ def load_sheet_files(
     """
     run = Run(spark, data_dir, output_dir)
     judged = materialize(judge_sheet_files(run.feeds.read("sheet_files")))
-    run.outputs.table("sheet_lines").overwrite(accepted_lines(judged))
-    run.outputs.table("sheet_lines_quarantine").overwrite(rejected_lines(judged))
+    together(
+        spark,
+        lambda: run.outputs.table("sheet_lines").overwrite(accepted_lines(judged)),
+        lambda: run.outputs.table("sheet_lines_quarantine").overwrite(rejected_lines(judged)),
+    )
     return judged.select(*LINE, *SHEET_HEADERS, "verdict")
 
 
@@ -82,7 +86,7 @@ def _body_lines(files: DataFrame) -> DataFrame:
             "file_id",
             "file_name",
             "positions",
-            F.posexplode("lines").alias("line_number", "line_text"),
+            F.posexplode_outer("lines").alias("line_number", "line_text"),
         )
         .where(F.col("line_number") > 0)
     )

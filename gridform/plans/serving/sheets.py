@@ -30,15 +30,7 @@ def export_entry_sheets(
     is too large for one task and runs on into the next.
     """
     run = Run(spark, data_dir, output_dir)
-    qualifiers = run.feeds.in_real_races(run.feeds.qualifying(), "qualifying_results").select(
-        *RACE,
-        "row_id",
-        "driver_id",
-        "grid_position",
-        to_seconds(last_segment_time()).alias("qualifying_time"),
-        format_race_id(F.col("season"), F.col("round_number")).alias("race_id"),
-        "circuit_name",
-    )
+    qualifiers = sheets_from_qualifying(run.feeds)
     in_grid_order = grouped(qualifiers, *RACE).ordered_by(*nulls_last("grid_position"), "row_id")
     lines = materialize(in_grid_order.numbered("sheet_line").rows())
     page = whole_quotient(F.col("sheet_line") - 1, max_group_rows(spark))
@@ -100,6 +92,19 @@ def sheet_gaps_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sheets_from_qualifying(feeds: Feeds) -> DataFrame:
+    """The qualifying results of real races in the shape of ``entry_sheets``, with race keys."""
+    return feeds.in_real_races(feeds.qualifying(), "qualifying_results").select(
+        *RACE,
+        "row_id",
+        "driver_id",
+        "grid_position",
+        to_seconds(last_segment_time()).alias("qualifying_time"),
+        format_race_id(F.col("season"), F.col("round_number")).alias("race_id"),
+        "circuit_name",
+    )
+
+
 def is_usable() -> Column:
     """Whether a sheet row says who enters which race."""
     return F.col("driver_id").isNotNull() & is_well_formed(F.col("race_id"))

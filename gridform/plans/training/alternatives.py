@@ -8,11 +8,11 @@ from gridform.functions.numbers import flushed
 from gridform.models.boosting import BoostingSettings, boost
 from gridform.models.inputs import InputLayout, input_value
 from gridform.models.logistic import LogisticModel
-from gridform.models.parallel import side_by_side
 from gridform.models.podium import held_out_scores, holdout_set
 from gridform.operators.groups import grouped
 from gridform.operators.reshape import union_by_name
 from gridform.operators.sizing import reusable
+from gridform.parallel import side_by_side
 from gridform.plans.datasets.splits import feature_splits
 from gridform.plans.form.features import leak_free_rows
 from gridform.plans.run import Run

@@ -1,7 +1,10 @@
 """CSV files as spreadsheets read them: UTF-8, a header, doubled quotes, empty fields for null."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridform.functions.durations import parse_duration
+from gridform.functions.numbers import parse_whole
 from gridform.sources.schemas import Schema, ddl
 
 _DIALECT = {
@@ -11,14 +14,29 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Fields may span lines, so each file is read by one task. Its header must match the schema.
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Add one headed file per partition to the folder, keeping the order within each."""
-    rows.write.mode("append").options(**_DIALECT, emptyValue="", lineSep="\n").csv(folder)
+def write_csv(rows: DataFrame, folder: str, mode: str = "append") -> None:
+    """Write one headed file per partition, keeping the order within each."""
+    rows.write.mode(mode).options(**_DIALECT, emptyValue="", lineSep="\n").csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """Read what ``write_csv`` wrote. A file whose header differs from the schema raises."""
-    options = {**_DIALECT, "multiLine": True, "lineSep": "\n", "enforceSchema": False}
-    return spark.read.schema(ddl(schema)).options(**options, mode="FAILFAST").csv(folder)
+    """Read exactly what ``write_csv`` wrote. A value that does not fit the schema raises."""
+    options = {**READ_OPTIONS, "lineSep": "\n", "mode": "FAILFAST"}
+    return spark.read.schema(ddl(schema)).options(**options).csv(folder)
+
+
+def from_text(field: Column, data_type: str) -> Column:
+    """A field of another tool's CSV file as a value; null if it is none.
+
+    Whole numbers may be written ``3.0``, and microseconds as ``0 days 00:01:31.207000``.
+    """
+    readings = [field.try_cast(data_type)]
+    if data_type in ("int", "bigint"):
+        readings.append(parse_whole(field, data_type))
+    if data_type == "bigint":
+        readings.append(parse_duration(field, signed=True))
+    return F.coalesce(*readings)

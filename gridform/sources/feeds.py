@@ -7,48 +7,40 @@ from gridform.domain import RACE, START
 from gridform.functions.racing import team_key
 from gridform.operators.joins import lookup
 from gridform.operators.revisions import latest
+from gridform.parallel import side_by_side
 from gridform.sources.files import SharedPath
-from gridform.sources.schemas import INPUT_TABLES, OPTIONAL_COLUMNS, ddl, require_columns
+from gridform.sources.input_table import InputTable
 
 
 class Feeds:
-    """A folder that holds each input table as ``<name>.parquet``, one file or a folder of them."""
+    """A folder of input tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.folder = SharedPath(spark, data_dir)
-        self._declared: dict[str, str] = {}
+        self._tables: dict[str, InputTable] = {}
         self._substitutes: dict[str, DataFrame] = {}
 
-    def path(self, name: str) -> SharedPath:
-        return self.folder / f"{name}.parquet"
+    def table(self, name: str) -> InputTable:
+        if name not in self._tables:
+            self._tables[name] = InputTable(self.folder, name)
+        return self._tables[name]
 
     def check(self, *names: str) -> None:
-        """Raise ``MissingColumnsError`` unless the tables have all their required columns."""
-        for name in names:
-            self._schema(name)
+        """Raise unless the tables are there and have all their required columns."""
+        side_by_side(self.spark, self.table, [name for name in names if name not in self._tables])
 
     def read(self, name: str) -> DataFrame:
-        """A table as delivered, read with its declared schema."""
-        if name in self._substitutes:
-            return self._substitutes[name]
-        rows = self.spark.read.schema(self._schema(name)).parquet(str(self.path(name)))
-        return rows.toDF(*INPUT_TABLES[name])
+        """A table as delivered, in its declared schema."""
+        return self._substitutes[name] if name in self._substitutes else self.table(name).read()
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        return self.table(name).stream(files_per_batch)
 
     def substitute(self, name: str, rows: DataFrame) -> None:
         """Let ``read`` give these rows for a table, such as the part of it received so far."""
         self._substitutes[name] = rows
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its files, oldest first, read with its declared schema."""
-        reader = self.spark.readStream.schema(self._schema(name))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        path = self.path(name)
-        # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        source = path if path.is_folder() else self.folder / f"{{{name}.parquet}}"
-        return reader.parquet(str(source)).toDF(*INPUT_TABLES[name])
-
     def races(self) -> DataFrame:
         """The scheduled races that are not tests, with their ``circuit_name``."""
         real = self.read("race_schedule").where(~F.col("is_testing"))
@@ -70,19 +62,6 @@ class Feeds:
     def forecasts(self) -> DataFrame:
         return current_forecasts(self.read("forecasts"))
 
-    def _schema(self, name: str) -> str:
-        """The declared schema under the files' own column names, which may be padded.
-
-        Parquet reads an absent column as null, so absence has to be checked beforehand.
-        """
-        if name not in self._declared:
-            columns = self.spark.read.parquet(str(self.path(name))).columns
-            found = {column.strip().lower(): column for column in columns}
-            declared = INPUT_TABLES[name]
-            require_columns(found, [c for c in declared if c not in OPTIONAL_COLUMNS], name)
-            self._declared[name] = ddl({found.get(c, c): declared[c] for c in declared})
-        return self._declared[name]
-
 
 def current_results(issues: DataFrame) -> DataFrame:
     """The last issue of each race result, under the column names of the history."""

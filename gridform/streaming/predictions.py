@@ -4,11 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.models.saved import saved_model
-from gridform.operators.joins import lookup
-from gridform.plans.form.features import stored_processed
 from gridform.plans.run import Run
-from gridform.plans.serving.picks import pick_entrants
-from gridform.plans.serving.prediction_input import entrant_features
+from gridform.plans.serving.picks import pick_from_sheets
 from gridform.plans.serving.sheet_files import accepted_lines, judge_sheet_files, rejected_lines
 from gridform.sources.scratch import materialize
 from gridform.streaming.runner import Pace, run_stream
@@ -41,12 +38,8 @@ def stream_sheet_predictions(
         quarantine.overwrite_partitions(rejected_lines(judged).select("*", batch))
 
         sheets = accepted_lines(judged).withColumnRenamed("line_number", "row_id")
-        entered = sheets.select("driver_id").distinct()
-        careers = lookup(stored_processed(run), entered, ["driver_id"], "semi")
-        entrants = entrant_features(sheets, careers, _SHEET)
-        entrants = entrants.withColumn("circuit_slot", model.layout.circuit_slot())
-        scored = pick_entrants(entrants, model, run.feeds.read("driver_codes"), _SHEET)
-        picks.overwrite_partitions(scored.dropna(subset="pick_number").select(*_PICK, batch))
+        picked = pick_from_sheets(run, sheets, model, _SHEET)
+        picks.overwrite_partitions(picked.select(*_PICK, batch))
 
     uploads = run.feeds.stream("sheet_files", pace.files_per_batch)
     run_stream(run, "live_picks", uploads, score, pace)

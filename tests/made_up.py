@@ -92,7 +92,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     ]
     return {
         "race_schedule": [_event(rng, race) for race in races if rng.random() < 0.95],
-        "race_results": _feed(rng, starts, _race_result),
+        "race_results": _feed(rng, [s for s in starts if s["round_number"] != 8], _race_result),
         "qualifying_results": _feed(rng, [s for s in starts if s["round_number"] != 7], _qualifier),
         "laps": _feed(rng, [{**s, "lap_number": n} for s in starts for n in _laps_run(rng)], _lap),
         "forecasts": _feed(rng, [{**s, "model_name": m} for s in starts for m in "aAb"], _forecast),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gridform import jobs
 from gridform.sources.csv_files import read_csv
 from gridform.sources.feeds import Feeds
 from gridform.sources.literals import literal_rows
@@ -117,3 +118,30 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_input_table_may_be_a_csv_file(spark, tmp_path):
+    # A made-up sheet as a spreadsheet would save it, with one deliberately unreadable time.
+    lines = [
+        "\ufeffDriver_ID, Grid_Position ,Note,Qualifying_Time,Race_ID,Circuit_Name",
+        '44,1.0,,85.4,2025_3,"São, North"',
+        "7,2,late,fast,2025_3,",
+    ]
+    (tmp_path / "entry_sheets.csv").write_bytes("\r\n".join(lines).encode())
+    assert Feeds(spark, str(tmp_path)).read("entry_sheets").collect() == [
+        (1, 44, 1, 85.4, "2025_3", "São, North"),
+        (2, 7, 2, None, "2025_3", None),
+    ]
+
+
+def test_a_csv_feed_with_durations_as_text_can_be_streamed(spark, tmp_path):
+    (tmp_path / "laps.csv").write_text(
+        "row_id,season,round_number,driver,lap_number,lap_time,pit_in_time,pit_out_time,ended_at\n"
+        "1,2025,3,AAA,1.0,0 days 00:01:31.207000,,,2025-06-01T12:00:00Z\n"
+    )
+    assert jobs.stream_lap_summary(spark, str(tmp_path)).first().fastest_lap_time == 91_207_000
+
+
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="laps.parquet"):
+        Feeds(spark, str(tmp_path)).check("laps")
