@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gridform.functions.numbers import whole_quotient
 from gridform.operators.joins import lookup
 from gridform.operators.reshape import union_by_name
-from gridform.operators.sizing import is_small
 from gridform.sources.literals import collect_at_most
 from gridform.sources.store import PartitionedTable
 
@@ -17,6 +16,9 @@ SHARD = "shard"
 SHARDS = 256
 RACES_PER_STRETCH = 10_000
 
+# Each task writes a file per shard. Beyond this many, gathering the shards is worth a shuffle.
+_MAX_FILES_PER_TASK = 16
+
 
 def calendar_shard() -> Column:
     """A shard that keeps neighbouring races together, so that a live batch touches only a few."""
@@ -49,5 +51,7 @@ def merge_into(
         merged = revised.unionByName(lookup(stored, keys, scope, "anti"))
     else:
         return shards
-    table.overwrite_partitions(merged if is_small(merged) else merged.hint("rebalance", SHARD))
+    if len(shards) > _MAX_FILES_PER_TASK:
+        merged = merged.hint("rebalance", SHARD)
+    table.overwrite_partitions(merged)
     return shards

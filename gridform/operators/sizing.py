@@ -20,7 +20,7 @@ _SHUFFLING_NODES = {"Aggregate", "Join", "Window", "RepartitionByExpression"}
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The size above which a group is shared between several tasks."""
+    """The size up to which a group is always left to one task."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
@@ -53,9 +53,9 @@ def measurable(rows: DataFrame, *aggregates: Column) -> DataFrame:
 class OversizedGroups:
     """The groups of a table that are too large for one task.
 
-    They are at most one per shuffle partition: any group outside that many largest holds less
-    than a partition's share anyway. Cut into pieces of ``piece_rows``, they make at most two
-    pieces per partition. So whatever is kept per group or piece does not grow with the data.
+    Each exceeds both ``max_group_rows`` and one shuffle partition's share of the table, so they
+    are fewer than the partitions. Cut into pieces of ``piece_rows``, they make at most two pieces
+    per partition. Whatever is kept per group or piece therefore does not grow with the data.
     """
 
     keys: Sequence[str]
@@ -90,16 +90,14 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups |
     limit, partitions = max_group_rows(spark), shuffle_partitions(spark)
     share = min(1.0, DRAWN_PER_TASK / limit)
     drawn = rows.select(*keys).sample(share, seed=0).select(F.struct(*keys).alias("_key"))
-    sizes = drawn.groupBy("_key").agg((F.count("*") / share).alias("size"))
-    largest = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(partitions)
-    piece_rows = max(limit, math.ceil(sum(size for _, size in largest) / partitions))
-    found = [
-        (key, number, math.ceil(size / piece_rows))
-        for number, (key, size) in enumerate(largest)
-        if size > piece_rows
-    ]
-    if not found:
+    sizes = drawn.rollup("_key").agg((F.count("*") / share).alias("size"))
+    largest = dict(sizes.where(F.col("size") > limit).orderBy(F.desc("size")).take(partitions + 1))
+    fair_share = largest.pop(None, 0) / partitions
+    oversized = {key: size for key, size in largest.items() if size > fair_share}
+    if not oversized:
         return None
+    piece_rows = max(limit, math.ceil(sum(oversized.values()) / partitions))
+    found = [(key, n, math.ceil(oversized[key] / piece_rows)) for n, key in enumerate(oversized)]
     schema = drawn.withColumns({"_hot": F.lit(0), "_pieces": F.lit(0)}).schema
     return OversizedGroups(keys, piece_rows, literal_rows(spark, found, schema))
 

@@ -45,14 +45,15 @@ class EncodedSplits(Splits):
 
 
 def prepare_training_splits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cuts: Cuts | None = None
 ) -> DataFrame:
     """Label the processed rows, split them in time order and store them as ``splits``.
 
-    Each split has its own folder. Circuits are encoded from the train rows only, so one that
-    first appears later has no ``circuit_slot`` and all its indicators are 0.
+    Train, validation and test take about 68, 20 and 12 percent, unless ``cuts`` fixes their rows,
+    and each has its own folder. Circuits are encoded from the train rows only, so one that first
+    appears later has no ``circuit_slot`` and all its indicators are 0.
     """
-    splits = store_splits(Run(spark, data_dir, output_dir))
+    splits = store_splits(Run(spark, data_dir, output_dir), cuts)
     return splits.rows.select(
         *START, "row_index", "split", "is_podium", *NUMERIC_FEATURES, "circuit_name", "circuit_slot"
     )
@@ -69,7 +70,7 @@ def training_median_fill(
     splits = feature_splits(run.feeds)
     medians = fit_fill_values(splits.fitting)
     run.outputs.table("fill_values").overwrite(
-        literal_rows(spark, medians.items(), "feature_name string, fill_value double").coalesce(1)
+        literal_rows(spark, medians.items(), "feature_name string, fill_value double")
     )
     gaps = sum(F.col(name).isNull().cast("int") for name in NUMERIC_FEATURES)
     return (
@@ -79,9 +80,9 @@ def training_median_fill(
     )
 
 
-def store_splits(run: Run) -> EncodedSplits:
+def store_splits(run: Run, cuts: Cuts | None = None) -> EncodedSplits:
     processed = with_round_number(stored_processed(run), "the processed table")
-    splits = split_starts(processed.select(*_KEPT, "constructor_id"), "constructor_id")
+    splits = split_starts(processed.select(*_KEPT, "constructor_id"), "constructor_id", cuts)
     layout = InputLayout.fit(splits.rows.where(F.col("split") == "train"))
     encoded = splits.rows.withColumns(
         {

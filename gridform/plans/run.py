@@ -20,9 +20,8 @@ class Run:
         data_dir: str,
         output_dir: str | None = None,
         seasons: Seasons = HISTORY_SEASONS,
-        stamp: str | None = None,
     ):
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
-        self.outputs = Workspace(spark, output_dir, stamp)
+        self.outputs = Workspace(spark, output_dir)
         self.seasons = seasons

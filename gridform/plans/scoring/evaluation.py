@@ -70,7 +70,8 @@ def align_model_inputs(
     """
     feeds = Feeds(spark, data_dir)
     inputs = {
-        slot: {"feature_name": F.lit(name), "value": input_value(name)}
+        name: {"slot": F.lit(slot), "value": input_value(name)}
         for name, slot in saved_layout(feeds).slots.items()
     }
-    return feature_splits(feeds, seasons).test.select(*START, labelled_rows("slot", inputs))
+    fed = feature_splits(feeds, seasons).test.select(*START, labelled_rows("feature_name", inputs))
+    return fed.select(*START, "slot", "feature_name", "value")

@@ -89,8 +89,8 @@ INPUT_TABLES: dict[str, Schema] = {
     },
 }
 
-# Some sources supply no team ids. The column then reads as null and the team name stands in.
-OPTIONAL_COLUMNS = {"team_id"}
+# These read as null where a source does not supply them. The team name then stands in for the id.
+OPTIONAL_COLUMNS = {"team_id", "steward_note", "starts_at", "published_at", "issued_at"}
 
 HISTORY: Schema = {
     "season": "int",

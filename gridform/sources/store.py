@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -47,10 +48,10 @@ class Version:
 class Output:
     """A folder of versions that may hold anything: a table, an export or a model."""
 
-    def __init__(self, folder: SharedPath, stamp: str | None = None):
-        self.folder = folder
-        self.stamp = stamp
-        self._written: dict[str, OwnFolder] = {}
+    def __init__(self, workspace: Workspace, name: str):
+        self.folder = workspace.folder / name
+        self.stamp = workspace.stamp
+        self._written = workspace.written[name]
 
     def current(self) -> Version | None:
         """The last version that was written in full."""
@@ -130,8 +131,8 @@ class PartitionedTable(Output):
     holds each of the others.
     """
 
-    def __init__(self, folder: SharedPath, column: str):
-        super().__init__(folder)
+    def __init__(self, workspace: Workspace, name: str, column: str):
+        super().__init__(workspace, name)
         self.column = column
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
@@ -180,18 +181,20 @@ class Workspace:
     def __init__(self, spark: SparkSession, path: str | None = None, stamp: str | None = None):
         self.folder = SharedPath(spark, path or str(new_folder(spark, "output")))
         self.stamp = stamp
+        # The version folders that this run has made, by output and version name.
+        self.written: dict[str, dict[str, OwnFolder]] = defaultdict(dict)
 
     def output(self, name: str) -> Output:
-        return Output(self.folder / name, self.stamp)
+        return Output(self, name)
 
     def table(self, name: str) -> Table:
-        return Table(self.folder / name, self.stamp)
+        return Table(self, name)
 
     def partitioned_table(self, name: str, column: str) -> PartitionedTable:
-        return PartitionedTable(self.folder / name, column)
+        return PartitionedTable(self, name, column)
 
     def csv(self, name: str) -> CsvExport:
-        return CsvExport(self.folder / name, self.stamp)
+        return CsvExport(self, name)
 
 
 def _schema_of(version: Version) -> StructType:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gridform.plans.run import Run
-from gridform.session import session_settings
+from gridform.session import unless_configured
 from gridform.sources.scratch import scratch_scope
 
 # State that no watermark ever trims belongs on disk rather than on the executors' heap.
@@ -48,7 +48,7 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(handle_and_tidy)
     )
-    with session_settings(run.spark, _STATE_ON_DISK):
+    with unless_configured(run.spark, _STATE_ON_DISK):
         query = writer.start()
     try:
         query.awaitTermination()

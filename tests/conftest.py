@@ -13,7 +13,11 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -21,9 +25,10 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def cramped(spark) -> SparkSession:
-    """A session in which no table is small and a group of three rows is oversized."""
+    """A session in which no table is small, and a group with 4% of the rows is oversized."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "25")
     session.conf.set(MAX_GROUP_ROWS_SETTING, "2")
     return session
 

@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridform.operators.constants import row_at, with_range_number
-from gridform.operators.groups import Frame, grouped, nulls_last
+from gridform.operators.groups import CutGroups, Frame, grouped, nulls_last
 from gridform.operators.sizing import is_small, oversized_groups, shuffle_partitions
-from gridform.session import session_settings
 from gridform.sources.literals import literal_rows
 from tests.comparing import assert_same_rows
 
@@ -27,10 +26,12 @@ def series() -> dict:
 
 
 @pytest.fixture
-def teams(either, series):
+def teams(either, cramped, series):
     rows = [(team, *step) for team, values in series.items() for step in enumerate(values)]
     random.Random(4).shuffle(rows)
-    return grouped(literal_rows(either, rows, SCHEMA), "team")
+    groups = grouped(literal_rows(either, rows, SCHEMA), "team")
+    assert isinstance(groups, CutGroups) == (either is cramped)
+    return groups
 
 
 def known(values) -> list:
@@ -101,10 +102,11 @@ def test_no_task_gets_a_whole_oversized_group(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     session = spark.newSession()
-    with session_settings(session, settings):
-        rows = session.range(60_000).withColumn("team", F.greatest("id", F.lit(20_000)))
-        form = grouped(rows, "team").ordered_by("id").trailing(mean=Frame(F.avg, "id", 5)).rows()
-        loads = form.groupBy(F.spark_partition_id()).agg(F.count("mean")).collect()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    rows = session.range(60_000).withColumn("team", F.greatest("id", F.lit(20_000)))
+    form = grouped(rows, "team").ordered_by("id").trailing(mean=Frame(F.avg, "id", 5)).rows()
+    loads = form.groupBy(F.spark_partition_id()).agg(F.count("mean")).collect()
     assert sum(load for _, load in loads) == 60_000
     assert max(load for _, load in loads) < 6_000
 
