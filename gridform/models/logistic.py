@@ -44,12 +44,9 @@ class LogisticModel:
         cls, rows: DataFrame, inputs: Mapping[str, Column], label: str, penalty: float
     ) -> LogisticModel:
         """Minimise the mean log loss plus ``penalty`` times the sum of squared coefficients."""
-        base_rate, centers, spreads = rows.agg(
-            F.avg(label),
-            F.array(*(flush_tiny(F.avg(value)) for value in inputs.values())),
-            F.array(*(flush_tiny(F.stddev_pop(value)) for value in inputs.values())),
-        ).first()
-        terms = [Term(*scale) for scale in zip(inputs, centers, spreads, strict=True)]
+        scales = _centers_and_spreads(rows, list(inputs.values()))
+        terms = [Term(name, *scale) for name, scale in zip(inputs, scales, strict=True)]
+        base_rate = rows.agg(F.avg(label)).first()[0]
         if base_rate is None:
             return cls(0.0, terms)
         if base_rate in (0, 1):
@@ -83,5 +80,16 @@ class LogisticModel:
         return cls(facts["intercept"], [Term(*term) for term in facts["terms"]])
 
 
+def _centers_and_spreads(rows: DataFrame, inputs: Sequence[Column]) -> list[tuple]:
+    """Each input's mean and population standard deviation; None without values."""
+    measured = (
+        rows.select(F.posexplode(F.array(*inputs)).alias("input", "value"))
+        .groupBy("input")
+        .agg(flush_tiny(F.avg("value")), flush_tiny(F.stddev_pop("value")))
+    )
+    scales = {number: (center, spread) for number, center, spread in measured.collect()}
+    return [scales.get(number, (None, None)) for number in range(len(inputs))]
+
+
 def _standardised(terms: Sequence[Term], inputs: Mapping[str, Column]) -> Column:
     return F.array(*(term.standardised(inputs[term.name]) for term in terms))

@@ -41,11 +41,11 @@ def repeated_lookup(
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that inner-joins the facts to a table with one row per key of theirs.
 
-    It serves loops. Large facts are salted, partitioned and sorted once, so that each iteration
-    shuffles only its per-key table. Results must be stored before the block ends.
+    It serves loops, in which only the per-key table should move. Small facts are broadcast, and
+    large ones salted, partitioned and sorted once. Results must be stored before the block ends.
     """
     if is_small(facts):
-        yield lambda table: facts.join(F.broadcast(table), list(on))
+        yield lambda table: table.join(F.broadcast(facts), list(on))
         return
     hot = oversized_groups(facts, on)
     keys = list(on) if hot is None else [*on, "_salt"]

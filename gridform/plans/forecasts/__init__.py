@@ -1 +1 @@
-"""Judging, ranking and correcting the podium probabilities that outside models publish."""
+"""Evaluating, ranking and correcting the podium probabilities that outside models publish."""

@@ -36,7 +36,7 @@ def build_form_features(
     """Add the eight driver, team and qualifying features to the history; store ``processed``.
 
     The frames include the race itself, so the features describe a start and partly give away its
-    outcome. Use ``leak_free_features`` to judge how well a model really forecasts.
+    outcome. Use ``leak_free_features`` to find out how well a model really forecasts.
     """
     return store_processed(Run(spark, data_dir, output_dir))
 

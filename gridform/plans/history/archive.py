@@ -35,16 +35,16 @@ def load_history_archive(
     Good rows are stored as ``archive``. The others go to ``archive_quarantine`` as they were.
     """
     run = Run(spark, data_dir, output_dir)
-    judged = materialize(judge_archive(run.feeds.read("history_archive")))
+    checked = materialize(check_archive(run.feeds.read("history_archive")))
     is_ok = F.col("verdict") == "ok"
-    accepted = judged.where(is_ok).select("row_id", *ARCHIVE_COLUMNS)
-    rejected = judged.where(~is_ok).select("original.*", "verdict")
+    accepted = checked.where(is_ok).select("row_id", *ARCHIVE_COLUMNS)
+    rejected = checked.where(~is_ok).select("original.*", "verdict")
     together(
         spark,
         lambda: run.outputs.table("archive").overwrite(accepted),
         lambda: run.outputs.table("archive_quarantine").overwrite(rejected),
     )
-    return judged.drop("original")
+    return checked.drop("original")
 
 
 def union_archive_and_history(
@@ -107,11 +107,11 @@ def add_constructor_ids(table: Table) -> DataFrame:
 
 def archived_starts(feeds: Feeds) -> DataFrame:
     """The archive's good rows, typed."""
-    judged = judge_archive(feeds.read("history_archive"))
-    return judged.where(F.col("verdict") == "ok").select(*ARCHIVE_COLUMNS)
+    checked = check_archive(feeds.read("history_archive"))
+    return checked.where(F.col("verdict") == "ok").select(*ARCHIVE_COLUMNS)
 
 
-def judge_archive(lines: DataFrame) -> DataFrame:
+def check_archive(lines: DataFrame) -> DataFrame:
     """Each line's typed values and ``verdict``, and its ``original`` text unless it is ``ok``.
 
     Of several lines for one start, the last is kept and the others are ``repeated``.

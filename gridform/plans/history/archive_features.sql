@@ -1,16 +1,16 @@
 -- job: build_features_from_archive
--- uses: judged_archive
+-- uses: checked_archive
 WITH starts AS (
     SELECT *, coalesce(status = 'Finished', false)::INT AS finished,
         (fastest_lap_time - avg(fastest_lap_time) OVER (
             PARTITION BY season, round_number, constructor
         )) / 1e6 AS pace_delta
-    FROM judged_archive
+    FROM checked_archive
     WHERE verdict = 'ok'
 )
 SELECT season, round_number, driver, race_id, circuit_name, driver_id, constructor,
-    CASE WHEN constructor IS NULL THEN 0 ELSE dense_rank() OVER (ORDER BY constructor NULLS LAST) END
-        AS constructor_id,
+    CASE WHEN constructor IS NULL THEN 0
+        ELSE dense_rank() OVER (ORDER BY constructor NULLS LAST) END AS constructor_id,
     finish_position, status, grid_position, qualifying_time, fastest_lap_time, pit_stop_duration,
     avg(finish_position) OVER (by_driver ROWS 4 PRECEDING) AS avg_finish_position_l5,
     (sum(1 - finished) OVER (by_driver ROWS 4 PRECEDING))::BIGINT AS recent_dnf_count_l5,

@@ -2,15 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.domain import HISTORY_SEASONS, RACE, START, Seasons
 from gridform.functions.durations import parse_duration
 from gridform.functions.race_ids import format_race_id, parse_race_id
-from gridform.functions.racing import best_segment_time, team_key
+from gridform.functions.racing import best_segment_time
 from gridform.operators.codes import with_sorted_codes
 from gridform.operators.joins import lookup
+from gridform.operators.sizing import reusable
 from gridform.plans.laps.summary import with_lap_figures
 from gridform.plans.run import Run
 from gridform.sources.feeds import Feeds
@@ -39,22 +40,17 @@ def build_race_history(
 def store_history(run: Run) -> DataFrame:
     run.feeds.check(*SESSION_TABLES)
     complete = F.col("has_race") & F.col("has_qualifying")
-    tally = Observation()
-    sessions = event_sessions(run.feeds, run.seasons).observe(
-        tally, F.count_if(complete).alias("loaded"), F.count_if(~complete).alias("skipped")
-    )
     report = run.outputs.table("history_events")
-    races = report.overwrite(sessions).where(complete)
-    if tally.get["skipped"]:
-        log.warning("%d events lack a session; see %s", tally.get["skipped"], report.folder)
-    if not tally.get["loaded"]:
+    events = report.overwrite(event_sessions(run.feeds, run.seasons))
+    usable, skipped = events.agg(F.count_if(complete), F.count_if(~complete)).first()
+    if skipped:
+        log.warning("%d events lack a session; see %s", skipped, report.folder)
+    if not usable:
         log.warning("no race of seasons %d to %d qualifies; no history is written", *run.seasons)
         return literal_rows(run.spark, [], ddl(HISTORY))
     starts = with_lap_figures(_qualified_results(run.feeds, run.seasons), run.feeds.read("laps"))
-    teams = run.feeds.read("race_results").select(team_key())
-    history = with_sorted_codes(
-        _in_races(run.feeds, starts, races), "team", "constructor_id", skewed_like=teams
-    )
+    loaded = reusable(_in_races(run.feeds, starts, events.where(complete)))
+    history = with_sorted_codes(loaded, "team", "constructor_id")
     return run.outputs.table("history").overwrite(history.select(*HISTORY))
 
 

@@ -9,7 +9,8 @@ WITH trimmed AS (
             + rpad(p.f, 6, '0')::BIGINT AS microseconds
     FROM (
         SELECT row_id, name, regexp_extract(
-            text, '^([0-9]{1,4}) days ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(?:\.([0-9]{1,6}))?$',
+            text,
+            '^([0-9]{1,4}) days ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])(?:\.([0-9]{1,6}))?$',
             ['d', 'h', 'm', 's', 'f']
         ) AS p
         FROM trimmed UNPIVOT (text FOR name IN (qualifying_time, fastest_lap_time))

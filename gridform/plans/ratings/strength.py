@@ -16,7 +16,7 @@ from gridform.operators.reshape import union_by_name
 from gridform.sources.feeds import Feeds
 from gridform.sources.scratch import cut_lineage, materialize
 
-_ITERATIONS_PER_CHECKPOINT = 2
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def driver_strength(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.domain import HISTORY_SEASONS, NUMERIC_FEATURES, RACE, Seasons
@@ -82,24 +82,14 @@ def store_prediction_input(run: Run, layout: InputLayout) -> DataFrame:
         lambda: stored_processed(run),
         lambda: run.outputs.table("entry_sheets_quarantine").overwrite(sheets.where(~is_usable())),
     )
-    unknown, tally = F.col("circuit_slot").isNull(), Observation()
-    encoded = (
-        entrant_features(sheets, processed)
-        .withColumn("circuit_slot", layout.circuit_slot())
-        .withColumn("circuit_indicators", layout.circuit_indicators())
-        .observe(
-            tally,
-            F.count_if(unknown).alias("entrants"),
-            F.max(F.when(unknown, F.col("circuit_name"))).alias("example"),
-        )
+    encoded = entrant_features(sheets, processed).withColumns(
+        {"circuit_slot": layout.circuit_slot(), "circuit_indicators": layout.circuit_indicators()}
     )
     stored = run.outputs.table("prediction_input").overwrite(encoded, slots=layout.slots)
-    if tally.get["entrants"]:
-        log.warning(
-            "%(entrants)d entrants race at circuits unknown to the model, such as %(example)r;"
-            " their circuit indicators are all 0",
-            tally.get,
-        )
+    at_unknown = stored.where(F.col("circuit_slot").isNull())
+    entrants, example = at_unknown.agg(F.count("*"), F.max("circuit_name")).first()
+    if entrants:
+        log.warning("%d entrants race at circuits unknown to the model, like %r", entrants, example)
     return stored
 
 

@@ -1,4 +1,4 @@
--- uses: judged_sheet_lines, current_qualifying, real_races
+-- uses: checked_sheet_lines, current_qualifying, real_races
 -- The entrants by `source`: 'typed' sheets, each uploaded file, and 'qualifying' for coming races.
 WITH lines AS (
     SELECT 'typed' AS source, row_id, race_id, driver_id, grid_position, circuit_name,
@@ -8,7 +8,7 @@ WITH lines AS (
     UNION ALL
     SELECT file_id::TEXT, line_number, race_id, driver_id, grid_position, circuit_name,
         qualifying_time
-    FROM judged_sheet_lines
+    FROM checked_sheet_lines
     WHERE verdict = 'ok'
     UNION ALL
     SELECT 'qualifying', row_id, race_id, driver_number, place, circuit_name,

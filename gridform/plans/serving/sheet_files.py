@@ -23,16 +23,16 @@ def load_sheet_files(
     Good lines are stored as ``sheet_lines``, the others as ``sheet_lines_quarantine``.
     """
     run = Run(spark, data_dir, output_dir)
-    judged = materialize(judge_sheet_files(run.feeds.read("sheet_files")))
+    checked = materialize(check_sheet_files(run.feeds.read("sheet_files")))
     together(
         spark,
-        lambda: run.outputs.table("sheet_lines").overwrite(accepted_lines(judged)),
-        lambda: run.outputs.table("sheet_lines_quarantine").overwrite(rejected_lines(judged)),
+        lambda: run.outputs.table("sheet_lines").overwrite(accepted_lines(checked)),
+        lambda: run.outputs.table("sheet_lines_quarantine").overwrite(rejected_lines(checked)),
     )
-    return judged.select(*LINE, *SHEET_HEADERS, "verdict")
+    return checked.select(*LINE, *SHEET_HEADERS, "verdict")
 
 
-def judge_sheet_files(files: DataFrame) -> DataFrame:
+def check_sheet_files(files: DataFrame) -> DataFrame:
     """One row per line below a header, with its five typed values and a ``verdict``."""
     lines = _body_lines(files)
     if not is_small(files):
@@ -63,12 +63,13 @@ def judge_sheet_files(files: DataFrame) -> DataFrame:
     return typed.select(*LINE, "file_name", "line_text", *SHEET_HEADERS, verdict.alias("verdict"))
 
 
-def accepted_lines(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") == "ok").select(*LINE, *SHEET_HEADERS)
+def accepted_lines(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("verdict") == "ok").select(*LINE, *SHEET_HEADERS)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") != "ok").select(*LINE, "file_name", "line_text", "verdict")
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    rejected = checked.where(F.col("verdict") != "ok")
+    return rejected.select(*LINE, "file_name", "line_text", "verdict")
 
 
 def _body_lines(files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridform.models.saved import saved_model
 from gridform.plans.run import Run
 from gridform.plans.serving.picks import pick_from_sheets
-from gridform.plans.serving.sheet_files import accepted_lines, judge_sheet_files, rejected_lines
+from gridform.plans.serving.sheet_files import accepted_lines, check_sheet_files, rejected_lines
 from gridform.sources.scratch import materialize
 from gridform.streaming.runner import Pace, run_stream
 
@@ -34,10 +34,10 @@ def stream_sheet_predictions(
 
     def score(files: DataFrame, batch_id: int) -> None:
         batch = F.lit(batch_id).cast("bigint").alias("batch_id")
-        judged = materialize(judge_sheet_files(files))
-        quarantine.overwrite_partitions(rejected_lines(judged).select("*", batch))
+        checked = materialize(check_sheet_files(files))
+        quarantine.overwrite_partitions(rejected_lines(checked).select("*", batch))
 
-        sheets = accepted_lines(judged).withColumnRenamed("line_number", "row_id")
+        sheets = accepted_lines(checked).withColumnRenamed("line_number", "row_id")
         picked = pick_from_sheets(run, sheets, model, _SHEET)
         picks.overwrite_partitions(picked.select(*_PICK, batch))
 
