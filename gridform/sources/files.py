@@ -11,7 +11,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._text = str(path)
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
