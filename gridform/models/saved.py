@@ -1,11 +1,12 @@
 """Finding the model to score with."""
 
+import posixpath
+
 from gridform.models.inputs import InputLayout
 from gridform.models.podium import PodiumModel
 from gridform.models.tree_table import TreeTableModel
 from gridform.sources.feeds import Feeds
-from gridform.sources.files import SharedPath
-from gridform.sources.store import Output
+from gridform.sources.store import Workspace
 
 # Either kind has an input `layout` and can `score` rows.
 Model = PodiumModel | TreeTableModel
@@ -18,5 +19,6 @@ def saved_layout(feeds: Feeds) -> InputLayout:
 def saved_model(feeds: Feeds, model_dir: str | None = None) -> Model:
     """The model that training saved in ``model_dir``, or else the one among the input tables."""
     if model_dir:
-        return PodiumModel.load(Output(SharedPath(feeds.spark, model_dir)))
+        output_dir, name = posixpath.split(model_dir.rstrip("/"))
+        return PodiumModel.load(Workspace(feeds.spark, output_dir or ".").output(name))
     return TreeTableModel.read(feeds.read("model_trees"), saved_layout(feeds))

@@ -8,9 +8,11 @@ from gridform import jobs
 from gridform.cli import main
 from gridform.domain import Seasons
 from gridform.models.boosting import BoostingSettings
+from gridform.sources.csv_files import write_csv
+from gridform.sources.feeds import Feeds
 from gridform.sources.schemas import MissingColumnsError
 from gridform.sql_forms import statement
-from tests.comparing import run_sql
+from tests.comparing import assert_matches_sql, run_sql
 from tests.made_up import awkward_tables, write_tables
 from tests.stopping import commits, stopped_before_committing
 
@@ -71,3 +73,17 @@ def test_the_command_line_lists_every_job(capsys):
         main(["--help"])
     listed = capsys.readouterr().out
     assert all(name in listed for name in jobs.__all__)
+
+
+def test_csv_files_alone_are_enough_to_train_and_predict(spark, small_dir, tmp_path, output_dir):
+    feeds, data_dir = Feeds(spark, small_dir), str(tmp_path / "files")
+    for name in ("history_archive", "entry_sheets", "driver_codes"):
+        write_csv(feeds.read(name).drop("row_id"), f"{data_dir}/{name}.csv")
+    processed = jobs.build_features_from_archive(spark, data_dir, output_dir)
+    assert_matches_sql("build_features_from_archive", processed, small_dir)
+
+    jobs.train_podium_model(spark, data_dir, output_dir, QUICK)
+    picks = jobs.predict_winners(spark, data_dir, output_dir, f"{output_dir}/podium_model")
+    sheets = run_sql(small_dir, statement("filled_sheets"))
+    assert picks.dropna(subset="win_probability").count() == sheets.num_rows
+    assert picks.where("pick_number = 1").count() == len(sheets["race_id"].unique())
