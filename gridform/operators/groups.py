@@ -13,7 +13,7 @@ exactly ``Window.partitionBy(...).orderBy(...)``::
 
 Otherwise each oversized group is cut into blocks, and the window runs per block. What a block must
 know of the rest of its group (the group's aggregates, the totals of earlier blocks, or their last
-few rows) comes from a side job over just the columns concerned. The rows are still shuffled only
+few rows) comes from a side job over just those rows and columns. The table is still shuffled only
 once, and the results are the same. Null is a key like any other.
 """
 
@@ -64,7 +64,7 @@ def grouped(rows: DataFrame, *by: str) -> Groups:
     """Group the rows. Large ones are measured, and stored first if they come from a shuffle."""
     if is_small(rows):
         return Groups(rows, by)
-    rows = measurable(rows, _all_of(*by))
+    rows = measurable(rows, *by)
     hot = oversized_groups(rows, by)
     return Groups(rows, by) if hot is None else CutGroups(hot.salted(rows, "_block"), by, hot=hot)
 
@@ -157,10 +157,10 @@ class CutGroups(Groups):
 
     def ordered_by(self, *order: Column | str) -> Groups:
         """Blocks become stretches of the order, numbered from 1 through all oversized groups."""
-        table = measurable(self.table, _all_of(*order))
-        sought = F.struct("_hot", _position(order).alias("_position"))
-        cut = with_range_number(table, sought, self._fences(table, order), "_block")
-        return replace(self, table=cut, order=order)
+        ordered = replace(self, table=measurable(self.table, *order), order=order)
+        sought = F.struct("_hot", _position(order))
+        cut = with_range_number(ordered.table, sought, ordered._fences(), "_block")
+        return replace(ordered, table=cut)
 
     def stats(self, **aggregates: Column) -> Groups:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
@@ -181,16 +181,14 @@ class CutGroups(Groups):
     def trailing(self, **frames: Frame) -> Groups:
         inputs = {f"_input_{name}": _column(frame.value) for name, frame in frames.items()}
         keys = {f"_order_{number}": _column(key) for number, key in enumerate(self.order)}
-        table = measurable(self.table, _all_of(*inputs.values())).withColumns(
-            {**inputs, **keys, "_is_own": F.lit(True)}
-        )
+        own = self.derive(**inputs, **keys, _is_own=F.lit(True))
         lent = _lent_rows(
-            _oversized(table).select(*self.by, "_hot", "_block", *keys, *inputs),
+            own._oversized.select(*self.by, "_hot", "_block", *keys, *inputs),
             list(keys),
             max(frame.reach for frame in frames.values()),
         )
         window = self._window.orderBy(*keys)
-        framed = table.unionByName(lent, allowMissingColumns=True).withColumns(
+        framed = own.table.unionByName(lent, allowMissingColumns=True).withColumns(
             {name: frames[name]._replace(value=f"_input_{name}").over(window) for name in frames}
         )
         return replace(self, table=framed.where("_is_own").drop("_is_own", *keys, *inputs))
@@ -199,23 +197,24 @@ class CutGroups(Groups):
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.by, "_block")
 
+    @property
+    def _oversized(self) -> DataFrame:
+        return self.table.where(self.hot.prefilter & F.col("_hot").isNotNull())
+
     def _stats(self, aggregates: dict[str, Column], summarise: Callable) -> Groups:
-        table = measurable(self.table, *aggregates.values())
-        whole = row_at(summarise(_oversized(table)), "_hot")
+        whole = row_at(summarise(self._oversized), "_hot")
         columns = {
             name: F.when(F.col("_hot").isNull(), local.over(self._window)).otherwise(whole[name])
             for name, local in aggregates.items()
         }
-        return replace(self, table=table.withColumns(columns))
+        return self.derive(**columns)
 
     def _running(self, aggregate: Aggregate, combine: Combine, values: dict[str, Column]) -> Groups:
         so_far = self._ordered.rowsBetween(Window.unboundedPreceding, 0)
         blocks = Window.partitionBy("_hot").orderBy("_block")
         earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
-        table = measurable(self.table, _all_of(*values.values()))
         totals = (
-            _oversized(table)
-            .groupBy("_hot", "_block")
+            self._oversized.groupBy("_hot", "_block")
             .agg(*(aggregate(value).alias(name) for name, value in values.items()))
             .withColumns({name: aggregate(name).over(earlier_blocks) for name in values})
         )
@@ -224,16 +223,16 @@ class CutGroups(Groups):
             name: combine(carried[name], aggregate(value).over(so_far))
             for name, value in values.items()
         }
-        return replace(self, table=table.withColumns(columns))
+        return self.derive(**columns)
 
-    def _fences(self, table: DataFrame, order: tuple[Column | str, ...]) -> DataFrame:
+    def _fences(self) -> DataFrame:
         """Where the blocks begin: at evenly spaced rows of a draw from each oversized group.
 
         A block is thus a function of the row alone, and the same whenever a task is run again.
         A group's first fence has a null position, which sorts before all its rows.
         """
         share = min(1.0, DRAWN_PER_TASK / self.hot.piece_rows)
-        positions = _oversized(table).select("_hot", _position(order).alias("_position"))
+        positions = self._oversized.select("_hot", _position(self.order))
         rank = F.row_number().over(Window.partitionBy("_hot").orderBy("_position"))
         inner = (
             positions.sample(share, seed=1)
@@ -259,18 +258,10 @@ def _lent_rows(rows: DataFrame, order: list[str], reach: int) -> DataFrame:
     return materialize(lent.select(*rows.columns))
 
 
-def _oversized(table: DataFrame) -> DataFrame:
-    return table.where(F.col("_hot").isNotNull())
-
-
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
 def _position(order: tuple[Column | str, ...]) -> Column:
-    return F.struct(*(_column(key).alias(f"key_{number}") for number, key in enumerate(order)))
-
-
-def _all_of(*values: Column | str) -> Column:
-    """An aggregate that needs these values of every row. It is only ever planned, never run."""
-    return F.collect_list(F.struct(*values))
+    keys = (_column(key).alias(f"key_{number}") for number, key in enumerate(order))
+    return F.struct(*keys).alias("_position")

@@ -1,8 +1,10 @@
 """Size checks that choose between two ways of getting the same result."""
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +45,10 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def measurable(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """The rows, stored first if taking these aggregates would repeat one of their shuffles."""
-    plan = rows.agg(*aggregates)._jdf.queryExecution().optimizedPlan()
-    return rows if _shuffles_in(plan) <= 1 else materialize(rows)
+def measurable(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """The rows, stored first if reading just these columns would repeat one of their shuffles."""
+    plan = rows.select(*columns)._jdf.queryExecution().optimizedPlan()
+    return materialize(rows) if _shuffles(plan) else rows
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,8 @@ class OversizedGroups:
     piece_rows: int
     # One row per group: its keys as the struct `_key`, its number `_hot` and its `_pieces`.
     listing: DataFrame
+    # True for all their rows and few others. Unlike a join, Spark can push it down to the scan.
+    prefilter: Column
 
     def marked(self, rows: DataFrame) -> DataFrame:
         """Add ``_hot``, which is null for an ordinary group, and ``_pieces``, which is then 1."""
@@ -99,11 +103,18 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups |
     piece_rows = max(limit, math.ceil(sum(oversized.values()) / partitions))
     found = [(key, n, math.ceil(oversized[key] / piece_rows)) for n, key in enumerate(oversized)]
     schema = drawn.withColumns({"_hot": F.lit(0), "_pieces": F.lit(0)}).schema
-    return OversizedGroups(keys, piece_rows, literal_rows(spark, found, schema))
+    listing = literal_rows(spark, found, schema)
+    prefilter = reduce(operator.and_, map(_is_among, keys, zip(*oversized)))
+    return OversizedGroups(keys, piece_rows, listing, prefilter)
 
 
-def _shuffles_in(plan) -> int:
+def _is_among(column: str, values: Sequence) -> Column:
+    known = F.col(column).isin(list(set(values) - {None}))
+    return known | F.col(column).isNull() if None in values else known
+
+
+def _shuffles(plan) -> bool:
     """Joins with a constant table, as in ``marked``, are broadcast and do not count."""
     children = [plan.children().apply(i) for i in range(plan.children().size())]
     is_marking = plan.nodeName() == "Join" and children[1].nodeName() == "LocalRelation"
-    return sum(map(_shuffles_in, children)) + (plan.nodeName() in _SHUFFLING_NODES) - is_marking
+    return (plan.nodeName() in _SHUFFLING_NODES and not is_marking) or any(map(_shuffles, children))

@@ -33,7 +33,7 @@ def backfill_serving_form(
     known = ["history_rows", *frames]
     # Two drivers can share a number in a race. Only the first one's frame is free of that race.
     before_race = (
-        _careers(processed_rows(Feeds(spark, data_dir), seasons))
+        _careers(reusable(processed_rows(Feeds(spark, data_dir), seasons)))
         .trailing(**frames)
         .numbered("position")
         .derive(history_rows=F.col("position") - 1)

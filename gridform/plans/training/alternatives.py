@@ -115,8 +115,7 @@ def train_race_winner_model(
 
 def winner_inputs(names: list[str]) -> dict[str, Column]:
     """The winner model's inputs. A place or a tenth matters most at the front of the grid."""
-    compressed = {"grid_position", "qualifying_gap_to_pole", "avg_finish_position_l5"}
-    return {
-        name: F.asinh(input_value(name)) if name in compressed else input_value(name)
-        for name in names
-    }
+    inputs = {name: input_value(name) for name in names}
+    for name in ("grid_position", "qualifying_gap_to_pole", "avg_finish_position_l5"):
+        inputs[name] = F.signum(inputs[name]) * F.log1p(F.abs(inputs[name]))
+    return inputs

@@ -42,6 +42,7 @@ _DRIVERS = ["AAA", "aaa", "AAA ", "", "B,B", "CCC", "DDD", "ÉÉÉ", "\uff21", "
 _CIRCUITS = ["Alpha", "Alpha", "Alpha", "alpha", "St. Béta, North", "O'Gamma"]
 _TEAM_NAMES = ["Red", "Red", "red", " Red ", "", 'Say "Go", Ltd', "a\r\nb\rc\nd\\", "id:x", None]
 _TEAM_IDS = ["red", "red", "red", "Red", "blue", "x", None, None]
+_PLACES = [*range(-1, 10)] * 8 + [-(2**31), 2**31 - 1]
 _STATUSES = ["Finished"] * 5 + ["DNF", "DNF", "finished", "DNF ", "+1 Lap", "(missing)", "", None]
 _WHOLE_NUMBERS = ["1", "2", "3.0", " 4 ", "007", "5.00", "-1", "+2", "x", "٣", "9" * 19, " ", ""]
 _DECIMALS = ["81.5", "80", " 79.25 ", "-3.5", "1e2", ".5", "5.", "21,4", "nan", "9" * 400, ""]
@@ -140,7 +141,7 @@ def _session_result(rng: random.Random, start: dict) -> dict:
         "abbreviation": _sometimes_null(rng, start["driver"], 0.03),
         "team_name": rng.choice(_TEAM_NAMES),
         "team_id": rng.choice(_TEAM_IDS),
-        "place": _sometimes_null(rng, rng.randrange(-1, 10)),
+        "place": _sometimes_null(rng, rng.choice(_PLACES)),
         "published_at": NOON + timedelta(microseconds=rng.randrange(10**12)),
     }
 
