@@ -6,6 +6,7 @@ from gridform.plans.datasets.composition import (
     time_series_folds,
     whole_race_split,
 )
+from gridform.plans.datasets.export import export_training_csv
 from gridform.plans.datasets.profiles import approx_feature_quartiles, feature_profile_by_split
 from gridform.plans.datasets.splits import prepare_training_splits, training_median_fill
 from gridform.plans.end_to_end import sessions_to_picks
@@ -112,6 +113,7 @@ __all__ = [
     "event_coverage",
     "export_entry_sheets",
     "export_history_csv",
+    "export_training_csv",
     "feature_profile_by_split",
     "forecast_calibration",
     "forecast_class_report",

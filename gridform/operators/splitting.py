@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from gridform.operators.indexing import index_table
 
+SPLITS = ["train", "val", "test"]
+
 # The shares of all rows at which the train split and the validation split end.
 TRAIN_END = Fraction(1200, 1758)
 VALIDATION_END = Fraction(1550, 1758)

@@ -11,13 +11,13 @@ from gridform.operators.indexing import offset_table
 from gridform.operators.metrics import class_counts
 from gridform.operators.reshape import labelled_rows, union_by_name
 from gridform.operators.sizing import reusable
-from gridform.operators.splitting import FOLDS, Cuts, expanding_folds
+from gridform.operators.splitting import FOLDS, SPLITS, Cuts, expanding_folds
 from gridform.plans.datasets.splits import Splits, split_starts
 from gridform.plans.history.build import history_rows
 from gridform.sources.feeds import Feeds
 from gridform.sources.literals import literal_rows
 
-_REPORTED_SPLITS = ["train", "val", "test", "train_val"]
+_REPORTED_SPLITS = [*SPLITS, "train_val"]
 
 
 def whole_race_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def circuit_vocabulary(
         _label_splits(feeds, seasons).rows.select("circuit_name", "split"),
         feeds.read("entry_sheets").select("circuit_name", F.lit("sheet").alias("split")).dropna(),
     ]
-    counts = {f"{name}_rows": F.col("split") == name for name in ("train", "val", "test", "sheet")}
+    counts = {f"{name}_rows": F.col("split") == name for name in (*SPLITS, "sheet")}
     circuits = reusable(
         union_by_name(mentions)
         .groupBy("circuit_name")

@@ -23,10 +23,12 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "append") -> None:
     rows.write.mode(mode).options(**_DIALECT, emptyValue="", lineSep="\n").csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
+def read_csv(
+    spark: SparkSession, folder: str, schema: Schema, check_header: bool = True
+) -> DataFrame:
     """Read exactly what ``write_csv`` wrote. A value that does not fit the schema raises."""
-    options = {**READ_OPTIONS, "lineSep": "\n", "mode": "FAILFAST"}
-    return spark.read.schema(ddl(schema)).options(**options).csv(folder)
+    reader = spark.read.schema(ddl(schema)).options(**READ_OPTIONS)
+    return reader.csv(folder, lineSep="\n", mode="FAILFAST", enforceSchema=not check_header)
 
 
 def from_text(field: Column, data_type: str) -> Column:

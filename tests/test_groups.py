@@ -106,7 +106,9 @@ def test_no_task_gets_a_whole_oversized_group(spark):
         session.conf.set(key, value)
     rows = session.range(60_000).withColumn("team", F.greatest("id", F.lit(20_000)))
     form = grouped(rows, "team").ordered_by("id").trailing(mean=Frame(F.avg, "id", 5)).rows()
-    loads = form.groupBy(F.spark_partition_id()).agg(F.count("mean")).collect()
+    first = F.when(F.col("id") <= 20_000, F.greatest(F.col("id") - 4, F.lit(0)))
+    is_right = F.col("mean") == (F.coalesce(first, "id") + F.col("id")) / 2
+    loads = form.groupBy(F.spark_partition_id()).agg(F.count_if(is_right)).collect()
     assert sum(load for _, load in loads) == 60_000
     assert max(load for _, load in loads) < 6_000
 

@@ -164,6 +164,13 @@ def test_each_split_is_readable_alone_with_its_inputs(spark, awkward_dir, output
         assert row.circuit_indicators == [int(name == own) for name in names[9:]]
 
 
+def test_exported_matrices_name_each_input(spark, awkward_dir, output_dir, outputs):
+    jobs.export_training_csv(spark, awkward_dir, output_dir)
+    names = outputs.table("splits").require().facts["input_names"]
+    assert {"circuit_name_Alpha", "circuit_name_alpha"} <= set(names)
+    assert list(csv_files(outputs, "val_csv")[0][0]) == [*START, "is_podium", *names]
+
+
 def test_fill_values_are_stored(spark, small_dir, output_dir, outputs):
     jobs.training_median_fill(spark, small_dir, output_dir)
     assert list(dict(outputs.table("fill_values").read().collect())) == NUMERIC_FEATURES
