@@ -26,6 +26,7 @@ from gridform.plans.form.frames import (
 from gridform.plans.history.build import history_rows, stored_history
 from gridform.plans.run import Run
 from gridform.sources.feeds import Feeds
+from gridform.sources.scratch import scratch_scope
 
 FRACTIONAL_FEATURES = [name for name in FORM_FEATURES if name != "recent_dnf_count_l5"]
 
@@ -49,6 +50,7 @@ def leak_free_features(
     return rows.select(*START, *NUMERIC_FEATURES, "is_podium")
 
 
+@scratch_scope()
 def store_processed(run: Run) -> DataFrame:
     return run.outputs.table("processed").overwrite(with_form_features(stored_history(run)))
 

@@ -17,6 +17,7 @@ from gridform.plans.run import Run
 from gridform.sources.feeds import Feeds
 from gridform.sources.literals import literal_rows
 from gridform.sources.schemas import HISTORY, HISTORY_DURATIONS, ddl, require_columns
+from gridform.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,7 @@ def build_race_history(
     return store_history(Run(spark, data_dir, output_dir, seasons))
 
 
+@scratch_scope()
 def store_history(run: Run) -> DataFrame:
     run.feeds.check(*SESSION_TABLES)
     complete = F.col("has_race") & F.col("has_qualifying")

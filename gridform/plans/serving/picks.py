@@ -18,7 +18,7 @@ from gridform.plans.serving.prediction_input import (
     stored_prediction_input,
 )
 from gridform.plans.serving.sheets import sheets_from_qualifying
-from gridform.sources.scratch import materialize
+from gridform.sources.scratch import materialize, scratch_scope
 
 
 def predict_winners(
@@ -72,6 +72,7 @@ def pick_from_sheets(
     return scored.dropna(subset="pick_number")
 
 
+@scratch_scope()
 def store_predictions(run: Run, model: Model) -> DataFrame:
     entrants = stored_prediction_input(run, model.layout).drop("circuit_indicators")
     picked = pick_entrants(entrants, model, run.feeds.read("driver_codes"))

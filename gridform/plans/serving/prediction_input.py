@@ -22,7 +22,7 @@ from gridform.plans.serving.sheets import is_usable, sheet_entrants
 from gridform.plans.serving.snapshots import form_snapshots
 from gridform.sources.feeds import Feeds
 from gridform.sources.literals import literal_rows
-from gridform.sources.scratch import materialize
+from gridform.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +75,7 @@ def train_serve_skew(
     return features.join(skew, "feature_name", "left").fillna(0, ["pair_count"])
 
 
+@scratch_scope()
 def store_prediction_input(run: Run, layout: InputLayout) -> DataFrame:
     sheets = run.feeds.read("entry_sheets")
     processed, _ = together(

@@ -50,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, at the end of the block, the tables that were materialized inside it."""
+    """Remove, at the end of a block or function, the tables that were materialized inside it."""
     folders: list[OwnFolder] = []
     token = _scope.set(folders)
     try:

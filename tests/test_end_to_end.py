@@ -87,3 +87,10 @@ def test_csv_files_alone_are_enough_to_train_and_predict(spark, small_dir, tmp_p
     sheets = run_sql(small_dir, statement("filled_sheets"))
     assert picks.dropna(subset="win_probability").count() == sheets.num_rows
     assert picks.where("pick_number = 1").count() == len(sheets["race_id"].unique())
+
+
+def test_all_stages_cope_with_oversized_groups(cramped, awkward_dir):
+    picks = jobs.sessions_to_picks(cramped, awkward_dir, settings=QUICK).toPandas()
+    assert len(picks) == run_sql(awkward_dir, statement("filled_sheets")).num_rows
+    assert picks.win_probability.between(0, 1).all()
+    assert (picks.groupby("race_id").pick_number.min() == 1).all()
