@@ -27,3 +27,8 @@ def unquote(field: Column) -> Column:
     quoted = (F.length(field) > 1) & field.startswith('"') & field.endswith('"')
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def backticked(name: str) -> str:
+    """A column name in backticks, so that dots and spaces in it have no meaning."""
+    return "`" + name.replace("`", "``") + "`"

@@ -7,7 +7,7 @@ geometrically, the number of edges never grows, and a hub's edges stay spread ov
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridform.operators.groups import grouped
+from gridform.operators.joins import with_group_totals
 from gridform.sources.scratch import materialize
 
 
@@ -25,7 +25,7 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least node of its neighbourhood."""
     both_ways = links.unionByName(links.toDF("other", "node"))
-    seen = grouped(both_ways, "node").stats(least=F.min("other")).rows()
+    seen = with_group_totals(both_ways, ["node"], ["other"], least=F.min("other"))
     return seen.where(F.col("other") > F.col("node")).select(
         F.col("other").alias("node"), F.least("node", "least").alias("other")
     )
@@ -33,7 +33,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and its lesser neighbours, at the least of those neighbours."""
-    seen = grouped(links, "node").stats(least=F.min("other")).rows()
+    seen = with_group_totals(links, ["node"], ["other"], least=F.min("other"))
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
     return seen.select(moved.alias("node"), F.col("least").alias("other")).distinct()
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridform.operators.sizing import (
@@ -11,6 +11,7 @@ from gridform.operators.sizing import (
     is_small,
     oversized_groups,
     shuffle_partitions,
+    will_be_broadcast,
 )
 
 
@@ -23,18 +24,34 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a table with at most one row per key. ``how`` is inner or any left join.
 
-    A small table is broadcast. A larger one is shuffled, and the facts of each oversized key are
-    spread over several tasks that each get a copy of its row. Such keys are looked for in the
-    facts, or in ``skewed_like``, if the facts derive from rows that are cheaper to read.
+    No broadcast is forced: Spark chooses one by the table's estimated or measured size. Where
+    the table may be shuffled, the facts of each oversized key are spread over several tasks that
+    each get a copy of its row. Such keys are looked for in the facts, or in ``skewed_like``, if
+    the facts derive from rows that are cheaper to read.
     """
-    if is_small(table):
-        return facts.join(F.broadcast(table), list(on), how)
-    hot = oversized_groups(facts if skewed_like is None else skewed_like, on)
+    measured = facts if skewed_like is None else skewed_like
+    hot = None if is_small(measured) or will_be_broadcast(table) else oversized_groups(measured, on)
     if hot is None:
         return facts.join(table, list(on), how)
     return _salted(facts, hot).join(_copied(table, hot), [*on, "_salt"], how).drop("_salt")
 
 
+def with_group_totals(
+    rows: DataFrame, by: Sequence[str], spread_by: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Give each row aggregates of its group, for tables in which huge groups are the norm.
+
+    Every group is salted by ``spread_by``, and its aggregates are copied to just the salts that
+    it uses. Nothing is measured first, but the rows are read twice. Keys must not be null.
+    """
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("_salt", salt)
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    totals = salted.groupBy(*by).agg(*named, F.collect_set("_salt").alias("_salt"))
+    copies = totals.withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [*by, "_salt"]).drop("_salt")
+
+
 @contextmanager
 def repeated_lookup(
     facts: DataFrame, on: Sequence[str]

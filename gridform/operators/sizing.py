@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridform.functions.text import backticked
 from gridform.sources.literals import literal_rows
 from gridform.sources.scratch import materialize
 
@@ -19,6 +20,7 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 DRAWN_PER_TASK = 100
 
 _SHUFFLING_NODES = {"Aggregate", "Join", "Window", "RepartitionByExpression"}
+_EXACT_TYPES = {"int", "bigint", "string", "binary", "timestamp"}
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -35,11 +37,17 @@ def is_small(rows: DataFrame) -> bool:
 
     This looks at file sizes only and starts no job. A source of unknown size is not small.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = _broadcast_threshold(rows.sparkSession)
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return all(sources.apply(i).stats().sizeInBytes() <= threshold for i in range(sources.size()))
 
 
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether the planner's estimate of this very table, not of its sources, allows a broadcast."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_threshold(table.sparkSession)
+
+
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that several steps will read: stored first, unless they are small."""
     return rows if is_small(rows) else materialize(rows)
@@ -76,10 +84,11 @@ class OversizedGroups:
     def salted(self, rows: DataFrame, name: str) -> DataFrame:
         """Add ``_hot`` and one of the group's pieces, from 0, for work that needs no order.
 
-        The piece derives from the source partition. That parts even identical rows, and unlike a
-        random number it is the same when a lost task runs again.
+        The piece is a hash of the row, which parts the rows of one file, and of its source
+        partition, which parts identical rows. Unlike a random number, it is the same when a lost
+        task runs again.
         """
-        piece = F.pmod(F.spark_partition_id(), F.col("_pieces"))
+        piece = F.pmod(F.hash(F.spark_partition_id(), *_identity(rows)), F.col("_pieces"))
         return self.marked(rows).withColumn(name, piece).drop("_pieces")
 
 
@@ -108,6 +117,17 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str]) -> OversizedGroups |
     return OversizedGroups(keys, piece_rows, listing, prefilter)
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _identity(rows: DataFrame) -> list[Column]:
+    """``row_id``, or else all columns whose values cannot vary when they are computed again."""
+    if "row_id" in rows.columns:
+        return [F.col("row_id")]
+    return [F.col(backticked(name)) for name, kind in rows.dtypes if kind in _EXACT_TYPES]
+
+
 def _is_among(column: str, values: Sequence) -> Column:
     known = F.col(column).isin(list(set(values) - {None}))
     return known | F.col(column).isNull() if None in values else known

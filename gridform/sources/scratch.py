@@ -20,9 +20,10 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gridform-")
+        OwnFolder(spark, folder).remove_at_exit()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return SharedPath(spark, folder)
@@ -33,17 +34,23 @@ def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return (shared_folder(spark) / f"gridform-{purpose}-{uuid.uuid4().hex}").create_folder()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet that lasts until the application or scope ends.
-
-    Readers of the result get column pruning, and the planner knows its true size.
-    """
-    spark = rows.sparkSession
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A fresh folder that lasts until the application or scope ends."""
     folder = new_folder(spark, "scratch")
     if (scope := _scope.get()) is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once into a scratch folder, and read them in ``spark`` or their session.
+
+    Readers of the result get column pruning, and the planner knows its true size.
+    """
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark)
     rows.write.mode("append").parquet(str(folder))
     return spark.read.schema(rows.schema).parquet(str(folder))
 
