@@ -1,4 +1,4 @@
-"""Ragged arrays and hashing in NumPy. Row ``i`` of a ragged array is ``offsets[i]:offsets[i+1]``."""
+"""Ragged arrays and hashing in NumPy. Row ``i`` spans ``offsets[i]:offsets[i + 1]``."""
 
 import numpy as np
 import pyarrow as pa

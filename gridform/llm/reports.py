@@ -9,18 +9,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.llm.exact_dedup import deduplicate
+from gridform.llm.language_id import LanguageIdentifier
+from gridform.llm.licences import LicenceScanner, confirmed_families
 from gridform.llm.mixing import Mixture, source_sizes, with_cyclic_weights, word_count
 from gridform.llm.near_dedup import NearDeduplicator
 from gridform.llm.neighbours import nearest_neighbours
 from gridform.llm.ngram_model import BloomLanguageModel
 from gridform.llm.packing import pack_sequences, piece_digests
+from gridform.llm.sieve import listed
 from gridform.llm.tasks import id_and_text
 from gridform.llm.token_files import write_token_files
 from gridform.llm.tokenizing import Vocabulary
+from gridform.llm.toxicity import ToxicityModel
 from gridform.llm.unigram_model import UnigramModel
 from gridform.sources.scratch import materialize, scratch_folder
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels that say "toxic" and from bare texts.
+
+    The other labels only tell the toxic share of the corpus. An id with any label 1 is toxic.
+    """
+    docs, is_held_out = id_and_text(read_table(spark, data_dir)), held_out(1, of=3)
+    labels = read_table(spark, data_dir, "labels").select(F.col("doc_id").cast("bigint"), "toxic")
+    labels = labels.dropna().where(~is_held_out).groupBy("doc_id")
+    labels = materialize(labels.agg(F.max(F.col("toxic") == 1).alias("is_toxic")))
+    prior = labels.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0] or 0.0
+    confirmed = listed(docs, labels.where("is_toxic"), ["doc_id"])
+    model = ToxicityModel.fit(confirmed, docs.where(~is_held_out), prior)
+    scored = docs.select("doc_id", is_held_out, model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every vector whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -43,7 +63,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a Bloom filter model, and under exact unigrams."""
-    docs = id_and_text(read_table(spark, data_dir)).withColumn("held_out", held_out(1, of=5))
+    docs = id_and_text(read_table(spark, data_dir)).select("*", held_out(1, of=5))
     training = docs.where(~F.col("held_out"))
     unigrams = UnigramModel.fit(training)
     model = BloomLanguageModel.fit(training, unigrams.tokens, unigrams.types)
@@ -70,15 +90,30 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return NearDeduplicator(threshold=0.85).groups(read_table(spark, data_dir))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's most likely language, how sure that is, and whether a filter rejects it."""
+    docs, is_held_out = read_table(spark, data_dir), held_out(2, of=4)
+    guess = LanguageIdentifier.fit(docs.where(~is_held_out)).predict("text")
+    guessed = docs.select("doc_id", is_held_out, guess.alias("guess"))
+    return guessed.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies, once all are packed into windows of 2048 ids."""
     return piece_digests(pack_sequences(read_table(spark, data_dir), Vocabulary.load(end_id=1)))
 
 
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's confirmed licence families, and every paragraph that reads like a notice."""
+    docs = id_and_text(read_table(spark, data_dir))
+    found = docs.select("doc_id", LicenceScanner.fit(docs).notices("text").alias("notices"))
+    return found.select("doc_id", confirmed_families("notices").alias("licences"), "notices")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def held_out(fold: int, of: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves this remainder. A null id does not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")

@@ -16,22 +16,30 @@ from gridform.operators.joins import lookup
 BITMAP_WORDS = 1 << 21
 
 
-def possibly_listed(rows: DataFrame, listed: DataFrame, on: Sequence[str]) -> DataFrame:
-    """All rows whose key is listed, and a few others."""
-    return _sift(rows, listed, on, "left_semi")
+def possibly_listed(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key is among ``keys``, and a few others."""
+    return _sift(rows, keys, on, "left_semi")
 
 
-def unlisted(rows: DataFrame, listed: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Exactly the rows whose key is not listed. Both tables are read more than once."""
-    cleared = lookup(possibly_listed(rows, listed, on), listed.select(*on), on, "anti", rows)
-    in_order = map(backticked, rows.columns)
-    return _sift(rows, listed, on, "left_anti").union(cleared.select(*in_order))
+def listed(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key is among ``keys``, which are read twice."""
+    return _checked(rows, keys, on, "semi")
 
 
-def _sift(rows: DataFrame, listed: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def unlisted(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose key is not among ``keys``. Both tables are read more than once."""
+    return _sift(rows, keys, on, "left_anti").union(_checked(rows, keys, on, "anti"))
+
+
+def _checked(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    joined = lookup(possibly_listed(rows, keys, on), keys.select(*on), on, how, skewed_like=rows)
+    return joined.select(*map(backticked, rows.columns))
+
+
+def _sift(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     word = F.pmod(F.shiftright(F.xxhash64(*on), 6), F.lit(BITMAP_WORDS))
     bit = F.pmod(F.xxhash64(*on), F.lit(64)).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    bitmap = listed.groupBy(word.alias("_sieve_word")).agg(F.bit_or(mask).alias("_sieve_bits"))
+    bitmap = keys.groupBy(word.alias("_sieve_word")).agg(F.bit_or(mask).alias("_sieve_bits"))
     is_set = (word == bitmap["_sieve_word"]) & (F.getbit(bitmap["_sieve_bits"], bit) == 1)
     return rows.join(F.broadcast(bitmap), is_set, how)

@@ -8,7 +8,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gridform.llm.arrays import GOLDEN, mixed, offsets_of, packed, ranges, row_sums, unpacked
+from gridform.llm.arrays import (
+    GOLDEN,
+    chained,
+    mixed,
+    offsets_of,
+    packed,
+    ranges,
+    row_sums,
+    unpacked,
+)
 
 # For each byte, whether it belongs to a word. Bytes beyond ASCII always do.
 NOT_WHITESPACE = bytes(byte != 0x20 and not 0x09 <= byte <= 0x0D for byte in range(256))
@@ -49,6 +58,12 @@ class Words:
         salted = mixed(values) + remaining.view(np.uint64) * GOLDEN
         return row_sums(mixed(salted), offsets_of(blocks), np.uint64)
 
+    def stem_hashes(self, sizes: tuple[int, ...]) -> list[np.ndarray]:
+        """For each size up to 8, a hash of so many leading bytes of each word."""
+        leading, lengths = eight_bytes(self.data)[self.starts], self.stops - self.starts
+        stems = (leading & _LOW_BYTES[np.minimum(lengths, size)] for size in sizes)
+        return [chained(stem, np.uint64(size)) for stem, size in zip(stems, sizes, strict=True)]
+
     def strings(self) -> pa.Array:
         cuts = np.zeros(2 * len(self.starts) + 1, np.int64)
         cuts[1::2], cuts[2::2] = self.starts, self.stops
