@@ -5,8 +5,6 @@ Newton's method. Its state is a table with one row per forecaster, and an iterat
 and one aggregate over everyone's forecasts.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from gridform.operators.joins import repeated_lookup
 from gridform.operators.metrics import class_counts
 from gridform.sources.scratch import cut_lineage, materialize
 
-log = logging.getLogger(__name__)
-
 PROBABILITY_MARGIN = 1e-6
 MAX_ITERATIONS = 100
 
@@ -50,7 +46,7 @@ def fit_corrections(forecasts: DataFrame, forecaster: str) -> DataFrame:
             measured = with_levels(state).groupBy(*state.columns).agg(*measures)
             state = cut_lineage(_with_step(measured).withColumns(update).select(*state.columns))
         else:
-            log.warning("recalibration stopped after %d iterations", MAX_ITERATIONS)
+            raise ArithmeticError(f"recalibration has not settled in {MAX_ITERATIONS} iterations")
     slope = ratio_or_zero(F.col("best_slope"), F.col("spread"))
     intercept = F.col("best_intercept") - slope * F.col("center")
     return state.select(

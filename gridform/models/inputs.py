@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +47,11 @@ class InputLayout:
     def circuits(self) -> list[str]:
         return [n.removeprefix(CIRCUIT_PREFIX) for n in self.names if n.startswith(CIRCUIT_PREFIX)]
 
+    def named_inputs(self) -> list[Column]:
+        """One column per input, under its name. Indicators are whole numbers."""
+        kinds = {name: "double" if name in NUMERIC_FEATURES else "int" for name in self.names}
+        return [input_value(name).cast(kind).alias(name) for name, kind in kinds.items()]
+
     def circuit_position(self) -> Column:
         """Where the row's circuit stands among the indicators, from 0; null if unknown."""
         found = F.array_position(F.lit(self.circuits).cast("array<string>"), F.col("circuit_name"))
@@ -91,29 +95,3 @@ def filled(fill_values: Mapping[str, float]) -> dict[str, Column]:
         name: F.coalesce(F.col(name).cast("double"), F.lit(value))
         for name, value in fill_values.items()
     }
-
-
-@dataclass(frozen=True)
-class Encoder:
-    """Turns rows into MLlib vectors. MLlib takes no missing values, so gaps get medians."""
-
-    layout: InputLayout
-    fill_values: Mapping[str, float]
-
-    @classmethod
-    def fit(cls, rows: DataFrame, layout: InputLayout | None = None) -> Encoder:
-        """Learn the fill values, and the layout unless given, from training rows."""
-        return cls(layout or InputLayout.fit(rows), fit_fill_values(rows))
-
-    @classmethod
-    def from_facts(cls, facts: Mapping) -> Encoder:
-        return cls(InputLayout.of_names(facts["input_names"]), facts["fill_values"])
-
-    def facts(self) -> dict:
-        """All that ``from_facts`` needs, as plain values to save with a model."""
-        return {"input_names": self.layout.names, "fill_values": dict(self.fill_values)}
-
-    def vector(self) -> Column:
-        numbers = filled(self.fill_values)
-        in_order = F.array(*(numbers[name] for name in NUMERIC_FEATURES))
-        return array_to_vector(F.concat(in_order, self.layout.circuit_indicators()))

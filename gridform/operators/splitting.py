@@ -49,6 +49,9 @@ class Fold(NamedTuple):
     def covers(self) -> Column:
         return F.col("row_index") < self.stop
 
+    def tests(self) -> Column:
+        return F.col("row_index").between(self.start, self.stop - 1)
+
 
 def chronological_split(
     rows: DataFrame, order: Sequence[str], cuts: Cuts | None = None

@@ -1,16 +1,17 @@
 """Other views on the prediction task: an honest backtest, a linear yardstick and race winners."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.domain import HISTORY_SEASONS, NUMERIC_FEATURES, RACE, START, Seasons
 from gridform.functions.numbers import flushed
-from gridform.models.boosting import BoostingSettings, boost
+from gridform.models.boosting import BoostingSettings
+from gridform.models.fitting import Lesson, held_out_scores
 from gridform.models.inputs import InputLayout, input_value
 from gridform.models.logistic import LogisticModel
-from gridform.models.podium import held_out_scores, holdout_set
 from gridform.operators.groups import grouped
-from gridform.operators.reshape import union_by_name
 from gridform.operators.sizing import reusable
 from gridform.parallel import side_by_side
 from gridform.plans.datasets.splits import feature_splits
@@ -43,17 +44,19 @@ def walk_forward_backtest(
     """
     run = Run(spark, data_dir, output_dir)
     rows = materialize(leak_free_rows(run.feeds, seasons))
-    starts = dict(rows.groupBy("season").count().collect())
-
-    def predict(season: int) -> DataFrame:
-        holdout = holdout_set(rows.where(F.col("season") <= season), F.col("season") < season)
-        earlier = sum(count for other, count in starts.items() if other < season)
-        return held_out_scores(boost(holdout, settings)).withColumn("train_rows", F.lit(earlier))
-
-    predicted = side_by_side(spark, predict, sorted(starts)[1:])
-    scored = run.outputs.table("backtest_scores").overwrite(
-        union_by_name([literal_rows(spark, [], _BACKTEST), *predicted])
-    )
+    starts = dict(sorted(rows.groupBy("season").count().collect()))
+
+    def holdout(season: int) -> tuple[Lesson, DataFrame]:
+        earlier = rows.where(F.col("season") < season)
+        return Lesson(earlier, InputLayout.fit(earlier)), rows.where(F.col("season") == season)
+
+    predicted = literal_rows(spark, [], _BACKTEST)
+    if holdouts := side_by_side(spark, holdout, list(starts)[1:]):
+        so_far = F.lit(list(accumulate(starts.values()))).cast("array<bigint>")
+        scores = held_out_scores(holdouts, [settings])
+        train_rows = so_far[F.col("holdout").cast("int")]
+        predicted = scores.withColumn("train_rows", train_rows).select(*predicted.columns)
+    scored = run.outputs.table("backtest_scores").overwrite(predicted)
     store_quality(run.outputs.table("backtest_quality"), scored, ["season"])
     return scored
 

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 import gridform
 from gridform.domain import NUMERIC_FEATURES
-from gridform.models.boosting import BoostingSettings, boost, boost_family
+from gridform.models import calibration
+from gridform.models.boosting import BoostingSettings, Starts, boost
 from gridform.models.calibration import fit_corrections
-from gridform.models.inputs import Encoder, input_value
+from gridform.models.fitting import MAX_FIT_ROWS_SETTING, Lesson, held_out_scores
+from gridform.models.inputs import input_value
 from gridform.models.logistic import LogisticModel
-from gridform.models.podium import PodiumModel, balancing_weight, held_out_scores, holdout_set
+from gridform.models.podium import PodiumModel, balancing_weight
 from gridform.models.search import SEARCH_SPACE, draw_settings
+from gridform.session import unless_configured
 from gridform.sources.literals import literal_rows
 from gridform.sources.store import Workspace
 from tests.comparing import area_by_pairs, assert_same_rows
@@ -70,56 +73,86 @@ def test_boosting_learns_an_interaction(starts, model):
     assert area_by_pairs(tested.is_podium, tested.probability) > 0.95
 
 
-def test_the_ensemble_has_the_stated_size(model):
-    trees = [tree for batch in model.trees.batches for tree in batch.trees]
-    assert len(trees) == QUICK.trees
-    assert max(tree.depth for tree in trees) == QUICK.max_depth
-    assert BoostingSettings().batch_sizes == [50] * 6
-    assert replace(QUICK, trees=12).batch_sizes == [5, 5, 2]
-    assert replace(QUICK, max_step=0).batch_sizes == [1] * 15
+@pytest.fixture(scope="module")
+def sample(starts, model):
+    return Lesson(starts, model.layout).sample()
+
+
+@pytest.mark.parametrize("gain", [0.0, 0.3, 1e6])
+def test_as_many_trees_are_grown_as_are_asked_for(sample, gain):
+    trees = boost(*sample, BoostingSettings(min_split_gain=gain)).trees
+    assert len(trees) == 300
+    assert all((1 < len(tree.value) < 2**6) == (gain < 1) for tree in trees)
+
+
+def test_every_tree_sees_the_residuals_of_the_one_before(sample):
+    def fitted(trees: int, rate: float):
+        settings = BoostingSettings(trees, learning_rate=rate, row_share=1, column_share=1)
+        return boost(*sample, settings)
 
+    many, few = fitted(300, 0.01), fitted(6, 0.5)
+    assert len({tuple(tree.value) for tree in many.trees}) == 300
+    assert np.abs(many.probabilities(sample[0]) - few.probabilities(sample[0])).max() > 0.01
 
-def test_a_saved_model_scores_alike_in_a_new_process(spark, starts, model, output_dir):
+
+@pytest.mark.parametrize(("gain", "leaves"), [(3.9, [0, 1, -1]), (4.1, [0])])
+def test_a_stump_by_hand(gain, leaves):
+    # Either side sums to a residual of 2 and a curvature of 1: a step of 2 / (1 + 1), a gain of 2.
+    numbers = np.array([[1.0], [1.0], [np.nan], [np.nan], [2.0], [2.0], [3.0], [3.0]])
+    settings = BoostingSettings(1, 1, 1.0, 1.0, 1.0, min_split_gain=gain)
+    labels = np.repeat([1, 0], 4)
+    [tree] = boost(Starts(numbers, np.full(8, -1)), labels, np.ones(8), settings).trees
+    assert list(tree.value) == leaves
+    assert len(leaves) == 1 or (tree.threshold[0], tree.missing_is_below[0]) == (2, True)
+
+
+def test_a_process_with_fewer_cores_loads_and_fits_alike(spark, starts, model, output_dir):
     outputs = Workspace(spark, output_dir)
     model.save(outputs.output("model"))
     outputs.table("starts").overwrite(starts)
     program = (
         "import sys\n"
+        "from gridform.models.boosting import BoostingSettings\n"
         "from gridform.models.podium import PodiumModel\n"
         "from gridform.session import build_session\n"
         "from gridform.sources.store import Workspace\n"
         "outputs = Workspace(build_session('local[2]'), sys.argv[1])\n"
         "model = PodiumModel.load(outputs.output('model'))\n"
         "outputs.table('scores').overwrite(model.score(outputs.table('starts').read()))\n"
+        f"rows = outputs.table('starts').read().where('round_number < {FITTED}').repartition(3)\n"
+        f"PodiumModel.fit(rows, settings={QUICK}).save(outputs.output('refitted'))\n"
     )
     root = Path(gridform.__file__).parent.parent
     subprocess.run([sys.executable, "-c", program, output_dir], check=True, cwd=root, timeout=300)
     assert_same_rows(outputs.table("scores").read().collect(), model.score(starts).collect())
     assert outputs.output("model").require().facts["input_names"] == model.layout.names
+    refitted = PodiumModel.load(outputs.output("refitted"))
+    assert refitted.ensemble.as_lists() == model.ensemble.as_lists()
 
 
 def test_held_out_rows_take_no_part_in_a_fit(starts, model):
     is_fitted = F.col("round_number") < FITTED
-    flipped = F.when(is_fitted, F.col("is_podium")).otherwise(1 - F.col("is_podium"))
-    holdout = holdout_set(starts.withColumn("is_podium", flipped), is_fitted)
+    flipped = starts.where(~is_fitted).withColumn("is_podium", 1 - F.col("is_podium"))
+    holdouts = [(Lesson(starts.where(is_fitted), model.layout), flipped)]
+    scores = held_out_scores(holdouts, [replace(QUICK, trees=1), QUICK]).where("candidate = 1")
     shown = ["round_number", "probability"]
     assert_same_rows(
-        held_out_scores(boost(holdout, QUICK)).select(*shown).collect(),
+        scores.select(*shown).collect(),
         model.score(starts.where(~is_fitted)).select(*shown).collect(),
     )
 
 
-def test_a_shared_fit_equals_a_separate_one(starts):
-    holdout, fewer = holdout_set(starts, F.col("round_number") < FITTED), replace(QUICK, trees=5)
-    assert fewer.family == QUICK.family != replace(QUICK, trees=7).family
-    shared, _ = boost_family(holdout, [fewer, QUICK])
-    separate = boost(holdout, fewer)
-    assert_same_rows(held_out_scores(shared).collect(), held_out_scores(separate).collect())
+def test_a_fit_takes_an_even_draw_of_at_most_the_set_rows(spark, starts, model, sample):
+    assert len(sample[1]) == 1200
+    with unless_configured(spark, {MAX_FIT_ROWS_SETTING: "100"}):
+        drawn, again = (Lesson(x, model.layout).sample() for x in (starts, starts.repartition(5)))
+    assert len(drawn[1]) == 100 and drawn[1].mean() == pytest.approx(sample[1].mean(), abs=0.1)
+    assert np.array_equal(drawn[0].numbers, again[0].numbers, equal_nan=True)
 
 
 def test_weights_balance_the_classes(starts):
-    no_trees = replace(QUICK, min_split_gain=1e6)
-    balanced = PodiumModel.fit(starts, settings=no_trees, positive_weight=balancing_weight(starts))
+    unsplit = replace(QUICK, min_split_gain=1e6, row_share=1)
+    balanced = PodiumModel.fit(starts, settings=unsplit, positive_weight=balancing_weight(starts))
     assert balanced.score(starts).first().probability == pytest.approx(0.5)
 
 
@@ -128,18 +161,19 @@ def test_one_class_gives_a_constant_model(starts):
     assert 0 < model.score(starts).first().probability < 0.001
 
 
-def test_encoding_fills_gaps_and_ignores_unseen_circuits(starts):
-    encoder = Encoder.fit(starts.where(F.col("round_number") < FITTED))
-    assert encoder.layout.circuits == ["Alpha", "Beta", "alpha"]
-    vectors = dict(starts.select("circuit_name", encoder.vector()).collect())
-    assert list(vectors["alpha"][9:]) == [0, 0, 1] and list(vectors["New"][9:]) == [0, 0, 0]
-    assert vectors["New"][3] == 0
+def test_encoding_keeps_gaps_and_ignores_unseen_circuits(starts, model, sample):
+    assert model.layout.circuits == ["Alpha", "Beta", "alpha"]
+    names = [row.circuit_name for row in starts.collect()]
+    assert dict(zip(names, sample[0].circuits)) == {"Alpha": 0, "Beta": 1, "alpha": 2, "New": -1}
+    assert np.isnan(sample[0].numbers[:, 3]).all()
 
 
 def test_the_search_draws_distinct_settings_from_all_of_its_space():
     drawn = draw_settings()
     assert drawn == draw_settings() != draw_settings(seed=1)
     assert len(set(drawn)) == 50
+    assert len({replace(settings, trees=0) for settings in drawn}) > 40
+    assert len({(settings.min_split_gain, settings.column_share) for settings in drawn}) == 9
     for name, values in SEARCH_SPACE.items():
         assert {getattr(settings, name) for settings in drawn} == set(values)
     assert len(draw_settings(50, {"trees": (1, 2), "max_depth": (3,)})) == 2
@@ -186,3 +220,11 @@ def test_recalibration_reaches_its_optimum_in_hard_cases(spark):
         least = least_logistic_loss((x - x.mean()) / max(x.std(), 1e-12), labels)
         assert reached < least + 1e-5, fit.name
     assert not cases
+
+
+def test_a_recalibration_that_has_not_settled_raises(spark, monkeypatch):
+    monkeypatch.setattr(calibration, "MAX_ITERATIONS", 1)
+    rows = [("a", 0.2, 0), ("a", 0.4, 1), ("a", 0.6, 0), ("a", 0.9, 1)]
+    forecasts = literal_rows(spark, rows, "name string, probability double, is_podium int")
+    with pytest.raises(ArithmeticError, match="not settled"):
+        fit_corrections(forecasts, "name")
