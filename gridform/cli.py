@@ -60,6 +60,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument("--output-dir", metavar="DIR", help="the folder of the stored outputs")
     if "model_dir" in takes:
         command.add_argument("--model-dir", metavar="DIR", help="a podium_model saved by training")
+    if "race_id" in takes:
+        command.add_argument("--race-id", metavar="ID", help="serve only this race, like 2025_17")
     if "seasons" in takes:
         command.add_argument("--seasons", nargs=2, type=int, metavar=("FIRST", "LAST"))
     if "pace" in takes:

@@ -43,3 +43,11 @@ class Seasons(NamedTuple):
 
 
 HISTORY_SEASONS = Seasons(2022, 2025)
+# From the same first season to whichever is the latest in the data.
+SEASONS_TO_DATE = Seasons(HISTORY_SEASONS.first, 9999)
+
+
+def since_race(season: int, round_number: int) -> Column:
+    """True for rows of this race and all later ones, in a form that reaches the scan."""
+    later_round = F.col("round_number") >= round_number
+    return (F.col("season") >= season) & ((F.col("season") > season) | later_round)

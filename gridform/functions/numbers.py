@@ -41,3 +41,13 @@ def parse_decimal(text: Column, signed: bool = False) -> Column:
     sign = "-?" if signed else ""
     digits = F.regexp_extract(text, rf"\A *+({sign}[0-9]++(?:\.[0-9]++)?) *+\z", 1)
     return finite_or_null(digits.try_cast("double"))
+
+
+def parse_number(text: Column, data_type: str) -> Column:
+    """Read a number as programs print it, such as ``-1.5E-4``. A whole type takes no fraction."""
+    pattern = r"\A *+([-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]{1,4})?) *+\z"
+    number = F.regexp_extract(text, pattern, 1)
+    if data_type == "double":
+        return finite_or_null(number.try_cast("double"))
+    exact = number.try_cast("decimal(38, 18)")
+    return F.when(exact == exact.try_cast(data_type), exact.try_cast(data_type))

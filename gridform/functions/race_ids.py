@@ -1,9 +1,12 @@
 """Race ids such as ``2025_17``. They are labels: races are compared by their two numbers."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WELL_FORMED = r"\A[0-9]{4}_[0-9]{1,18}\z"
+_PATTERN = "[0-9]{4}_[0-9]{1,18}"
+_WELL_FORMED = rf"\A{_PATTERN}\z"
 
 
 def format_race_id(season: Column, round_number: Column) -> Column:
@@ -23,3 +26,13 @@ def parse_race_id(race_id: Column) -> dict[str, Column]:
         "season": F.substring_index(valid, "_", 1).cast("int"),
         "round_number": F.substring_index(valid, "_", -1).cast("bigint"),
     }
+
+
+def is_race(race_id: str | None) -> Column:
+    """True for the rows of the race with this id, or for all rows if there is no id."""
+    if race_id is None:
+        return F.lit(True)
+    if not re.fullmatch(_PATTERN, race_id):
+        raise ValueError(f"{race_id!r} is not a race id such as 2025_17")
+    season, round_number = map(int, race_id.split("_"))
+    return (F.col("season") == season) & (F.col("round_number") == round_number)

@@ -34,6 +34,7 @@ from gridform.plans.form.refresh import refresh_form_features
 from gridform.plans.form.teams import team_form, team_pace_against_field, teammate_comparison
 from gridform.plans.history.archive import (
     build_features_from_archive,
+    import_processed_files,
     load_history_archive,
     repair_constructor_ids,
     union_archive_and_history,
@@ -60,8 +61,13 @@ from gridform.plans.scoring.evaluation import (
     evaluate_saved_model,
     score_race_history,
 )
+from gridform.plans.serving.explanations import explain_predictions
 from gridform.plans.serving.picks import next_race_picks, predict_winners
-from gridform.plans.serving.prediction_input import build_prediction_input, train_serve_skew
+from gridform.plans.serving.prediction_input import (
+    build_prediction_input,
+    export_serving_csv,
+    train_serve_skew,
+)
 from gridform.plans.serving.sheet_files import load_sheet_files
 from gridform.plans.serving.sheets import (
     export_entry_sheets,
@@ -111,8 +117,10 @@ __all__ = [
     "entrant_recent_history",
     "evaluate_saved_model",
     "event_coverage",
+    "explain_predictions",
     "export_entry_sheets",
     "export_history_csv",
+    "export_serving_csv",
     "export_training_csv",
     "feature_profile_by_split",
     "forecast_calibration",
@@ -122,6 +130,7 @@ __all__ = [
     "forecast_top_three",
     "grid_podium_rates",
     "history_completeness",
+    "import_processed_files",
     "lap_summary",
     "leak_free_features",
     "load_history_archive",

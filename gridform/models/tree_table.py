@@ -53,6 +53,10 @@ class TreeTableModel:
         with_terms = aligned.withColumn("_terms", F.expr(f"array({', '.join([_START, *leaves])})"))
         return with_terms.select(*rows.columns, staged.alias("staged_log_odds"))
 
+    @property
+    def tested_inputs(self) -> list[str]:
+        return _tested_inputs(self.trees)
+
     def _leaves(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows with one column per model input, and SQL for the leaf reached in each tree."""
         names = dict.fromkeys([*self.layout.names, *_tested_inputs(self.trees)])

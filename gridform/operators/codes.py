@@ -23,7 +23,12 @@ def sorted_dictionary(rows: DataFrame, column: str, code: str) -> DataFrame:
 
 def with_sorted_codes(rows: DataFrame, column: str, code: str) -> DataFrame:
     """Number a column's values from 1 in code-point order over the whole table; null gets 0."""
-    coded = lookup(rows, sorted_dictionary(rows, column, code), [column])
+    return with_codes(rows, sorted_dictionary(rows, column, code), column, code)
+
+
+def with_codes(rows: DataFrame, dictionary: DataFrame, column: str, code: str) -> DataFrame:
+    """Number a column's values from 1 by a ``sorted_dictionary``; what it lacks gets 0."""
+    coded = lookup(rows, dictionary, [column])
     return coded.select(*rows.columns, F.coalesce(F.col(code) + 1, F.lit(0)).alias(code))
 
 

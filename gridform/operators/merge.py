@@ -23,11 +23,7 @@ _MAX_FILES_PER_TASK = 16
 def calendar_shard() -> Column:
     """A shard that keeps neighbouring races together, so that a live batch touches only a few."""
     stretch = whole_quotient(F.col("round_number"), RACES_PER_STRETCH)
-    return key_shard(F.col("season"), stretch)
-
-
-def key_shard(*keys: Column, shards: int = SHARDS) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(shards)).cast("int").alias(SHARD)
+    return F.pmod(F.xxhash64("season", stretch), F.lit(SHARDS)).cast("int").alias(SHARD)
 
 
 def merge_into(

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.domain import START
-from gridform.models.inputs import input_value
 from gridform.operators.reshape import union_by_name
 from gridform.operators.splitting import SPLITS
 from gridform.parallel import side_by_side
 from gridform.plans.datasets.splits import stored_splits
 from gridform.plans.run import Run
+from gridform.session import case_sensitive
 from gridform.sources.csv_files import read_csv
 from gridform.sources.schemas import HISTORY
 from gridform.sources.store import Workspace
@@ -26,12 +26,9 @@ def export_training_csv(
     of values, the number of blanks and the sum.
     """
     run = Run(spark, data_dir, output_dir)
-    names = stored_splits(run).layout.names
-    # Circuit names may differ only in case, which takes a session that tells such columns apart.
-    exact = spark.newSession()
-    exact.conf.set("spark.sql.caseSensitive", "true")
-    rows = Workspace(exact, str(run.outputs.folder)).table("splits").read()
-    inputs = [input_value(name).alias(name) for name in names]
+    layout = stored_splits(run).layout
+    names, inputs = layout.names, layout.named_inputs()
+    rows = Workspace(case_sensitive(spark), str(run.outputs.folder)).table("splits").read()
     by_slot = {f"input_{slot}": "double" for slot in range(len(names))}
 
     def export(split: str) -> DataFrame:

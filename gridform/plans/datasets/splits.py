@@ -1,21 +1,24 @@
 """From the processed table to labelled, encoded train, validation and test splits."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.domain import HISTORY_SEASONS, NUMERIC_FEATURES, RACE, START, Seasons
+from gridform.domain import CIRCUIT_PREFIX, HISTORY_SEASONS, NUMERIC_FEATURES, RACE, START, Seasons
 from gridform.functions.numbers import flushed
 from gridform.functions.racing import podium_label
 from gridform.models.inputs import InputLayout, filled, fit_fill_values
+from gridform.operators.codes import sorted_dictionary
+from gridform.operators.joins import lookup
 from gridform.operators.splitting import Cuts, chronological_split
 from gridform.plans.form.features import processed_rows, stored_processed
 from gridform.plans.history.build import with_round_number
 from gridform.plans.run import Run
 from gridform.sources.feeds import Feeds
 from gridform.sources.literals import literal_rows
-from gridform.sources.scratch import scratch_scope
+from gridform.sources.scratch import materialize, scratch_scope
 
 # What a split keeps of a processed row: its key, what reports show of it, and the model's inputs.
 _KEPT = [*START, "race_id", "constructor", "finish_position", *NUMERIC_FEATURES, "circuit_name"]
@@ -40,9 +43,13 @@ class Splits:
 
 @dataclass(frozen=True)
 class EncodedSplits(Splits):
-    """Stored splits, with the input layout that their train rows gave."""
+    """Stored splits, with the ``feature_name`` and ``slot`` of each input of their train rows."""
 
-    layout: InputLayout
+    inputs: DataFrame
+
+    @cached_property
+    def layout(self) -> InputLayout:
+        return InputLayout.read(self.inputs)
 
 
 def prepare_training_splits(
@@ -52,7 +59,8 @@ def prepare_training_splits(
 
     Train, validation and test take about 68, 20 and 12 percent, unless ``cuts`` fixes their rows,
     and each has its own folder. Circuits are encoded from the train rows only, so one that first
-    appears later has no ``circuit_slot`` and all its indicators are 0.
+    appears later has no ``circuit_slot``. That column is the one-hot code in its sparse form: the
+    position of the indicator that is 1. ``split_inputs`` lists all model inputs in their order.
     """
     splits = store_splits(Run(spark, data_dir, output_dir), cuts)
     return splits.rows.select(
@@ -85,26 +93,31 @@ def training_median_fill(
 def store_splits(run: Run, cuts: Cuts | None = None) -> EncodedSplits:
     processed = with_round_number(stored_processed(run), "the processed table")
     splits = split_starts(processed.select(*_KEPT, "constructor_id"), "constructor_id", cuts)
-    layout = InputLayout.fit(splits.rows.where(F.col("split") == "train"))
-    encoded = splits.rows.withColumns(
-        {
-            "circuit_slot": layout.circuit_position(),
-            "circuit_indicators": layout.circuit_indicators(),
-        }
+    train_rows = splits.rows.where(F.col("split") == "train")
+    circuits = materialize(sorted_dictionary(train_rows, "circuit_name", "circuit_slot"))
+    slot = F.col("circuit_slot").cast("int")
+    numbers = [(name, number) for number, name in enumerate(NUMERIC_FEATURES)]
+    indicator_name = F.concat(F.lit(CIRCUIT_PREFIX), "circuit_name")
+    indicators = circuits.select(indicator_name, slot + len(numbers))
+    run.outputs.table("split_inputs").overwrite(
+        literal_rows(run.spark, numbers, "feature_name string, slot int").union(indicators)
     )
     run.outputs.table("splits").overwrite(
-        encoded, partition_by=["split"], input_names=layout.names, cuts=splits.cuts
+        lookup(splits.rows, circuits, ["circuit_name"]).select(*splits.rows.columns, slot),
+        partition_by=["split"],
+        cuts=splits.cuts,
+        sources=run.sources(outputs=["processed", "split_inputs"]),
     )
-    return stored_splits(run)
+    return _read_splits(run)
 
 
 def stored_splits(run: Run) -> EncodedSplits:
-    table = run.outputs.table("splits")
-    if not table.exists():
-        return store_splits(run)
-    facts = table.require().facts
-    layout = InputLayout.of_names(facts["input_names"])
-    return EncodedSplits(table.read(), Cuts(*facts["cuts"]), layout)
+    return _read_splits(run) if run.is_fresh("splits") else store_splits(run)
+
+
+def _read_splits(run: Run) -> EncodedSplits:
+    table, inputs = run.outputs.table("splits"), run.outputs.table("split_inputs")
+    return EncodedSplits(table.read(), Cuts(*table.require().facts["cuts"]), inputs.read())
 
 
 def feature_splits(feeds: Feeds, seasons: Seasons = HISTORY_SEASONS) -> Splits:

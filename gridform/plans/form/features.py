@@ -52,12 +52,14 @@ def leak_free_features(
 
 @scratch_scope()
 def store_processed(run: Run) -> DataFrame:
-    return run.outputs.table("processed").overwrite(with_form_features(stored_history(run)))
+    processed = with_form_features(stored_history(run))
+    sources = run.sources(outputs=["history"])
+    return run.outputs.table("processed").overwrite(processed, sources=sources)
 
 
 def stored_processed(run: Run) -> DataFrame:
     table = run.outputs.table("processed")
-    return table.read() if table.exists() else store_processed(run)
+    return table.read() if run.is_fresh("processed") else store_processed(run)
 
 
 def processed_rows(feeds: Feeds, seasons: Seasons = HISTORY_SEASONS) -> DataFrame:

@@ -1,24 +1,25 @@
-"""Adding a season to the processed table without computing all of it again."""
+"""Adding races to the processed table without computing or writing all of it again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.domain import FORM_FEATURES, HISTORY_SEASONS, LONG_FRAME, RACE, START, Seasons
 from gridform.functions.numbers import TINY, flushed
+from gridform.operators.groups import grouped
 from gridform.operators.joins import lookup
 from gridform.operators.ranking import top_k
 from gridform.operators.reshape import union_by_name
-from gridform.plans.form.features import FRACTIONAL_FEATURES, with_form_features
+from gridform.plans.form.features import FRACTIONAL_FEATURES, store_processed, with_form_features
 from gridform.plans.form.frames import (
-    team_frames,
-    with_driver_form,
+    racecraft_frames,
+    recent_form_frames,
     with_race_context,
     with_team_form,
+    with_track_index,
 )
 from gridform.plans.history.build import stored_history
 from gridform.plans.run import Run
 from gridform.sources.schemas import HISTORY
-from gridform.sources.scratch import materialize
 
 _TRACK_INDEX = "track_specialization_index_l22"
 
@@ -38,47 +39,63 @@ def refresh_form_features(
     history, table = stored_history(run), run.outputs.table("processed")
     if not table.exists():
         table.overwrite(with_form_features(history.where(F.col("season") < seasons.last)))
-    merged = materialize(merge_season(table.read(), history, seasons.last))
-    table.overwrite(merged.drop("merge_action"))
-    return merged.select(*START, *FORM_FEATURES, "merge_action")
+    before = table.read().select(*START, F.col(_TRACK_INDEX).alias("stored_index"))
+    is_new = F.col("season") >= seasons.last
+    action = F.when(is_new, "inserted").when(_index_moved(), "updated").otherwise("unchanged")
+    merged = update_processed(run, is_new).join(before, START, "left")
+    return merged.select(*START, *FORM_FEATURES, action.alias("merge_action"))
 
 
-def merge_season(processed: DataFrame, history: DataFrame, season: int) -> DataFrame:
-    """The processed rows for ``history``, given those of the seasons before ``season``.
+def update_processed(run: Run, is_new: Column) -> DataFrame:
+    """Bring ``processed`` up to date with the history, which ``is_new`` from some race on.
 
-    History columns always come from ``history``, as a new team renumbers the others. Race and team
-    features are computed for the new rows only. ``merge_action`` is added.
+    Only new and altered rows are written. That needs the earlier history to be as it was, which a
+    checksum shows. If it is not, as when a new team has renumbered the others, or if starts were
+    withdrawn, the whole table is computed again.
+    """
+    history, table = stored_history(run), run.outputs.table("processed")
+    if table.current():
+        earlier, arrivals = table.read().where(~is_new), history.where(is_new)
+        withdrawn = table.read().where(is_new).join(arrivals, START, "anti")
+        if _checksum(earlier) == _checksum(history.where(~is_new)) and withdrawn.isEmpty():
+            changes = changed_rows(earlier, arrivals, is_new)
+            return table.upsert(changes, START, sources=run.sources(outputs=["history"]))
+    return store_processed(run)
+
+
+def changed_rows(earlier: DataFrame, arrivals: DataFrame, is_new: Column) -> DataFrame:
+    """The processed rows of new starts, and those ``earlier`` ones whose track index they move.
+
+    Windows run over the arrivals and the few earlier rows that their frames reach back to.
     """
-    is_new = F.col("season") >= season
-    earlier, arrivals = history.where(~is_new), history.where(is_new)
-
-    recent = with_race_context(arrivals.unionByName(_last_team_races(earlier)), "constructor_id")
-    inserted = with_team_form(recent, "constructor_id").rows()
-    unaffected = [*team_frames(), "qualifying_gap_to_pole"]
-    kept = processed.select(*START, *unaffected, F.col(_TRACK_INDEX).alias("stored_index"))
-    rows = union_by_name(
-        [earlier.join(kept, START, "left"), inserted.where(is_new).select(*HISTORY, *unaffected)]
-    )
-
-    moved = F.abs(F.col(_TRACK_INDEX) - F.col("stored_index")) > TINY
-    # The reliability rate is never null in a stored row.
-    never_stored = F.col("overall_reliability_rate_l22").isNull()
-    action = (
-        F.when(is_new, "inserted")
-        .when(never_stored, F.raise_error("an earlier season has changed; rebuild the features"))
-        .when(moved, "updated")
-        .otherwise("unchanged")
-    )
-    return (
-        with_driver_form(rows)
-        .withColumns(flushed(*FRACTIONAL_FEATURES))
-        .select(*HISTORY, *FORM_FEATURES, action.alias("merge_action"))
-    )
-
-
-def _last_team_races(history: DataFrame) -> DataFrame:
-    """The rows that a team's next frames reach back to, with their team-mates of those races."""
     team_race = ["constructor_id", *RACE]
+    team_races = _last_starts(earlier, arrivals, "constructor_id").select(*team_race).distinct()
+    with_team_mates = lookup(earlier, team_races, team_race, "semi").select(*HISTORY)
+    paced = with_race_context(arrivals.unionByName(with_team_mates), "constructor_id")
+    rows = with_team_form(paced, "constructor_id").rows().where(is_new)
+
+    careers = grouped(union_by_name([rows, _last_starts(earlier, arrivals, "driver")]), "driver")
+    frames = recent_form_frames() | racecraft_frames()
+    rows = careers.ordered_by(*RACE).trailing(**frames).rows().where(is_new)
+
+    visit = ["driver", "circuit_name"]
+    revisited = lookup(earlier, arrivals.select(*visit).distinct(), visit, "semi")
+    visits = union_by_name([rows, revisited.withColumnRenamed(_TRACK_INDEX, "stored_index")])
+    indexed = with_track_index(grouped(visits, *visit).ordered_by(*RACE)).rows()
+    tidied = indexed.withColumns(flushed(*FRACTIONAL_FEATURES))
+    return tidied.where(is_new | _index_moved()).select(*HISTORY, *FORM_FEATURES)
+
+
+def _last_starts(earlier: DataFrame, arrivals: DataFrame, owner: str) -> DataFrame:
+    """The starts that the next frames of the arriving drivers or teams reach back to."""
+    own = lookup(earlier.select(*HISTORY), arrivals.select(owner).distinct(), [owner], "semi")
     newest_first = [F.desc(name) for name in START]
-    tails = top_k(history, ["constructor_id"], newest_first, LONG_FRAME - 1, "recency")
-    return lookup(history, tails.select(*team_race).distinct(), team_race, "semi")
+    return top_k(own, [owner], newest_first, LONG_FRAME - 1, "recency").drop("recency")
+
+
+def _index_moved() -> Column:
+    return F.abs(F.col(_TRACK_INDEX) - F.col("stored_index")) > TINY
+
+
+def _checksum(rows: DataFrame) -> int | None:
+    return rows.agg(F.bit_xor(F.xxhash64(*HISTORY))).first()[0]

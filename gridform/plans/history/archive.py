@@ -5,15 +5,16 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.domain import RACE, START
+from gridform.domain import FORM_FEATURES, RACE, START
 from gridform.functions.durations import parse_duration
-from gridform.functions.numbers import parse_decimal, parse_whole
+from gridform.functions.numbers import parse_decimal, parse_number, parse_whole
 from gridform.functions.race_ids import parse_race_id
 from gridform.functions.text import empty_to_null
 from gridform.operators.codes import with_sorted_codes
 from gridform.operators.groups import grouped
 from gridform.operators.reshape import union_by_name
 from gridform.parallel import together
+from gridform.plans.datasets.splits import store_splits
 from gridform.plans.form.features import store_processed
 from gridform.plans.history.build import stored_history
 from gridform.plans.run import Run
@@ -25,6 +26,10 @@ from gridform.sources.store import Table
 log = logging.getLogger(__name__)
 
 ARCHIVE_COLUMNS = [name for name in HISTORY if name != "constructor_id"]
+_COMPUTED = dict.fromkeys(["pit_stop_duration", *FORM_FEATURES], "double") | {
+    "constructor_id": "bigint",
+    "recent_dnf_count_l5": "bigint",
+}
 
 
 def load_history_archive(
@@ -71,15 +76,39 @@ def build_features_from_archive(
     """Store the archive as ``history`` and compute ``processed`` from it, for all its seasons.
 
     This is the way in for those who have history CSV files but no session tables. Training and
-    prediction then work from the same output folder.
+    prediction then work from the same output folder. Files that have a ``Constructor_ID`` keep it.
+    In others, teams are numbered by name.
     """
     run = Run(spark, data_dir, output_dir)
-    starts = materialize(archived_starts(run.feeds))
-    history = with_sorted_codes(starts, "constructor", "constructor_id")
+    lines = run.feeds.table("history_archive").read(if_present=["constructor_id"])
+    history = materialize(check_archive(lines).where(F.col("verdict") == "ok"))
+    if "constructor_id" in history.columns:
+        history = history.fillna(0, ["constructor_id"])
+    else:
+        history = with_sorted_codes(history, "constructor", "constructor_id")
     run.outputs.table("history").overwrite(history.select(*HISTORY))
     return store_processed(run)
 
 
+def import_processed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take ``processed.csv`` as it is, and store the processed table and the splits from it.
+
+    Its features and team ids are never recomputed, renumbered or filled, and no session tables
+    are needed. Lines are judged like those of the archive; bad ones go to ``processed_quarantine``.
+    """
+    run = Run(spark, data_dir, output_dir)
+    checked = materialize(check_archive(run.feeds.read("processed")))
+    is_ok = F.col("verdict") == "ok"
+    rejected = checked.where(~is_ok).select("original.*", "verdict")
+    run.outputs.table("processed_quarantine").overwrite(rejected)
+    accepted = checked.where(is_ok).select(*HISTORY, *FORM_FEATURES)
+    processed = run.outputs.table("processed").overwrite(accepted)
+    placing = [*START, "row_index", "split", "is_podium", "circuit_slot"]
+    return processed.join(store_splits(run).rows.select(*placing), START)
+
+
 def repair_constructor_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -114,11 +143,16 @@ def archived_starts(feeds: Feeds) -> DataFrame:
 def check_archive(lines: DataFrame) -> DataFrame:
     """Each line's typed values and ``verdict``, and its ``original`` text unless it is ``ok``.
 
-    Of several lines for one start, the last is kept and the others are ``repeated``.
+    Of several lines for one start, the last is kept and the others are ``repeated``. Lines with
+    a team id were written by a program, whose computed numbers may have signs and exponents.
     """
+    values = {name: _converted(name) for name in ARCHIVE_COLUMNS}
+    if "constructor_id" in lines.columns:
+        given = [name for name in _COMPUTED if name in lines.columns]
+        values |= {name: parse_number(F.col(name), _COMPUTED[name]) for name in given}
     typed = lines.select(
         "row_id",
-        *(_converted(name).alias(name) for name in ARCHIVE_COLUMNS),
+        *(value.alias(name) for name, value in values.items()),
         F.struct(*lines.columns).alias("original"),
     )
     verdict = (

@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.domain import HISTORY_SEASONS, RACE, START, Seasons
+from gridform.domain import HISTORY_SEASONS, RACE, START, Seasons, since_race
 from gridform.functions.durations import parse_duration
 from gridform.functions.race_ids import format_race_id, parse_race_id
 from gridform.functions.racing import best_segment_time
-from gridform.operators.codes import with_sorted_codes
+from gridform.operators.codes import sorted_dictionary, with_codes
 from gridform.operators.joins import lookup
 from gridform.operators.sizing import reusable
 from gridform.plans.laps.summary import with_lap_figures
@@ -17,7 +17,7 @@ from gridform.plans.run import Run
 from gridform.sources.feeds import Feeds
 from gridform.sources.literals import literal_rows
 from gridform.sources.schemas import HISTORY, HISTORY_DURATIONS, ddl, require_columns
-from gridform.sources.scratch import scratch_scope
+from gridform.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +41,11 @@ def build_race_history(
 @scratch_scope()
 def store_history(run: Run) -> DataFrame:
     run.feeds.check(*SESSION_TABLES)
+    sources = run.sources(SESSION_TABLES)
+    for name in SESSION_TABLES:
+        if (unreadable := run.feeds.table(name).unreadable()) is not None:
+            if lines := run.outputs.table(f"{name}_unreadable").overwrite(unreadable).count():
+                log.warning("%d lines of %s have unreadable keys and are set aside", lines, name)
     complete = F.col("has_race") & F.col("has_qualifying")
     report = run.outputs.table("history_events")
     events = report.overwrite(event_sessions(run.feeds, run.seasons))
@@ -52,13 +57,41 @@ def store_history(run: Run) -> DataFrame:
         return literal_rows(run.spark, [], ddl(HISTORY))
     starts = with_lap_figures(_qualified_results(run.feeds, run.seasons), run.feeds.read("laps"))
     loaded = reusable(_in_races(run.feeds, starts, events.where(complete)))
-    history = with_sorted_codes(loaded, "team", "constructor_id")
-    return run.outputs.table("history").overwrite(history.select(*HISTORY))
+    teams = run.outputs.table("history_teams")
+    codes = teams.overwrite(sorted_dictionary(loaded, "team", "constructor_id"))
+    history = with_codes(loaded, codes, "team", "constructor_id").select(*HISTORY)
+    facts = {"sources": sources, "seasons": run.seasons, "teams": teams.require().name}
+    return run.outputs.table("history").overwrite(history, **facts)
 
 
 def stored_history(run: Run) -> DataFrame:
+    """The stored history. One whose feeds have changed is built again, for the same seasons."""
     table = run.outputs.table("history")
-    return conform_history(table.read()) if table.exists() else store_history(run)
+    if run.is_fresh("history"):
+        return conform_history(table.read())
+    if table.exists():
+        run.seasons = Seasons(*table.require().facts["seasons"])
+    return store_history(run)
+
+
+def update_history(run: Run, races: DataFrame) -> None:
+    """Bring just these races of the stored history up to date, reading only their laps.
+
+    The whole history is built again if it has other seasons, or if a new team renumbers the rest.
+    """
+    table, teams = run.outputs.table("history"), run.outputs.table("history_teams")
+    facts = table.require().facts if table.current() else {}
+    if facts.get("seasons") == list(run.seasons) and facts["teams"] == teams.require().name:
+        since = since_race(*races.agg(F.min(F.struct(*RACE))).first()[0])
+        feeds = run.feeds.narrowed(
+            SESSION_TABLES, lambda rows: lookup(rows.where(since), races, RACE, "semi")
+        )
+        rows = with_codes(history_rows(feeds, run.seasons), teams.read(), "team", "constructor_id")
+        rows = materialize(rows)
+        if rows.where(F.col("team").isNotNull() & (F.col("constructor_id") == 0)).isEmpty():
+            table.upsert(rows.select(*HISTORY), START, seasons=run.seasons, teams=facts["teams"])
+            return
+    store_history(run)
 
 
 def history_rows(

@@ -16,4 +16,4 @@ JOIN real_races USING (season, round_number)
 JOIN (SELECT DISTINCT season, round_number FROM current_qualifying) USING (season, round_number)
 LEFT JOIN current_qualifying q USING (season, round_number, driver)
 LEFT JOIN lap_summary USING (season, round_number, driver)
-WHERE season BETWEEN 2022 AND 2025
+WHERE season BETWEEN 2022 AND (FROM last_season)

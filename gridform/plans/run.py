@@ -1,5 +1,7 @@
 """What the stages of one run have in common."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 from gridform.domain import HISTORY_SEASONS, Seasons
@@ -11,7 +13,8 @@ class Run:
     """The input tables, the output folder and the seasons that the history covers.
 
     Stages come in pairs. ``store_x`` computes an output and replaces the stored one. ``stored_x``
-    reads it, and falls back on ``store_x`` if the output folder does not have it yet.
+    reads it, and falls back on ``store_x`` if the output folder does not have it yet, or has it
+    from inputs that have changed since.
     """
 
     def __init__(
@@ -25,3 +28,27 @@ class Run:
         self.feeds = Feeds(spark, data_dir)
         self.outputs = Workspace(spark, output_dir)
         self.seasons = seasons
+
+    def sources(self, inputs: Iterable[str] = (), outputs: Iterable[str] = ()) -> dict:
+        """The present state of some input tables and outputs, for a stage to store as a fact."""
+        versions = {name: self.outputs.output(name).current() for name in outputs}
+        return {
+            "inputs": {name: self.feeds.fingerprint(name) for name in inputs},
+            "outputs": {name: version.name for name, version in versions.items() if version},
+        }
+
+    def is_fresh(self, name: str) -> bool:
+        """Whether an output exists and nothing that it was made from has changed.
+
+        An input table that this run lacks is taken as unchanged.
+        """
+        output = self.outputs.output(name)
+        if not output.exists():
+            return False
+        then = output.require().facts.get("sources") or self.sources()
+        now = self.sources(then["inputs"], then["outputs"])
+        return (
+            all(state in (None, then["inputs"][table]) for table, state in now["inputs"].items())
+            and now["outputs"] == then["outputs"]
+            and all(map(self.is_fresh, then["outputs"]))
+        )

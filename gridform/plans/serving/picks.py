@@ -5,32 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.domain import RACE
+from gridform.domain import RACE, SEASONS_TO_DATE, Seasons, since_race
+from gridform.functions.race_ids import is_race
 from gridform.models.saved import Model, saved_model
 from gridform.operators.joins import lookup
 from gridform.operators.ranking import with_picks
 from gridform.operators.sizing import reusable
-from gridform.plans.form.features import stored_processed
+from gridform.plans.form.features import processed_rows
 from gridform.plans.run import Run
 from gridform.plans.serving.prediction_input import (
     ENTRANT,
     entrant_features,
+    known_circuit,
     stored_prediction_input,
 )
 from gridform.plans.serving.sheets import sheets_from_qualifying
+from gridform.sources.feeds import Feeds
 from gridform.sources.scratch import materialize, scratch_scope
 
 
 def predict_winners(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    race_id: str | None = None,
 ) -> DataFrame:
     """Score all entrants with the saved model and pick the favourites of each race.
 
     ``win_probability`` is, despite its customary name, the probability of a podium. All entrants,
     picked or not, are stored with their features as ``predictions`` and ``predictions_csv``.
+    With a ``race_id``, only that race is served.
     """
     run = Run(spark, data_dir, output_dir)
-    return store_predictions(run, saved_model(run.feeds, model_dir)).select(
+    return store_predictions(run, saved_model(run.feeds, model_dir), race_id).select(
         *ENTRANT,
         "driver_name",
         "win_probability",
@@ -41,16 +49,25 @@ def predict_winners(
 
 
 def next_race_picks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    race_id: str | None = None,
+    seasons: Seasons = SEASONS_TO_DATE,
 ) -> DataFrame:
-    """Announce the favourites of every race that has been qualified for but has no results yet.
+    """Announce the favourites of ``race_id``, or of all races after the last one with results.
 
-    The entry sheets are made from the qualifying results, so nobody has to type them in.
+    The entry sheets are made from the qualifying results, so nobody has to type them in. Form
+    comes from all results up to the race, those of the running season included.
     """
-    run = Run(spark, data_dir, output_dir)
-    already_run = run.feeds.read("race_results").select(*RACE).distinct()
-    sheets = materialize(lookup(sheets_from_qualifying(run.feeds), already_run, RACE, "anti"))
-    return pick_from_sheets(run, sheets, saved_model(run.feeds, model_dir)).select(
+    feeds = Feeds(spark, data_dir)
+    wanted = is_race(race_id)
+    if race_id is None:
+        if last_run := feeds.read("race_results").agg(F.max(F.struct(*RACE))).first()[0]:
+            wanted = since_race(last_run.season, last_run.round_number + 1)
+    sheets = materialize(sheets_from_qualifying(feeds).where(wanted))
+    processed, model = reusable(processed_rows(feeds, seasons)), saved_model(feeds, model_dir)
+    return pick_from_sheets(feeds, sheets, processed, model).select(
         "race_id",
         "pick_number",
         "driver_id",
@@ -61,20 +78,22 @@ def next_race_picks(
 
 
 def pick_from_sheets(
-    run: Run, sheets: DataFrame, model: Model, sheet: Sequence[str] = ("race_id",)
+    feeds: Feeds,
+    sheets: DataFrame,
+    processed: DataFrame,
+    model: Model,
+    sheet: Sequence[str] = ("race_id",),
 ) -> DataFrame:
-    """The picks for a few sheets. Only their entrants' part of the processed table is shuffled."""
-    entered = sheets.select("driver_id").distinct()
-    careers = lookup(stored_processed(run), entered, ["driver_id"], "semi")
-    entrants = entrant_features(sheets, careers, sheet)
+    """The picked entrants of some sheets."""
+    entrants = entrant_features(sheets, processed, sheet)
     encoded = entrants.withColumn("circuit_slot", model.layout.circuit_slot())
-    scored = pick_entrants(encoded, model, run.feeds.read("driver_codes"), sheet)
+    scored = pick_entrants(encoded, model, feeds.read("driver_codes"), sheet)
     return scored.dropna(subset="pick_number")
 
 
 @scratch_scope()
-def store_predictions(run: Run, model: Model) -> DataFrame:
-    entrants = stored_prediction_input(run, model.layout).drop("circuit_indicators")
+def store_predictions(run: Run, model: Model, race_id: str | None = None) -> DataFrame:
+    entrants = stored_prediction_input(run, model.layout, race_id).drop("circuit_indicators")
     picked = pick_entrants(entrants, model, run.feeds.read("driver_codes"))
     predictions = run.outputs.table("predictions").overwrite(picked)
     run.outputs.csv("predictions_csv").overwrite(predictions)
@@ -84,14 +103,10 @@ def store_predictions(run: Run, model: Model) -> DataFrame:
 def pick_entrants(
     entrants: DataFrame, model: Model, driver_codes: DataFrame, sheet: Sequence[str] = ("race_id",)
 ) -> DataFrame:
-    """Add ``driver_name``, ``win_probability``, ``pick_number`` and ``is_fallback``.
-
-    The model is told only of circuits that have a ``circuit_slot``.
-    """
-    known_circuit = F.when(F.col("circuit_slot").isNotNull(), F.col("circuit_name"))
-    inputs = entrants.withColumns({"listed": F.col("circuit_name"), "circuit_name": known_circuit})
+    """Add ``driver_name``, ``win_probability``, ``pick_number`` and ``is_fallback``."""
+    circuits = {"listed": F.col("circuit_name"), "circuit_name": known_circuit()}
     scored = (
-        model.score(inputs)
+        model.score(entrants.withColumns(circuits))
         .withColumn("circuit_name", F.col("listed"))
         .select(*entrants.columns, F.col("probability").alias("win_probability"))
     )

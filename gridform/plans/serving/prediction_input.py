@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.domain import HISTORY_SEASONS, NUMERIC_FEATURES, RACE, Seasons
@@ -16,12 +16,16 @@ from gridform.operators.joins import lookup
 from gridform.operators.medians import fill_with_group_medians
 from gridform.operators.reshape import labelled_rows
 from gridform.parallel import together
+from gridform.plans.datasets.splits import stored_splits
 from gridform.plans.form.features import processed_rows, stored_processed
 from gridform.plans.run import Run
 from gridform.plans.serving.sheets import is_usable, sheet_entrants
 from gridform.plans.serving.snapshots import form_snapshots
+from gridform.session import case_sensitive
+from gridform.sources.csv_files import read_csv
 from gridform.sources.feeds import Feeds
 from gridform.sources.literals import literal_rows
+from gridform.sources.schemas import HISTORY
 from gridform.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -30,15 +34,43 @@ ENTRANT = ["race_id", "driver_id"]
 
 
 def build_prediction_input(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, race_id: str | None = None
 ) -> DataFrame:
     """Build every entrant's features from the history before their race, for the saved model.
 
     They are stored as ``prediction_input``. Sheet rows that name no driver or no proper race are
-    set aside in ``entry_sheets_quarantine``.
+    set aside in ``entry_sheets_quarantine``. With a ``race_id``, only that race's sheet is read.
     """
     run = Run(spark, data_dir, output_dir)
-    return store_prediction_input(run, saved_layout(run.feeds)).drop("circuit_indicators")
+    return store_prediction_input(run, saved_layout(run.feeds), race_id).drop("circuit_indicators")
+
+
+def export_serving_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, race_id: str | None = None
+) -> DataFrame:
+    """Write the entrants to ``serving_csv`` with the input columns of ``export_training_csv``.
+
+    A model trained elsewhere on those matrices can score the files as they are. Returned is what
+    they hold, with the indicators reduced to their number and the one that is set.
+    """
+    run = Run(spark, data_dir, output_dir)
+    layout = stored_splits(run).layout
+    entrants = materialize(_encoded_entrants(run, layout, race_id), case_sensitive(spark))
+    _warn_of_unknown_circuits(entrants)
+    matrix = entrants.select(*ENTRANT, *layout.named_inputs())
+    folder = run.outputs.csv("serving_csv").overwrite(matrix)
+
+    names = layout.names[len(NUMERIC_FEATURES) :]
+    numbers = {name: HISTORY[name] for name in ENTRANT} | dict.fromkeys(NUMERIC_FEATURES, "double")
+    indicators = {f"indicator_{slot}": "int" for slot in range(len(names))}
+    place = F.array_position(F.array(*indicators).cast("array<int>"), 1)
+    slot = (F.nullif(place, F.lit(0)) - 1).cast("int")
+    return read_csv(spark, folder, numbers | indicators, check_header=False).select(
+        *numbers,
+        F.lit(len(names)).alias("indicator_count"),
+        F.get(F.lit(names).cast("array<string>"), slot).alias("indicator_name"),
+        slot.alias("circuit_slot"),
+    )
 
 
 def train_serve_skew(
@@ -76,30 +108,24 @@ def train_serve_skew(
 
 
 @scratch_scope()
-def store_prediction_input(run: Run, layout: InputLayout) -> DataFrame:
-    sheets = run.feeds.read("entry_sheets")
-    processed, _ = together(
-        run.spark,
-        lambda: stored_processed(run),
-        lambda: run.outputs.table("entry_sheets_quarantine").overwrite(sheets.where(~is_usable())),
-    )
-    encoded = entrant_features(sheets, processed).withColumns(
-        {"circuit_slot": layout.circuit_slot(), "circuit_indicators": layout.circuit_indicators()}
+def store_prediction_input(run: Run, layout: InputLayout, race_id: str | None = None) -> DataFrame:
+    entrants = _encoded_entrants(run, layout, race_id)
+    stored = run.outputs.table("prediction_input").overwrite(
+        entrants.withColumn("circuit_indicators", layout.circuit_indicators()),
+        request=[layout.slots, race_id],
+        sources=run.sources(["entry_sheets"], ["processed"]),
     )
-    stored = run.outputs.table("prediction_input").overwrite(encoded, slots=layout.slots)
-    at_unknown = stored.where(F.col("circuit_slot").isNull())
-    entrants, example = at_unknown.agg(F.count("*"), F.max("circuit_name")).first()
-    if entrants:
-        log.warning("%d entrants race at circuits unknown to the model, like %r", entrants, example)
+    _warn_of_unknown_circuits(stored)
     return stored
 
 
-def stored_prediction_input(run: Run, layout: InputLayout) -> DataFrame:
-    """The stored input, provided that it was encoded for this layout."""
+def stored_prediction_input(run: Run, layout: InputLayout, race_id: str | None = None) -> DataFrame:
+    """The stored input, provided that it is fresh and was made for this layout and race."""
     table = run.outputs.table("prediction_input")
-    if table.exists() and table.require().facts["slots"] == layout.slots:
-        return table.read()
-    return store_prediction_input(run, layout)
+    if run.is_fresh("prediction_input"):
+        if table.require().facts.get("request") == [layout.slots, race_id]:
+            return table.read()
+    return store_prediction_input(run, layout, race_id)
 
 
 def entrant_features(
@@ -110,9 +136,10 @@ def entrant_features(
     Form comes from the car number's starts strictly before the race. What is still missing then,
     as for a newcomer, takes the median of the sheet's other entrants.
     """
+    entered = sheets.select("driver_id").distinct()
     with_form = join_latest_before(
         sheet_entrants(sheets, sheet).withColumns(parse_race_id(F.col("race_id"))),
-        form_snapshots(processed),
+        form_snapshots(lookup(processed, entered, ["driver_id"], "semi")),
         key="driver_id",
         time=RACE,
         sequence="position",
@@ -123,3 +150,27 @@ def entrant_features(
     )
     filled = fill_with_group_medians(features, sheet, NUMERIC_FEATURES)
     return filled.withColumns(flushed(*NUMERIC_FEATURES))
+
+
+def known_circuit() -> Column:
+    """An entrant's circuit as the model is told it: null unless it has a ``circuit_slot``."""
+    return F.when(F.col("circuit_slot").isNotNull(), F.col("circuit_name"))
+
+
+def _encoded_entrants(run: Run, layout: InputLayout, race_id: str | None) -> DataFrame:
+    sheets = run.feeds.read("entry_sheets")
+    if race_id is not None:
+        sheets = sheets.where(F.col("race_id") == race_id)
+    processed, _ = together(
+        run.spark,
+        lambda: stored_processed(run),
+        lambda: run.outputs.table("entry_sheets_quarantine").overwrite(sheets.where(~is_usable())),
+    )
+    return entrant_features(sheets, processed).withColumn("circuit_slot", layout.circuit_slot())
+
+
+def _warn_of_unknown_circuits(entrants: DataFrame) -> None:
+    at_unknown = entrants.where(F.col("circuit_slot").isNull())
+    count, example = at_unknown.agg(F.count("*"), F.max("circuit_name")).first()
+    if count:
+        log.warning("%d entrants race at circuits unknown to the model, like %r", count, example)

@@ -15,7 +15,8 @@ WITH lines AS (
         coalesce(q3, q2, q1) / 1e6
     FROM current_qualifying
     JOIN real_races USING (season, round_number)
-    ANTI JOIN race_results USING (season, round_number)
+    WHERE [season, round_number]
+        > (SELECT coalesce(max([season, round_number]), []) FROM race_results)
 )
 SELECT source, race_id, driver_id, circuit_name,
     try_cast(race_id[:4] AS INT) AS race_season,

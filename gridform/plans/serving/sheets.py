@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from gridform.domain import RACE
 from gridform.functions.durations import to_seconds
-from gridform.functions.numbers import finite_or_null, whole_quotient
-from gridform.functions.race_ids import format_race_id, is_well_formed, parse_race_id
+from gridform.functions.numbers import finite_or_null
+from gridform.functions.race_ids import format_race_id, is_race, is_well_formed, parse_race_id
 from gridform.functions.racing import last_segment_time
 from gridform.models.saved import saved_layout
 from gridform.operators.groups import grouped, nulls_last
 from gridform.operators.joins import lookup
 from gridform.operators.medians import fill_with_group_medians
-from gridform.operators.sizing import max_group_rows
 from gridform.plans.run import Run
 from gridform.sources.feeds import Feeds
 from gridform.sources.schemas import SHEET_HEADERS
@@ -22,20 +21,18 @@ from gridform.sources.scratch import materialize
 
 
 def export_entry_sheets(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, race_id: str | None = None
 ) -> DataFrame:
-    """Write every race's entry sheet, in grid order, to ``entry_sheets_csv``.
+    """Write the entry sheet of ``race_id``, or of all races, to ``entry_sheets_csv``.
 
-    The time is that of the last segment reached, in seconds. A race stays in one file, unless it
-    is too large for one task and runs on into the next.
+    A race stays in one file, in grid order. Times are of the last segment reached, in seconds.
     """
     run = Run(spark, data_dir, output_dir)
-    qualifiers = sheets_from_qualifying(run.feeds)
+    qualifiers = sheets_from_qualifying(run.feeds).where(is_race(race_id))
     in_grid_order = grouped(qualifiers, *RACE).ordered_by(*nulls_last("grid_position"), "row_id")
     lines = materialize(in_grid_order.numbered("sheet_line").rows())
-    page = whole_quotient(F.col("sheet_line") - 1, max_group_rows(spark))
     run.outputs.csv("entry_sheets_csv").overwrite(
-        lines.repartitionByRange(*RACE, page)
+        lines.repartitionByRange(*RACE)
         .sortWithinPartitions(*RACE, "sheet_line")
         .select(*(F.col(name).alias(header) for name, header in SHEET_HEADERS.items()))
     )

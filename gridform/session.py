@@ -26,6 +26,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A sibling session that tells apart columns, such as circuits, that differ only in case."""
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    return exact
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside a ``with`` block, those of some runtime settings that the session lacks."""

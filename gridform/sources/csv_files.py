@@ -14,8 +14,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Fields may span lines, so each file is read by one task. Its header must match the schema.
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+# Each file's header must match the schema.
+READ_OPTIONS = {**_DIALECT, "enforceSchema": False}
 
 
 def write_csv(rows: DataFrame, folder: str, mode: str = "append") -> None:
@@ -27,7 +27,7 @@ def read_csv(
     spark: SparkSession, folder: str, schema: Schema, check_header: bool = True
 ) -> DataFrame:
     """Read exactly what ``write_csv`` wrote. A value that does not fit the schema raises."""
-    reader = spark.read.schema(ddl(schema)).options(**READ_OPTIONS)
+    reader = spark.read.schema(ddl(schema)).options(**READ_OPTIONS, multiLine=True)
     return reader.csv(folder, lineSep="\n", mode="FAILFAST", enforceSchema=not check_header)
 
 

@@ -1,5 +1,10 @@
 """The input tables, and the current rows of those that deliver repeats and corrections."""
 
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +14,7 @@ from gridform.operators.joins import lookup
 from gridform.operators.revisions import latest
 from gridform.parallel import side_by_side
 from gridform.sources.files import SharedPath
-from gridform.sources.input_table import InputTable
+from gridform.sources.input_table import InputTable, locate
 
 
 class Feeds:
@@ -30,6 +35,11 @@ class Feeds:
         """Raise unless the tables are there and have all their required columns."""
         side_by_side(self.spark, self.table, [name for name in names if name not in self._tables])
 
+    def fingerprint(self, name: str) -> list[int] | None:
+        """Numbers that change when a table's files do; None if the table is not there."""
+        path = locate(self.folder, name)
+        return path.fingerprint() if path else None
+
     def read(self, name: str) -> DataFrame:
         """A table as delivered, in its declared schema."""
         return self._substitutes[name] if name in self._substitutes else self.table(name).read()
@@ -41,6 +51,12 @@ class Feeds:
         """Let ``read`` give these rows for a table, such as the part of it received so far."""
         self._substitutes[name] = rows
 
+    def narrowed(self, names: Iterable[str], narrow: Callable[[DataFrame], DataFrame]) -> Feeds:
+        """These feeds with only a part of the rows of some tables."""
+        part = copy(self)
+        part._substitutes = self._substitutes | {name: narrow(self.read(name)) for name in names}
+        return part
+
     def races(self) -> DataFrame:
         """The scheduled races that are not tests, with their ``circuit_name``."""
         real = self.read("race_schedule").where(~F.col("is_testing"))

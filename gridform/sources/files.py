@@ -39,7 +39,8 @@ class SharedPath:
     def fingerprint(self) -> list[int]:
         """Numbers that change when files under this path are added or replaced."""
         content = self._files.getContentSummary(self._path)
-        modified = self._files.getFileStatus(self._path).getModificationTime()
+        entries = [self._files.getFileStatus(self._path), *self._files.listStatus(self._path)]
+        modified = max(entry.getModificationTime() for entry in entries)
         return [content.getFileCount(), content.getLength(), modified]
 
     def read_text(self) -> str:
@@ -63,6 +64,11 @@ class SharedPath:
         if not self._files.rename(draft, self._path):
             raise OSError(f"could not create {self}")
 
+    def move_to(self, target: SharedPath) -> None:
+        """Give this file or folder a path that is not yet in use."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
     def create_folder(self) -> OwnFolder:
         """Make this folder, which must be new."""
         if self.exists() or not self._files.mkdirs(self._path):

@@ -1,27 +1,50 @@
 """One input table: finding its files, checking its columns, reading it in its declared schema."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+import operator
+from collections.abc import Iterable
+from functools import cached_property, reduce
+
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from gridform.operators.indexing import index_table
 from gridform.sources.csv_files import READ_OPTIONS, from_text
 from gridform.sources.files import SharedPath
-from gridform.sources.schemas import INPUT_TABLES, OPTIONAL_COLUMNS, ddl, require_columns
+from gridform.sources.schemas import (
+    INPUT_TABLES,
+    KEY_NUMBERS,
+    OPTIONAL_COLUMNS,
+    SINGLE_LINE_TABLES,
+    MissingColumnsError,
+    Schema,
+    ddl,
+    require_columns,
+)
+from gridform.sources.scratch import outside_scopes
+
+Reader = DataFrameReader | DataStreamReader
+
+
+def locate(folder: SharedPath, name: str) -> SharedPath | None:
+    """``<name>.parquet``, or failing that ``<name>.csv``; each one file or a folder of files."""
+    paths = (folder / f"{name}.{kind}" for kind in ("parquet", "csv"))
+    return next((path for path in paths if path.exists()), None)
 
 
 class InputTable:
-    """``<name>.parquet``, or failing that ``<name>.csv``; each one file or a folder of files.
+    """Column names may be padded or in other case, and extra columns are ignored.
 
-    Column names may be padded or in other case, and extra columns are ignored. A CSV file
-    without ``row_id`` is numbered in the order of its lines.
+    CSV lines without ``row_id`` are numbered by file name, then line, so a later file corrects an
+    earlier one. Lines whose key numbers cannot be read are left out; ``unreadable`` gives them.
     """
 
     def __init__(self, folder: SharedPath, name: str):
-        found = [kind for kind in ("parquet", "csv") if (folder / f"{name}.{kind}").exists()]
-        if not found:
+        self.path = locate(folder, name)
+        if self.path is None:
             raise FileNotFoundError(f"{folder} has neither {name}.parquet nor {name}.csv")
-        self._format, self._declared = found[0], INPUT_TABLES[name]
-        self.path = folder / f"{name}.{self._format}"
+        self._name, self._declared = name, INPUT_TABLES[name]
+        self._format = str(self.path).rpartition(".")[2]
         # The file stream source takes a folder or a pattern, but not a lone file.
         self._pattern = folder / f"{{{name}.{self._format}}}"
 
@@ -31,34 +54,71 @@ class InputTable:
         optional = OPTIONAL_COLUMNS | ({"row_id"} if self._format == "csv" else set())
         require_columns(self._own_names, [c for c in self._declared if c not in optional], name)
 
-    def read(self) -> DataFrame:
-        return self._load(self.path.spark.read, self.path)
+    def read(self, if_present: Iterable[str] = ()) -> DataFrame:
+        """The declared columns and, as text, those of ``if_present`` that CSV files have."""
+        if self._format == "parquet":
+            return self._scan(self.path.spark.read, self.path)
+        extra = {name: "string" for name in if_present if name in self._own_names}
+        return self._typed(self._numbered_lines, {**self._declared, **extra})
+
+    def unreadable(self) -> DataFrame | None:
+        """The CSV lines that ``read`` and ``stream`` leave out, as text. None for Parquet."""
+        if self._format == "parquet":
+            return None
+        lines = self._numbered_lines.where(~self._has_keys())
+        return lines.select(*(name for name in self._declared if name in lines.columns))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first."""
+        if "row_id" in self._declared and "row_id" not in self._own_names:
+            raise MissingColumnsError(
+                f"{self._name} needs a row_id column to be streamed: files may arrive in any order,"
+                " so only it can tell a correction from the row that it corrects"
+            )
         reader = self.path.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._load(reader, self.path if self.path.is_folder() else self._pattern)
+        rows = self._scan(reader, self.path if self.path.is_folder() else self._pattern)
+        return rows if self._format == "parquet" else self._typed(rows, self._declared)
+
+    @cached_property
+    def _numbered_lines(self) -> DataFrame:
+        lines = self._scan(self.path.spark.read, self.path)
+        if "row_id" in self._own_names or "row_id" not in self._declared:
+            return lines
+        order = {
+            "_file": F.input_file_name(),
+            "_block": F.input_file_block_start(),
+            "_line": F.monotonically_increasing_id(),
+        }
+        with outside_scopes():
+            numbered, _ = index_table(lines.withColumns(order), list(order), "row_id")
+        return numbered.withColumn("row_id", (F.col("row_id") + 1).cast("string"))
 
-    def _configured(self, reader: DataFrameReader | DataStreamReader):
-        return reader.format(self._format).options(**READ_OPTIONS if self._format == "csv" else {})
+    def _configured(self, reader: Reader) -> Reader:
+        if self._format == "parquet":
+            return reader.format("parquet")
+        spans_lines = self._name not in SINGLE_LINE_TABLES
+        return reader.format("csv").options(**READ_OPTIONS, multiLine=spans_lines)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, path: SharedPath) -> DataFrame:
+    def _scan(self, reader: Reader, path: SharedPath) -> DataFrame:
+        """Parquet in the declared schema, or those CSV fields as text that have plain names."""
         reader = self._configured(reader)
-        if self._format == "csv":
-            as_text = ddl(dict.fromkeys(self._own_names.values(), "string"))
-            return self._typed(reader.schema(as_text).load(str(path)).toDF(*self._own_names))
-        schema = {self._own_names.get(name, name): kind for name, kind in self._declared.items()}
-        return reader.schema(ddl(schema)).load(str(path)).toDF(*self._declared)
-
-    def _typed(self, texts: DataFrame) -> DataFrame:
-        columns = {}
-        for name, data_type in self._declared.items():
-            if name in self._own_names:
-                columns[name] = from_text(F.col(name), data_type)
-            elif name == "row_id":
-                columns[name] = F.monotonically_increasing_id() + 1
-            else:
-                columns[name] = F.lit(None).cast(data_type)
-        return texts.withColumns(columns).select(*columns)
+        if self._format == "parquet":
+            schema = {self._own_names.get(name, name): t for name, t in self._declared.items()}
+            return reader.schema(ddl(schema)).load(str(path)).toDF(*self._declared)
+        as_text = ddl(dict.fromkeys(self._own_names.values(), "string"))
+        lines = reader.schema(as_text).load(str(path)).toDF(*self._own_names)
+        return lines.select(*filter(str.isidentifier, self._own_names))
+
+    def _typed(self, lines: DataFrame, schema: Schema) -> DataFrame:
+        values = (
+            (from_text(F.col(name), kind) if name in lines.columns else F.lit(None).cast(kind))
+            for name, kind in schema.items()
+        )
+        return lines.where(self._has_keys()).select(*values).toDF(*schema)
+
+    def _has_keys(self) -> Column:
+        keys = [(name, kind) for name, kind in self._declared.items() if name in KEY_NUMBERS]
+        read = (from_text(F.col(name), kind).isNotNull() for name, kind in keys if kind != "string")
+        return reduce(operator.and_, read, F.lit(True))

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Mapping
 
+from gridform.domain import FORM_FEATURES
+
 Schema = Mapping[str, str]
 
 _SESSION_RESULT = {
@@ -15,6 +17,22 @@ _SESSION_RESULT = {
     "place": "int",
 }
 
+_HISTORY_LINE = {
+    "row_id": "bigint",
+    "driver_id": "string",
+    "driver": "string",
+    "constructor": "string",
+    "finish_position": "string",
+    "status": "string",
+    "grid_position": "string",
+    "qualifying_time": "string",
+    "fastest_lap_time": "string",
+    "pit_stop_duration": "string",
+    "season": "string",
+    "circuit_name": "string",
+    "race_id": "string",
+}
+
 INPUT_TABLES: dict[str, Schema] = {
     "race_schedule": {
         "season": "int",
@@ -47,21 +65,8 @@ INPUT_TABLES: dict[str, Schema] = {
         "pit_out_time": "bigint",
         "ended_at": "timestamp",
     },
-    "history_archive": {
-        "row_id": "bigint",
-        "driver_id": "string",
-        "driver": "string",
-        "constructor": "string",
-        "finish_position": "string",
-        "status": "string",
-        "grid_position": "string",
-        "qualifying_time": "string",
-        "fastest_lap_time": "string",
-        "pit_stop_duration": "string",
-        "season": "string",
-        "circuit_name": "string",
-        "race_id": "string",
-    },
+    "history_archive": _HISTORY_LINE,
+    "processed": _HISTORY_LINE | dict.fromkeys(["constructor_id", *FORM_FEATURES], "string"),
     "entry_sheets": {
         "row_id": "bigint",
         "driver_id": "bigint",
@@ -92,6 +97,12 @@ INPUT_TABLES: dict[str, Schema] = {
 # These read as null where a source does not supply them. The team name then stands in for the id.
 OPTIONAL_COLUMNS = {"team_id", "steward_note", "starts_at", "published_at", "issued_at"}
 
+# A CSV line is set aside if one of these numbers, where its table has them, cannot be read.
+KEY_NUMBERS = {"row_id", "season", "round_number", "lap_number", "file_id"}
+
+# No text of these tables holds a line break, so several tasks can share one CSV file.
+SINGLE_LINE_TABLES = {"race_schedule", "laps", "forecasts", "entry_sheets", "driver_codes"}
+
 HISTORY: Schema = {
     "season": "int",
     "round_number": "bigint",

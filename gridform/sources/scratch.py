@@ -68,6 +68,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def outside_scopes() -> Iterator[None]:
+    """Let the tables materialized in a block outlast any scope that surrounds it."""
+    token = _scope.set(None)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint: cheaper than ``materialize`` for state that a loop reads whole."""
     shared_folder(rows.sparkSession)

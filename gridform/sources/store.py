@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridform.operators.reshape import union_by_name
+from gridform.operators.revisions import latest
 from gridform.sources.csv_files import write_csv
 from gridform.sources.files import OwnFolder, SharedPath
 from gridform.sources.literals import literal_rows
@@ -34,6 +36,7 @@ from gridform.sources.scratch import new_folder
 log = logging.getLogger(__name__)
 
 _COMMIT = "_commit.json"
+MAX_PATCHES = 8
 
 
 @dataclass
@@ -94,27 +97,58 @@ class Output:
         needed = set()
         for version in filter(None, versions):
             needed.update([version.name, *version.facts.get("partitions", {}).values()])
+            needed.update(version.facts.get("layers", []))
         for name in self._written.keys() - needed:
             self._written.pop(name).remove()
 
 
 class CsvExport(Output):
-    """CSV files for people and for other tools."""
+    """CSV files for people and for other tools. The folder ``<name>`` holds just the current ones.
+
+    They are written beside it, under ``_<name>``, and moved in when complete. The export that
+    they replace is kept there.
+    """
+
+    def __init__(self, workspace: Workspace, name: str):
+        super().__init__(workspace, f"_{name}")
+        self.path = workspace.folder / name
 
     def overwrite(self, rows: DataFrame) -> str:
         """Replace the export and return the folder that holds its files."""
         with self.replacing() as version:
-            write_csv(rows, str(version.folder))
-        return str(version.folder)
+            draft = version.folder / "draft"
+            write_csv(rows, str(draft))
+            if self.path.exists():
+                self.path.move_to(self.folder / f"before-{version.name}")
+            draft.move_to(self.path)
+        return str(self.path)
 
 
 class Table(Output):
-    """A Parquet table that is replaced whole."""
+    """A Parquet table that is replaced whole, or patched by versions with just the changed rows."""
 
     def read(self) -> DataFrame:
         """The current rows, read with the schema that was declared when they were stored."""
         version = self.require()
-        return self.folder.spark.read.schema(_schema_of(version)).parquet(str(version.folder))
+        reader = self.folder.spark.read.schema(_schema_of(version))
+        layers = version.facts.get("layers", [version.name])
+        whole, *patches = (reader.parquet(str(self.folder / name)) for name in layers)
+        return _patched(whole, patches, version.facts["key"]) if patches else whole
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], **facts) -> DataFrame:
+        """Insert or replace rows by their non-null ``key``, leaving the stored files as they are.
+
+        After ``MAX_PATCHES`` of these, the next one writes the table afresh.
+        """
+        previous = self.require()
+        layers = previous.facts.get("layers", [previous.name])
+        if len(layers) > MAX_PATCHES:
+            return self.overwrite(_patched(self.read(), [rows], key), **facts)
+        with self.replacing() as version:
+            rows.write.mode("append").parquet(str(version.folder))
+            version.facts.update(facts, schema=previous.facts["schema"], key=list(key))
+            version.facts["layers"] = [*layers, version.name]
+        return self.read()
 
     def overwrite(self, rows: DataFrame, partition_by: Iterable[str] = (), **facts) -> DataFrame:
         """Replace the table, commit ``facts`` together with it, and return the stored rows."""
@@ -199,3 +233,10 @@ class Workspace:
 
 def _schema_of(version: Version) -> StructType:
     return StructType.fromJson(version.facts["schema"])
+
+
+def _patched(whole: DataFrame, patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    numbered = [patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches)]
+    changed = latest(union_by_name(numbered), key, "_patch").drop("_patch")
+    unchanged = whole.join(union_by_name(patches).select(*key), list(key), "anti")
+    return unchanged.unionByName(changed).select(*whole.columns)

@@ -1,21 +1,25 @@
 """Plain SQL that states what the jobs return, for readers and for the tests to compare with.
 
 The ``.sql`` files lie beside the jobs. They are written for DuckDB, with the input tables as
-views, and favour clarity over speed. Two header lines have a meaning:
+views, and favour clarity over speed. Three header lines have a meaning:
 
     -- job: build_form_features     the job that returns these rows
     -- uses: race_history           other files, which the text refers to as tables
+    -- last season: 2026            where the history ends, if not with the usual season
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+from gridform.domain import HISTORY_SEASONS
+
 
 def statement(name: str) -> str:
     """The complete query in the file ``<name>.sql``, with all that it uses put in front."""
     steps = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in _in_order(name))
-    return f"WITH RECURSIVE {steps}\nSELECT * FROM {name}"
+    [last] = _header(name, "last season") or [HISTORY_SEASONS.last]
+    return f"WITH RECURSIVE last_season AS (SELECT {last}),\n{steps}\nSELECT * FROM {name}"
 
 
 def statements_by_job() -> dict[str, str]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.models.saved import saved_model
+from gridform.plans.form.features import stored_processed
 from gridform.plans.run import Run
 from gridform.plans.serving.picks import pick_from_sheets
 from gridform.plans.serving.sheet_files import accepted_lines, check_sheet_files, rejected_lines
@@ -38,7 +39,7 @@ def stream_sheet_predictions(
         quarantine.overwrite_partitions(rejected_lines(checked).select("*", batch))
 
         sheets = accepted_lines(checked).withColumnRenamed("line_number", "row_id")
-        picked = pick_from_sheets(run, sheets, model, _SHEET)
+        picked = pick_from_sheets(run.feeds, sheets, stored_processed(run), model, _SHEET)
         picks.overwrite_partitions(picked.select(*_PICK, batch))
 
     uploads = run.feeds.stream("sheet_files", pace.files_per_batch)

@@ -5,15 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridform.domain import HISTORY_SEASONS, RACE, Seasons
+from gridform.domain import RACE, SEASONS_TO_DATE, Seasons, since_race
 from gridform.models.boosting import BoostingSettings
 from gridform.operators.merge import SHARD, calendar_shard, merge_into
 from gridform.operators.metrics import class_counts
 from gridform.operators.revisions import latest
 from gridform.plans.datasets.splits import stored_splits
+from gridform.plans.form.refresh import update_processed
+from gridform.plans.history.build import update_history
 from gridform.plans.run import Run
 from gridform.plans.training.podium import store_test_results, stored_model
 from gridform.sources.literals import literal_rows
+from gridform.sources.scratch import materialize
 from gridform.streaming.runner import Pace, run_stream
 
 log = logging.getLogger(__name__)
@@ -30,22 +33,25 @@ def stream_retrain_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    seasons: Seasons = HISTORY_SEASONS,
+    seasons: Seasons = SEASONS_TO_DATE,
     pace: Pace = Pace(),
     settings: BoostingSettings | None = None,
 ) -> DataFrame:
-    """Rebuild the features and retrain ``podium_model`` whenever race results arrive.
+    """Refresh the features and retrain ``podium_model`` whenever race results arrive.
 
     Returns ``retraining_journal``: one row per model, with its quality on the test split. The old
     model stays in place until the new one is completely saved. Stages are stamped with their
     micro-batch, so after a stop only the unfinished ones run again.
+
+    Every result is stored, whatever its season. The history is updated for the races of the batch
+    only, and the features from the earliest of them on.
     """
     run = Run(spark, data_dir, output_dir, seasons)
     received = run.outputs.partitioned_table("received_results", SHARD)
     journal = run.outputs.partitioned_table("retraining_journal", "batch_id")
     results = (
         run.feeds.stream("race_results", pace.files_per_batch)
-        .where(seasons.cover() & F.col("abbreviation").isNotNull())
+        .where(F.col("abbreviation").isNotNull())
         .select("*", calendar_shard())
         .drop("steward_note")
     )
@@ -55,6 +61,11 @@ def stream_retrain_model(
             return
         run.feeds.substitute("race_results", received.read())
         run.outputs.stamp = f"results batch {batch_id}"
+        races = materialize(batch.select(*RACE).distinct(), spark)
+        if not run.outputs.table("history").exists():
+            update_history(run, races)
+        if not run.is_fresh("processed"):
+            update_processed(run, since_race(*races.agg(F.min(F.struct(*RACE))).first()[0]))
         positives, negatives = stored_splits(run).fitting.agg(*class_counts()).first()
         if not (positives and negatives):
             log.warning("batch %d leaves too few results to train on", batch_id)

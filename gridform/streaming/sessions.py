@@ -7,7 +7,7 @@ from gridform.domain import LONG_FRAME, RACE, SHORT_FRAME, START
 from gridform.functions.racing import best_segment_time, finished
 from gridform.operators.groups import grouped
 from gridform.operators.joins import lookup
-from gridform.operators.merge import SHARD, calendar_shard, key_shard, merge_into
+from gridform.operators.merge import SHARD, calendar_shard, merge_into
 from gridform.operators.ranking import top_k, with_tie_span
 from gridform.operators.reshape import union_by_name
 from gridform.operators.revisions import latest
@@ -16,9 +16,6 @@ from gridform.plans.form.frames import with_gap_to_pole
 from gridform.plans.run import Run
 from gridform.streaming.runner import Pace, run_stream
 
-# One race brings results for drivers all over the table, so finer shards would save nothing.
-DRIVER_SHARDS = 8
-
 
 def stream_gap_to_pole(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -92,21 +89,24 @@ def stream_driver_form(
     """Keep every driver's present form in ``live_driver_form``.
 
     A driver's row also holds their latest 22 results. That is all the state needed: results are
-    replaced but never withdrawn, so one that has dropped out of those cannot come back.
+    replaced but never withdrawn, so one that has dropped out of those cannot come back. A
+    micro-batch writes the rows of its own drivers only.
     """
     run = Run(spark, data_dir, output_dir)
-    table = run.outputs.partitioned_table("live_driver_form", SHARD)
+    table = run.outputs.table("live_driver_form")
     results = named_issues(run, "race_results", pace).select(
-        key_shard(F.col("driver"), shards=DRIVER_SHARDS),
-        "driver",
-        F.array(_result()).alias("recent_results"),
+        "driver", F.array(_result()).alias("recent_results")
     )
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_into(table, batch, ["driver"], _present_form)
+        if not table.exists():
+            table.overwrite(_present_form(batch))
+            return
+        known = lookup(table.read(), batch.select("driver").distinct(), ["driver"], "semi")
+        table.upsert(_present_form(union_by_name([known, batch])), ["driver"])
 
     run_stream(run, "live_driver_form", results, merge, pace)
-    return table.read().drop(SHARD, "recent_results")
+    return table.read().drop("recent_results")
 
 
 def named_issues(run: Run, table: str, pace: Pace) -> DataFrame:
@@ -120,10 +120,10 @@ def _result() -> Column:
 
 
 def _present_form(rows: DataFrame) -> DataFrame:
-    current = latest(rows.select(SHARD, "driver", F.inline("recent_results")), START)
+    current = latest(rows.select("driver", F.inline("recent_results")), START)
     recent = top_k(current, ["driver"], [F.desc(name) for name in RACE], LONG_FRAME, "recency")
     in_short_frame = F.col("recency") <= SHORT_FRAME
-    return recent.groupBy(SHARD, "driver").agg(
+    return recent.groupBy("driver").agg(
         *(F.min_by(name, "recency").alias(f"last_{name}") for name in RACE),
         F.avg(F.when(in_short_frame, F.col("place"))).alias("avg_finish_position_l5"),
         F.count_if(in_short_frame & ~finished()).alias("recent_dnf_count_l5"),

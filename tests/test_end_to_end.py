@@ -6,11 +6,12 @@ import pytest
 
 from gridform import jobs
 from gridform.cli import main
-from gridform.domain import Seasons
+from gridform.domain import FORM_FEATURES, Seasons
 from gridform.models.boosting import BoostingSettings
 from gridform.sources.csv_files import write_csv
 from gridform.sources.feeds import Feeds
 from gridform.sources.schemas import MissingColumnsError
+from gridform.sources.store import Workspace
 from gridform.sql_forms import statement
 from tests.comparing import assert_matches_sql, run_sql
 from tests.made_up import awkward_tables, write_tables
@@ -94,3 +95,47 @@ def test_all_stages_cope_with_oversized_groups(cramped, awkward_dir):
     assert len(picks) == run_sql(awkward_dir, statement("filled_sheets")).num_rows
     assert picks.win_probability.between(0, 1).all()
     assert (picks.groupby("race_id").pick_number.min() == 1).all()
+
+
+# Made-up lines of a processed file: a team is renamed, one line is corrected and one is broken.
+HISTORY_HEADER = (
+    "Race_ID,Season,Driver,Driver_ID,Constructor,Constructor_ID,Finish_Position,Status,Note,"
+    "Grid_Position,Qualifying_Time,Fastest_Lap_Time,Pit_Stop_Duration,Circuit_Name"
+)
+PROCESSED_LINES = {
+    "1.csv": [
+        "2024_9,2024,AAA,7,Red,41,1.0,Finished,,2.0,,,,Alpha,1.0,0.0,,,,,,",
+        "2024_Alpha,2024,AAA,7,Red,41,1.0,Finished,,2.0,,,,Alpha,1.0,0.0,,,,,,",
+        "2024_10,2024,AAA,7,Crimson,41.0,5.0,Finished,,,,,-2.5e1,,3.5,2.0,-1.0E-4,,,,+1,",
+    ],
+    "2.csv": ["2024_9,2024,AAA,7,Red,41,2.0,Finished,,2.0,,,,Alpha,2.0,0.0,,,,,,"],
+}
+
+
+def write_processed_lines(folder: Path) -> None:
+    folder.mkdir()
+    for name, lines in PROCESSED_LINES.items():
+        header = ",".join([HISTORY_HEADER, *map(str.upper, FORM_FEATURES)])
+        (folder / name).write_text("\n".join([header, *lines]))
+
+
+def test_a_processed_file_is_taken_as_it_is(spark, tmp_path, output_dir):
+    write_processed_lines(tmp_path / "processed.csv")
+    imported = jobs.import_processed_files(spark, str(tmp_path), output_dir)
+    shown = ["round_number", "constructor_id", "pit_stop_duration", *FORM_FEATURES[:3]]
+    assert sorted(imported.select(*shown, "split", "is_podium", "circuit_slot").collect()) == [
+        (9, 41, None, 2.0, 0, None, "train", 1, 0),
+        (10, 41, -25.0, 3.5, 2, -1e-4, "test", 0, None),
+    ]
+    rejected = Workspace(spark, output_dir).table("processed_quarantine").read()
+    assert sorted(rejected.select("race_id", "verdict").collect()) == [
+        ("2024_9", "repeated"),
+        ("2024_Alpha", "bad_race"),
+    ]
+
+
+def test_a_renamed_team_keeps_the_id_that_a_history_file_gives_it(spark, tmp_path):
+    write_processed_lines(tmp_path / "history_archive.csv")
+    processed = jobs.build_features_from_archive(spark, str(tmp_path))
+    teams = processed.select("constructor", "constructor_id")
+    assert sorted(teams.collect()) == [("Crimson", 41), ("Red", 41)]

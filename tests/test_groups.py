@@ -119,6 +119,13 @@ def test_the_list_of_oversized_groups_is_bounded(cramped):
     assert 0 < sum(pieces) <= 2 * shuffle_partitions(cramped)
 
 
+def test_a_hot_key_in_one_file_spreads_over_its_planned_pieces(cramped):
+    rows = cramped.range(0, 5_000, numPartitions=1).withColumn("team", F.lit("all"))
+    hot = oversized_groups(rows, ["team"])
+    loads = [load for _, load in hot.salted(rows, "piece").groupBy("piece").count().collect()]
+    assert len(loads) == hot.listing.first()["_pieces"] == 25 and max(loads) < 300
+
+
 def test_small_inputs_are_not_measured(spark):
     assert is_small(spark.range(10))
     assert not is_small(spark.range(10**9))

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gridform import jobs
+from gridform.sources import store
 from gridform.sources.csv_files import read_csv
 from gridform.sources.feeds import Feeds
 from gridform.sources.literals import literal_rows
@@ -88,6 +89,18 @@ def test_partitions_are_replaced_one_by_one(spark, output_dir):
     assert (ids(table.read()), ids(table.read([2]))) == ([0, 13], [])
 
 
+def test_patches_replace_rows_by_key_and_are_folded_in_now_and_then(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PATCHES", 2)
+    table = Workspace(spark, output_dir).table("numbers")
+    table.overwrite(spark.range(4).withColumn("value", F.lit(0)))
+    expected = dict.fromkeys(range(4), 0)
+    for value, layers in zip(range(1, 5), (2, 3, 1, 2)):
+        patch = spark.range(value, value + 2).withColumn("value", F.lit(value))
+        expected |= {value: value, value + 1: value}
+        assert sorted(table.upsert(patch, ["id"]).collect()) == list(expected.items())
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == layers
+
+
 def test_a_stamp_tells_this_run_from_others(spark, output_dir):
     Workspace(spark, output_dir, "monday").table("numbers").overwrite(spark.range(1))
     found = {
@@ -142,6 +155,53 @@ def test_a_csv_feed_with_durations_as_text_can_be_streamed(spark, tmp_path):
     assert jobs.stream_lap_summary(spark, str(tmp_path)).first().fastest_lap_time == 91_207_000
 
 
+def write_result_files(folder: Path, **files: list[str]) -> None:
+    (folder / "race_results.csv").mkdir()
+    for name, lines in files.items():
+        header = "season,round_number,driver_number,abbreviation,team_name,place,status"
+        (folder / "race_results.csv" / f"{name}.csv").write_text("\n".join([header, *lines]))
+
+
+@pytest.mark.parametrize("larger", ["early", "late"])
+def test_the_later_csv_file_wins_whatever_its_size(spark, tmp_path, larger):
+    files = {"early": ["2025,1,7,AAA,Red,1,Finished"], "late": ["2025,1,7,AAA,Red,9,Finished"]}
+    files[larger] += [f"2024,{number},8,BBB,Red,2,Finished" for number in range(500)]
+    write_result_files(tmp_path, **files)
+    assert Feeds(spark, str(tmp_path)).results().where("season = 2025").first().finish_position == 9
+
+
+def test_a_csv_feed_without_row_ids_is_refused_as_a_stream(spark, tmp_path):
+    write_result_files(tmp_path, only=["2025,1,7,AAA,Red,1,Finished"])
+    with pytest.raises(MissingColumnsError, match="needs a row_id column to be streamed"):
+        jobs.stream_driver_form(spark, str(tmp_path))
+
+
+def test_csv_lines_with_unreadable_keys_are_set_aside(spark, tmp_path, output_dir):
+    write_tables(tmp_path, {"race_schedule": [], "qualifying_results": [], "laps": []})
+    # Made-up results, of which three have deliberately unreadable rounds.
+    write_result_files(tmp_path, only=[f"2025,{n},7,AAA,Red,1,Finished" for n in (1, "x", "y", "")])
+    assert Feeds(spark, str(tmp_path)).results().select("round_number").collect() == [(1,)]
+    jobs.build_race_history(spark, str(tmp_path), output_dir)
+    set_aside = Workspace(spark, output_dir).table("race_results_unreadable").read()
+    assert sorted(set_aside.select("row_id", "round_number").collect()) == [
+        ("2", "x"),
+        ("3", "y"),
+        ("4", None),
+    ]
+
+
+def test_one_large_csv_file_is_shared_between_tasks_and_keeps_its_order(spark, tmp_path):
+    header = "season,round_number,driver,lap_number,lap_time,pit_in_time,pit_out_time,ended_at\n"
+    lines = "".join(f"2025,1,AAA,{number},90000000,,,\n" for number in range(1, 3_001))
+    (tmp_path / "laps.csv").write_text(header + lines)
+    (tmp_path / "driver_codes.csv").write_text("driver_id,driver\n" + "1,AAA\n" * 10_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    feeds = Feeds(session, str(tmp_path))
+    assert feeds.read("driver_codes").select(F.spark_partition_id()).distinct().count() > 3
+    assert feeds.read("laps").where("row_id = lap_number").count() == 3_000
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="laps.parquet"):
         Feeds(spark, str(tmp_path)).check("laps")

@@ -11,11 +11,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gridform import jobs
-from gridform.domain import NUMERIC_FEATURES, START, Seasons
+from gridform.domain import NUMERIC_FEATURES, START, Seasons, since_race
 from gridform.functions.durations import format_duration
+from gridform.plans.form.features import with_form_features
+from gridform.plans.form.refresh import update_processed
 from gridform.plans.history.archive import add_constructor_ids
 from gridform.plans.history.build import conform_history
 from gridform.plans.history.corrections import ResultLedger
+from gridform.plans.run import Run
 from gridform.sources.feeds import Feeds
 from gridform.sources.literals import literal_rows
 from gridform.sources.schemas import SHEET_HEADERS, MissingColumnsError
@@ -35,11 +38,19 @@ def history(spark, awkward_dir):
 
 
 def csv_files(outputs: Workspace, name: str) -> list[list[dict]]:
-    folder = Path(str(outputs.csv(name).require().folder))
+    folder = Path(str(outputs.folder), name)
     texts = [path.read_bytes().decode() for path in sorted(folder.glob("*.csv"))]
     return [list(csv.DictReader(text.splitlines(keepends=True))) for text in texts]
 
 
+def input_names(outputs: Workspace) -> list[str]:
+    return [row.feature_name for row in outputs.table("split_inputs").read().sort("slot").collect()]
+
+
+def data_files(output_dir: str, name: str) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in Path(output_dir, name).rglob("*.parquet")}
+
+
 def test_history_is_rebuilt_alike_and_reports_skipped_events(
     spark, awkward_dir, output_dir, outputs, history, caplog
 ):
@@ -155,20 +166,42 @@ def test_a_refresh_gives_the_full_table_and_can_be_repeated(spark, small_dir, ou
 def test_each_split_is_readable_alone_with_its_inputs(spark, awkward_dir, output_dir, outputs):
     jobs.prepare_training_splits(spark, awkward_dir, output_dir)
     version = outputs.table("splits").require()
-    names = version.facts["input_names"]
+    names = input_names(outputs)
     assert names[:9] == NUMERIC_FEATURES and names[9:] == sorted(names[9:])
     rows = spark.read.parquet(f"{version.folder}/split=test").collect()
     assert None in {row.circuit_slot for row in rows}
     for row in rows:
         own = f"circuit_name_{row.circuit_name}"
-        assert row.circuit_indicators == [int(name == own) for name in names[9:]]
+        assert row.circuit_slot == (names.index(own) - 9 if own in names else None)
 
 
 def test_exported_matrices_name_each_input(spark, awkward_dir, output_dir, outputs):
     jobs.export_training_csv(spark, awkward_dir, output_dir)
-    names = outputs.table("splits").require().facts["input_names"]
+    names = input_names(outputs)
     assert {"circuit_name_Alpha", "circuit_name_alpha"} <= set(names)
     assert list(csv_files(outputs, "val_csv")[0][0]) == [*START, "is_podium", *names]
+    jobs.export_serving_csv(spark, awkward_dir, output_dir)
+    assert list(csv_files(outputs, "serving_csv")[0][0]) == ["race_id", "driver_id", *names]
+
+
+def test_an_export_keeps_its_path_and_only_its_current_rows(spark, output_dir):
+    for size in (5, 9, 2):
+        path = Workspace(spark, output_dir).csv("numbers").overwrite(spark.range(size))
+    assert path == f"{output_dir}/numbers"
+    assert spark.read.csv(path, header=True, recursiveFileLookup=True).count() == 2
+
+
+def test_a_small_update_writes_only_the_rows_that_it_changes(spark, small_dir, output_dir, outputs):
+    history = jobs.build_race_history(spark, small_dir, output_dir)
+    is_new = since_race(*max(history.select("season", "round_number").collect()))
+    outputs.table("processed").overwrite(with_form_features(history.where(~is_new)))
+    before = data_files(output_dir, "processed")
+    updated = update_processed(Run(spark, small_dir, output_dir), is_new)
+    assert_matches_sql("build_form_features", updated, small_dir)
+    after = data_files(output_dir, "processed")
+    assert before.items() < after.items()
+    written = spark.read.parquet(*map(str, after.keys() - before.keys()))
+    assert written.select("circuit_name").distinct().count() == 1
 
 
 def test_fill_values_are_stored(spark, small_dir, output_dir, outputs):
