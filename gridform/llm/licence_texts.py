@@ -25,7 +25,11 @@ NAMES = {
         "CC BY-NC-ND",
         "a Creative Commons Attribution-NonCommercial License",
     ),
-    "CC-BY-ND": ("CC BY-ND", "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives License"),
+    "CC-BY-ND": (
+        "CC BY-ND",
+        "CC BY-ND 4.0",
+        "a Creative Commons Attribution-NoDerivatives License",
+    ),
     "CC-BY-SA": ("CC BY-SA", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike License"),
     "EPL": ("the Eclipse Public License", "EPL 2.0"),
     "GPL": (

@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from gridform.llm.arrays import GOLDEN, mixed, offsets_of, owners_of, ranges, row_sums
+from gridform.llm.arrays import GOLDEN, mixed, offsets_of, ranges, row_sums
 from gridform.llm.setsketch import Banding, JointEstimate
 from gridform.llm.words import Words
 
