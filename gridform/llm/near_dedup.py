@@ -5,9 +5,11 @@ band's register values share a bucket, and all buckets with the same least docum
 form a neighbourhood. Pairs are never listed. Instead, the texts of a neighbourhood are sent to
 tiles of bounded size, and each tile reports which of its documents turned out to be connected.
 
-A neighbourhood too large for one tile is dealt into blocks that each get the pivot as well. That
-connects a large group of near copies with linear work. A second pass then compares, block by
-block, whatever is still unconnected in it, so that no link is lost to the blocks.
+A neighbourhood too large for one tile is dealt into blocks that each get its hub as well: the
+member that lies in the fullest buckets. That connects a large group of near copies with linear
+work. A second pass then compares, block by block, whatever is still unconnected, so that no link is
+lost to the blocks. Where that is much, as among pages of one template, the members that provably
+have too much text of their own to be linked with anything are taken out first.
 """
 
 from __future__ import annotations
@@ -21,12 +23,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridform.llm.arrays import run_offsets
 from gridform.llm.setsketch import Banding, sketch
-from gridform.llm.shingles import Tile, shingle_sets
+from gridform.llm.shingles import Tile, reaches, shingle_sets
 from gridform.llm.sieve import possibly_listed, unlisted
 from gridform.llm.tasks import Columns, chunks, id_and_text, map_batches, map_texts
 from gridform.operators.components import component_roots
@@ -36,11 +38,14 @@ from gridform.sources.scratch import materialize
 
 # ``version``, a hash of the text, tells apart rows that share an id.
 _TEXT_KEY = ["doc_id", "version"]
+_MEMBER_KEY = ["pivot", *_TEXT_KEY]
 _TILE_KEY = ["pivot", "low", "high"]
 _SKETCH = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
 # What a document weighs in a block besides its shingles. It bounds the documents of a block.
 _DOCUMENT_WEIGHT = 1_000
 _LINKS_PER_BATCH = 10_000
+# Up to so many blocks of unconnected members, comparing them is cheaper than ruling some out.
+_FEW_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -85,6 +90,10 @@ class NearDeduplicator:
     def _banding(self) -> Banding:
         return Banding.for_threshold(self.threshold)
 
+    @property
+    def _fraction(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def _sketches(self, docs: DataFrame) -> DataFrame:
         sketched = map_texts("text", self._sketch_texts, _SKETCH).alias("sketch")
         rows = _versioned(docs).select(*_TEXT_KEY, sketched)
@@ -103,39 +112,64 @@ class NearDeduplicator:
         crowded = members.where(F.col("blocks") > 1)
         if crowded.isEmpty():
             return roots
-        late_links = materialize(self._links(self._remaining_tiles(crowded, roots), texts))
+        late_links = materialize(self._links(self._remaining_tiles(crowded, roots, texts), texts))
         if late_links.isEmpty():
             return roots
         return component_roots(late_links.union(roots.select("node", "root")), "left", "right")
 
     def _members(self, representatives: DataFrame) -> DataFrame:
-        """The documents of each neighbourhood, with the number of ``blocks`` that it needs."""
+        """The documents of each neighbourhood, with its ``hub`` and its number of ``blocks``."""
         weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
         banded = representatives.select(
             *_TEXT_KEY, weight, F.posexplode("buckets").alias("band", "bucket")
         )
         buckets = banded.groupBy("bucket").agg(
-            F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
+            F.min("doc_id").alias("pivot"), F.count("*").alias("size")
         )
-        shared = materialize(buckets.where(F.col("pivot") < F.col("last")).drop("last"))
+        shared = materialize(buckets.where(F.col("size") > 1))
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("band"))
         in_shared = materialize(possibly_listed(banded, shared, ["bucket"]))
         members = (
             lookup(in_shared, shared, ["bucket"], "inner")
-            .groupBy("pivot", *_TEXT_KEY, "weight")
-            .agg(F.bit_or(bit).alias("mask"))
+            .groupBy(*_MEMBER_KEY, "weight")
+            .agg(F.bit_or(bit).alias("mask"), F.sum("size").alias("company"))
+            .withColumn("company", F.sum("company").over(Window.partitionBy(*_TEXT_KEY)))
         )
-        blocks = self._blocks_for(F.sum("weight"), F.count("*"))
-        return materialize(with_group_totals(members, ["pivot"], _TEXT_KEY, blocks=blocks))
+        totals = {
+            "hub": F.max(F.struct("company", "doc_id")).doc_id,
+            "blocks": self._blocks_for(F.sum("weight"), F.count("*")),
+        }
+        return materialize(with_group_totals(members, ["pivot"], _TEXT_KEY, **totals))
 
-    def _remaining_tiles(self, crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    def _remaining_tiles(self, crowded: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
         """Tiles that cover every unconnected pair of the neighbourhoods with several blocks.
 
         The heaviest component of a neighbourhood, its core, gets blocks of its own. They meet
         the blocks of the rest, but not one another.
         """
-        rooted = lookup(crowded.drop("blocks"), roots.toDF("doc_id", "root"), ["doc_id"])
-        members = materialize(rooted.withColumn("label", F.coalesce("root", "doc_id")))
+        rooted = lookup(crowded, roots.toDF("doc_id", "root"), ["doc_id"])
+        label = F.coalesce("root", "doc_id").alias("label")
+        members = materialize(rooted.select(*_MEMBER_KEY, "weight", "mask", label))
+        plans = self._block_counts(members)
+        costly = plans.where(F.col("rest_blocks") > _FEW_BLOCKS)
+        if not costly.isEmpty():
+            hopeless = self._hopeless(lookup(members, costly, ["pivot"], "semi"), texts)
+            members = materialize(members.join(hopeless, _MEMBER_KEY, "anti"))
+            plans = self._block_counts(members)
+
+        in_core, rest, cores = F.col("label") == F.col("core"), F.col("rest_blocks"), "core_blocks"
+        block = F.when(in_core, rest + _dealt(F.col(cores))).otherwise(_dealt(rest))
+        partners = F.when(in_core, rest).otherwise(rest + F.col(cores))
+        return (
+            lookup(members, plans, ["pivot"], "inner")
+            .withColumn("block", block)
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+            .withColumn("low", F.least("block", "partner"))
+            .withColumn("high", F.greatest("block", "partner"))
+        )
+
+    def _block_counts(self, members: DataFrame) -> DataFrame:
+        """``core``, ``core_blocks`` and ``rest_blocks`` of the neighbourhoods that have a rest."""
         parts = members.groupBy("pivot", "label").agg(
             F.sum("weight").alias("weight"), F.count("*").alias("size")
         )
@@ -146,18 +180,26 @@ class NearDeduplicator:
             self._blocks_for(core.weight, core.size).alias("core_blocks"),
             rest_blocks.alias("rest_blocks"),
         )
-        plans = materialize(plans.where(F.col("rest_blocks") > 0))
+        return materialize(plans.where(F.col("rest_blocks") > 0))
 
-        in_core, rest, cores = F.col("label") == F.col("core"), F.col("rest_blocks"), "core_blocks"
-        block = F.when(in_core, rest + _dealt(F.col(cores))).otherwise(_dealt(rest))
-        partners = F.when(in_core, rest).otherwise(rest + F.col(cores))
-        return (
-            lookup(members, plans, ["pivot"], "inner")
-            .withColumn("block", block)
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-            .withColumn("low", F.least("block", "partner"))
-            .withColumn("high", F.greatest("block", "partner"))
+    def _hopeless(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """Members that cannot reach the threshold with any other component of the neighbourhood.
+
+        A shingle is private if just one component has it. The private shingles of two documents
+        from different components are all in their union, and none is in their intersection.
+        """
+        shingles = map_texts("text", self._shingle_lists, "shingles array<bigint>").shingles
+        listed = members.join(texts, _TEXT_KEY).select(
+            *_MEMBER_KEY, "label", F.explode(shingles).alias("shingle")
         )
+        is_private = F.min("label") == F.max("label")
+        judged = with_group_totals(listed, ["shingle", "pivot"], _TEXT_KEY, is_private=is_private)
+        counts = judged.groupBy(*_MEMBER_KEY).agg(
+            F.count("*").alias("size"), F.count_if("is_private").alias("private")
+        )
+        bounds = with_group_totals(materialize(counts), ["pivot"], _TEXT_KEY, few=F.min("private"))
+        most_shared, least_union = F.col("size") - F.col("private"), F.col("size") + F.col("few")
+        return bounds.where(~reaches(most_shared, least_union, self._fraction)).select(*_MEMBER_KEY)
 
     def _blocks_for(self, weight: Column, documents: Column) -> Column:
         return F.least(F.ceil(weight / self.block_weight), documents)
@@ -171,6 +213,10 @@ class NearDeduplicator:
         )
         return map_batches(filled, self._link_tiles, "left bigint, right bigint")
 
+    def _shingle_lists(self, texts: pa.Array) -> Columns:
+        shingles, offsets = shingle_sets(texts, self.shingle_words)
+        return [pa.ListArray.from_arrays(offsets, shingles.view(np.int64))]
+
     def _sketch_texts(self, texts: pa.Array) -> Columns:
         shingles, offsets = shingle_sets(texts, self.shingle_words)
         prints = [xxhash.xxh128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist())]
@@ -179,7 +225,7 @@ class NearDeduplicator:
         return np.diff(offsets), prints, buckets
 
     def _link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        banding, threshold = self._banding, Fraction(self.threshold).limit_denominator(10**6)
+        banding, threshold = self._banding, self._fraction
         links = set()
         for _, parts in groupby(self._tile_parts(batches), itemgetter(0)):
             tile = Tile.joined([part for _, part in parts])
@@ -219,14 +265,15 @@ def _copies(sketches: DataFrame) -> DataFrame:
 
 
 def _first_tiles(members: DataFrame) -> DataFrame:
-    """One tile per block, and the pivot in all of them."""
+    """One tile per block. The hub is in all of them, and answers for all bands."""
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    blocks = F.when(is_pivot, everywhere).otherwise(F.array(_dealt(F.col("blocks"))))
+    is_hub = F.col("doc_id") == F.col("hub")
+    blocks = F.when(is_hub, everywhere).otherwise(F.array(_dealt(F.col("blocks"))))
+    mask = F.when(is_hub, -1).otherwise(F.col("mask"))
     return members.withColumn("block", F.explode(blocks)).withColumns(
-        {"low": F.col("block"), "high": F.col("block"), "label": F.col("doc_id")}
+        {"low": F.col("block"), "high": F.col("block"), "label": F.col("doc_id"), "mask": mask}
     )
 
 
 def _dealt(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64(*_TEXT_KEY), blocks)
+    return F.pmod(F.xxhash64(*_MEMBER_KEY), blocks)

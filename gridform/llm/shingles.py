@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from gridform.llm.arrays import GOLDEN, mixed, offsets_of, ranges, row_sums
 from gridform.llm.setsketch import Banding, JointEstimate
 from gridform.llm.words import Words
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct runs of ``width`` words, as a ragged array of sorted 64-bit hashes.
@@ -69,19 +72,19 @@ class Tile(NamedTuple):
         for own in np.flatnonzero(self.blocks == self.blocks.min()):
             untried[own], size = False, self.sizes[own]
             smaller, larger = np.minimum(size, self.sizes), np.maximum(size, self.sizes)
-            is_open = untried & (labels != labels[own]) & _reaches(smaller, larger, threshold)
+            is_open = untried & (labels != labels[own]) & reaches(smaller, larger, threshold)
             others = np.flatnonzero(is_open & (is_one_block | (self.blocks != self.blocks[own])))
             if not len(others):
                 continue
             shared = keys[others] == keys[own]
-            is_ours = (self.masks[own] >> shared.argmax(axis=1)) & 1 == 1
+            is_ours = ((self.masks[own] | self.masks[others]) >> shared.argmax(axis=1)) & 1 == 1
             others = others[shared.any(axis=1) & is_ours]
             estimate = JointEstimate(
                 self.registers[own], size, self.registers[others], self.sizes[others]
             )
             others = others[estimate.may_reach(float(threshold))]
             common = overlaps.between(own, others)
-            linked = others[_reaches(common, size + self.sizes[others] - common, threshold)]
+            linked = others[reaches(common, size + self.sizes[others] - common, threshold)]
             if len(linked):
                 united = np.append(labels[linked], labels[own])
                 labels[np.isin(labels, united)] = united.min()
@@ -104,5 +107,6 @@ class _Overlaps:
         return row_sums(found, offsets_of(self._sizes[others]), np.int64)
 
 
-def _reaches(part: np.ndarray, whole: np.ndarray, threshold: Fraction) -> np.ndarray:
+def reaches(part: Counts, whole: Counts, threshold: Fraction) -> Counts:
+    """Whether ``part / whole`` is at least the threshold, without rounding."""
     return part * threshold.denominator >= whole * threshold.numerator

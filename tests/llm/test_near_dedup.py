@@ -95,5 +95,22 @@ def test_no_link_is_lost_when_large_groups_are_cut_into_blocks(spark):
     assert Counter(map(tuple, groups.collect())) == by_every_pair(rows, 85)
 
 
+def test_a_star_and_a_template_family_need_no_block_by_block_pass(spark, monkeypatch):
+    # Each ray is linked with the centre alone. The pages are alike, but none is a near copy.
+    rays = [prose(1, 200) + " " + prose(n, 25) for n in range(100, 200)]
+    pages = [prose(2, 200) + " " + prose(n, 25) for n in range(200, 300)]
+    rows = list(enumerate([*rays[:50], prose(1, 200), *rays[50:], *pages]))
+    placed, links = [], NearDeduplicator._links
+
+    def counting_links(self, tiles, texts):
+        placed.append(tiles.count())
+        return links(self, tiles, texts)
+
+    monkeypatch.setattr(NearDeduplicator, "_links", counting_links)
+    groups = NearDeduplicator(0.85, block_weight=3_000).groups(documents(spark, rows))
+    assert Counter(map(tuple, groups.collect())) == by_every_pair(rows, 85)
+    assert placed[0] > 0 == placed[1]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert NearDeduplicator().groups(documents(spark, [])).isEmpty()
