@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
@@ -64,6 +64,7 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. ``score`` is the
     distance in double precision, and ties go to the smaller id. A query never finds its own id.
+    One whose buckets hold fewer than ``k`` rows is compared with all rows instead.
 
     Rows take no part if their id is null, or their vector is null, zero, holds a null or
     non-finite number, or is not of the most common length. Rows that share an id count as one,
@@ -83,7 +84,15 @@ def nearest_neighbours(
     probes = _probes_needed(hashing, vectors, queries, k, target_recall, sampled_queries)
     is_single = all(dict(x.dtypes)["embedding"] == "array<float>" for x in (vectors, queries))
     search = _Search(hashing, probes, k, "<f4" if is_single else "<f8")
-    return _best(search.candidates(vectors, queries, piece_rows), k)
+    found = materialize(_best(search.candidates(vectors, queries, piece_rows), k))
+
+    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    wanting = queries.join(served, "vec_id", "left_anti")
+    if wanting.isEmpty():
+        return found
+    # Keys of no bits put all rows into one bucket, which is cut into pieces like any crowded one.
+    exhaustive = replace(search, hashing=replace(hashing, tables=1, bits=0), probes=1)
+    return _best(exhaustive.candidates(vectors, wanting, piece_rows).union(found.drop("rank")), k)
 
 
 @dataclass(frozen=True)

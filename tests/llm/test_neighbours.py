@@ -56,6 +56,17 @@ def test_nine_in_ten_true_neighbours_are_found(spark, shape):
     assert hits >= 0.9 * 600
 
 
+def test_a_query_far_from_all_rows_still_gets_its_neighbours(spark):
+    rng = np.random.default_rng(3)
+    points = np.repeat(rng.normal(size=(2, 64)), 30, axis=0) + rng.normal(size=(60, 64)) / 1e4
+    lonely = rng.normal(size=(3, 64))
+    vectors = table(spark, enumerate(points.tolist()), "double")
+    queries = vectors.union(table(spark, enumerate(lonely.tolist(), 100), "double"))
+    found = nearest_neighbours(vectors, queries, sampled_queries=5).where("query_id >= 100")
+    nearest = np.linalg.norm(lonely[:, None] - points, axis=2).argsort()[:, :10]
+    assert [row.vec_id for row in sorted(found.collect())] == list(nearest.ravel())
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (3, [1, 2]), (2, [1, -2]), (4, [4, 4]), (4, [9, 9])]
     odd = [None, [], [0, 0], [1, None], [NAN, 1], [1, -INFINITY], [1, 0, 0]]
