@@ -8,17 +8,11 @@ from pyspark.sql import functions as F
 from gridform.operators.groups import grouped
 from gridform.operators.indexing import index_table
 from gridform.operators.joins import lookup
-from gridform.operators.sizing import is_small
 
 
 def sorted_dictionary(rows: DataFrame, column: str, code: str) -> DataFrame:
-    """The distinct non-null values of a column, numbered from 0 in code-point order."""
-    values = rows.select(column).dropna().distinct()
-    if not is_small(values):
-        return index_table(values, [column], code)[0]
-    ordered = values.agg(F.sort_array(F.collect_list(column)).alias(column))
-    numbered = ordered.select(F.posexplode(column).alias(code, column))
-    return numbered.select(column, F.col(code).cast("bigint"))
+    """The distinct non-null values of a column, stored and numbered from 0 in code-point order."""
+    return index_table(rows.select(column).dropna().distinct(), [column], code)[0]
 
 
 def with_sorted_codes(rows: DataFrame, column: str, code: str) -> DataFrame:

@@ -60,13 +60,19 @@ class Frame(NamedTuple):
         return self.aggregate(self.value).over(window.rowsBetween(-self.reach, -self.skip))
 
 
-def grouped(rows: DataFrame, *by: str) -> Groups:
-    """Group the rows. Large ones are measured, and stored first if they come from a shuffle."""
+def grouped(rows: DataFrame, *by: str, sized_like: DataFrame | None = None) -> Groups:
+    """Group the rows. Large ones are measured, and stored first if they come from a shuffle.
+
+    ``sized_like`` spares that: it is a stored table with the same keys, which is measured instead.
+    """
     if is_small(rows):
         return Groups(rows, by)
-    rows = measurable(rows, *by)
-    hot = oversized_groups(rows, by)
-    return Groups(rows, by) if hot is None else CutGroups(hot.salted(rows, "_block"), by, hot=hot)
+    if sized_like is None:
+        rows = sized_like = measurable(rows, *by)
+    hot = oversized_groups(sized_like, by)
+    if hot is None:
+        return Groups(rows, by)
+    return CutGroups(hot.salted(measurable(rows, *by), "_block"), by, hot=hot)
 
 
 def nulls_last(column: str) -> list[Column]:

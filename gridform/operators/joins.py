@@ -61,7 +61,7 @@ def repeated_lookup(
     It serves loops, in which only the per-key table should move. Small facts are broadcast, and
     large ones salted, partitioned and sorted once. Results must be stored before the block ends.
     """
-    if is_small(facts):
+    if will_be_broadcast(facts):
         yield lambda table: table.join(F.broadcast(facts), list(on))
         return
     hot = oversized_groups(facts, on)

@@ -18,7 +18,7 @@ from gridform.plans.history.build import with_round_number
 from gridform.plans.run import Run
 from gridform.sources.feeds import Feeds
 from gridform.sources.literals import literal_rows
-from gridform.sources.scratch import materialize, scratch_scope
+from gridform.sources.scratch import scratch_scope
 
 # What a split keeps of a processed row: its key, what reports show of it, and the model's inputs.
 _KEPT = [*START, "race_id", "constructor", "finish_position", *NUMERIC_FEATURES, "circuit_name"]
@@ -94,7 +94,7 @@ def store_splits(run: Run, cuts: Cuts | None = None) -> EncodedSplits:
     processed = with_round_number(stored_processed(run), "the processed table")
     splits = split_starts(processed.select(*_KEPT, "constructor_id"), "constructor_id", cuts)
     train_rows = splits.rows.where(F.col("split") == "train")
-    circuits = materialize(sorted_dictionary(train_rows, "circuit_name", "circuit_slot"))
+    circuits = sorted_dictionary(train_rows, "circuit_name", "circuit_slot")
     slot = F.col("circuit_slot").cast("int")
     numbers = [(name, number) for number, name in enumerate(NUMERIC_FEATURES)]
     indicator_name = F.concat(F.lit(CIRCUIT_PREFIX), "circuit_name")

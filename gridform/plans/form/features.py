@@ -15,6 +15,7 @@ from gridform.domain import (
 from gridform.functions.numbers import flushed
 from gridform.functions.racing import podium_label
 from gridform.operators.groups import Frame, grouped
+from gridform.operators.sizing import is_small, measurable
 from gridform.plans.form.frames import (
     racecraft_frames,
     recent_form_frames,
@@ -80,16 +81,18 @@ def leak_free_rows(feeds: Feeds, seasons: Seasons = HISTORY_SEASONS) -> DataFram
 
 def with_form_features(history: DataFrame, team: str = "constructor_id") -> DataFrame:
     """Add the eight features, in three shuffles: by race, by team and by driver."""
-    teams = with_team_form(with_race_context(history, team), team)
-    return _tidied(with_driver_form(teams.rows()), history.columns)
+    history = _with_cheap_keys(history, team)
+    teams = with_team_form(with_race_context(history, team), team, sized_like=history)
+    return _tidied(with_driver_form(teams.rows(), sized_like=history), history.columns)
 
 
 def with_leak_free_features(history: DataFrame, team: str = "constructor_id") -> DataFrame:
     """Add the eight features, with every frame drawn from strictly earlier races."""
+    history = _with_cheap_keys(history, team)
     # Only the frame of a team's first car in a race is free of that race, so all cars take it.
     shared = {f"shared_{name}": F.min_by(name, "driver") for name in team_frames()}
     teams = (
-        with_team_form(with_race_context(history, team), team, skip=1)
+        with_team_form(with_race_context(history, team), team, skip=1, sized_like=history)
         .within(*RACE)
         .stats(**shared)
         .derive(**{name: F.col(f"shared_{name}") for name in team_frames()})
@@ -97,7 +100,7 @@ def with_leak_free_features(history: DataFrame, team: str = "constructor_id") ->
     place = F.col("finish_position")
     deviation = place - F.try_divide("places_so_far", "placed_visits")
     drivers = (
-        grouped(teams.rows(), "driver")
+        grouped(teams.rows(), "driver", sized_like=history)
         .ordered_by(*RACE)
         .trailing(**recent_form_frames(skip=1), **racecraft_frames(skip=1))
         .within("circuit_name")
@@ -108,5 +111,10 @@ def with_leak_free_features(history: DataFrame, team: str = "constructor_id") ->
     return _tidied(drivers.rows(), history.columns)
 
 
+def _with_cheap_keys(history: DataFrame, team: str) -> DataFrame:
+    """All group sizes are measured on the history. A large one is stored once, unless it is."""
+    return history if is_small(history) else measurable(history, *START, team)
+
+
 def _tidied(rows: DataFrame, history_columns: list[str]) -> DataFrame:
     return rows.select(*history_columns, *FORM_FEATURES).withColumns(flushed(*FRACTIONAL_FEATURES))

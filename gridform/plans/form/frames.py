@@ -66,13 +66,16 @@ def with_race_context(history: DataFrame, team: str) -> DataFrame:
     return with_pace_delta(with_gap_to_pole(grouped(history, *RACE)).within(team)).rows()
 
 
-def with_team_form(paced: DataFrame, team: str, skip: int = 0) -> Groups:
+def with_team_form(
+    paced: DataFrame, team: str, skip: int = 0, sized_like: DataFrame | None = None
+) -> Groups:
     """Add the three features that follow a team, to starts that have their pace delta."""
-    return grouped(paced, team).ordered_by(*START).trailing(**team_frames(skip))
+    teams = grouped(paced, team, sized_like=sized_like)
+    return teams.ordered_by(*START).trailing(**team_frames(skip))
 
 
-def with_driver_form(history: DataFrame) -> DataFrame:
+def with_driver_form(history: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Add the four features that follow a driver. They share one shuffle."""
     frames = recent_form_frames() | racecraft_frames()
-    drivers = grouped(history, "driver").ordered_by(*RACE).trailing(**frames)
+    drivers = grouped(history, "driver", sized_like=sized_like).ordered_by(*RACE).trailing(**frames)
     return with_track_index(drivers.within("circuit_name").ordered_by(*RACE)).rows()

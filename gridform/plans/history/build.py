@@ -11,7 +11,6 @@ from gridform.functions.race_ids import format_race_id, parse_race_id
 from gridform.functions.racing import best_segment_time
 from gridform.operators.codes import sorted_dictionary, with_codes
 from gridform.operators.joins import lookup
-from gridform.operators.sizing import reusable
 from gridform.plans.laps.summary import with_lap_figures
 from gridform.plans.run import Run
 from gridform.sources.feeds import Feeds
@@ -56,7 +55,8 @@ def store_history(run: Run) -> DataFrame:
         log.warning("no race of seasons %d to %d qualifies; no history is written", *run.seasons)
         return literal_rows(run.spark, [], ddl(HISTORY))
     starts = with_lap_figures(_qualified_results(run.feeds, run.seasons), run.feeds.read("laps"))
-    loaded = reusable(_in_races(run.feeds, starts, events.where(complete)))
+    loaded = _in_races(run.feeds, starts, events.where(complete))
+    # The joins with qualifying and laps add no rows, so the planner leaves them out of this pass.
     teams = run.outputs.table("history_teams")
     codes = teams.overwrite(sorted_dictionary(loaded, "team", "constructor_id"))
     history = with_codes(loaded, codes, "team", "constructor_id").select(*HISTORY)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.models.saved import saved_model
+from gridform.operators.merge import SHARD, SHARDS, merge_into
 from gridform.plans.form.features import stored_processed
 from gridform.plans.run import Run
 from gridform.plans.serving.picks import pick_from_sheets
@@ -13,7 +14,8 @@ from gridform.streaming.runner import Pace, run_stream
 
 # Every file stands alone, even if another one lists the same race.
 _SHEET = ["file_id", "race_id"]
-_PICK = [*_SHEET, "pick_number", "driver_id", "driver_name", "win_probability"]
+_PICK_KEY = [*_SHEET, "pick_number"]
+_PICK = [*_PICK_KEY, "driver_id", "driver_name", "win_probability"]
 
 
 def stream_sheet_predictions(
@@ -25,22 +27,24 @@ def stream_sheet_predictions(
 ) -> DataFrame:
     """Score each uploaded sheet with the saved model and append its picks to ``live_picks``.
 
-    Bad lines go to ``live_picks_quarantine``. Each micro-batch has its own partition in both
-    tables, so replaying it after a stop replaces its rows instead of doubling them.
+    Bad lines go to ``live_picks_quarantine``. Micro-batches are merged into the shards of both
+    tables in turn, so replaying one after a stop does not double its rows.
     """
     run = Run(spark, data_dir, output_dir)
-    picks = run.outputs.partitioned_table("live_picks", "batch_id")
-    quarantine = run.outputs.partitioned_table("live_picks_quarantine", "batch_id")
+    picks = run.outputs.partitioned_table("live_picks", SHARD)
+    quarantine = run.outputs.partitioned_table("live_picks_quarantine", SHARD)
     model = saved_model(run.feeds, model_dir)
 
     def score(files: DataFrame, batch_id: int) -> None:
-        batch = F.lit(batch_id).cast("bigint").alias("batch_id")
+        shard = F.lit(batch_id % SHARDS).alias(SHARD)
         checked = materialize(check_sheet_files(files))
-        quarantine.overwrite_partitions(rejected_lines(checked).select("*", batch))
+        rejected = rejected_lines(checked).select("*", shard)
+        merge_into(quarantine, rejected, ["file_id"], lambda rows: rows.distinct())
 
         sheets = accepted_lines(checked).withColumnRenamed("line_number", "row_id")
         picked = pick_from_sheets(run.feeds, sheets, stored_processed(run), model, _SHEET)
-        picks.overwrite_partitions(picked.select(*_PICK, batch))
+        picked = materialize(picked.select(*_PICK, shard))
+        merge_into(picks, picked, ["file_id"], lambda rows: rows.dropDuplicates(_PICK_KEY))
 
     uploads = run.feeds.stream("sheet_files", pace.files_per_batch)
     run_stream(run, "live_picks", uploads, score, pace)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridform import jobs
+from gridform.functions.race_ids import is_race
 from gridform.plans.form.features import with_form_features
 from gridform.plans.history.build import history_rows
+from gridform.plans.serving.sheets import sheets_from_qualifying
 from gridform.sources.feeds import Feeds
 
 LAZY_JOBS = [
@@ -69,6 +71,16 @@ def test_the_features_take_three_shuffles(large, small_dir, plan_of):
     assert shuffle_keys(plan) == ["constructor_id", "driver", "season, round_number"]
 
 
+def test_the_teams_of_the_history_are_found_without_its_laps(large, small_dir, plan_of):
+    assert "laps" not in plan_of(history_rows(Feeds(large, small_dir)).select("team").distinct())
+
+
+def test_one_named_race_is_filtered_in_the_scan(spark, small_dir, plan_of):
+    sheets = sheets_from_qualifying(Feeds(spark, small_dir)).where(is_race("2025_17"))
+    filters = re.findall("PushedFilters.*", plan_of(sheets))
+    assert len(filters) == 2 and all("EqualTo(round_number,17)" in line for line in filters)
+
+
 def test_laps_are_summarised_without_a_sort(spark, small_dir, plan_of):
     assert "Sort" not in plan_of(jobs.lap_summary(spark, small_dir))
 
