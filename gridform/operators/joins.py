@@ -14,6 +14,9 @@ from gridform.operators.sizing import (
     will_be_broadcast,
 )
 
+# Every task reports the salts that it used for a group, so their number must stay modest.
+_MAX_SALTS = 1024
+
 
 def lookup(
     facts: DataFrame,
@@ -44,8 +47,8 @@ def with_group_totals(
     Every group is salted by ``spread_by``, and its aggregates are copied to just the salts that
     it uses. Nothing is measured first, but the rows are read twice. Keys must not be null.
     """
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
+    salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     totals = salted.groupBy(*by).agg(*named, F.collect_set("_salt").alias("_salt"))
     copies = totals.withColumn("_salt", F.explode("_salt"))
