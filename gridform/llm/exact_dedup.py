@@ -98,7 +98,7 @@ class ExactDeduplicator:
         """Each document so far with its locator, ``digest``, ``group_size`` and ``keep_id``.
 
         Of equal texts exactly one row is ``kept``: that with the largest ``doc_id``, null being
-        the least, and of several such rows the last one stored.
+        the least, and of several such rows the one with the greatest locator.
         """
         # As a struct, a null variant equals itself.
         verdicts = self.verdicts().withColumn("variant", F.struct("variant"))

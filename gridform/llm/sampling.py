@@ -31,7 +31,8 @@ class SampleBound:
         The draw is a hash of the pair, so it depends on neither row order nor partitioning.
         """
         spark = labelled.sparkSession
-        rows = labelled.select("text", F.col("label").cast("string")).dropna(subset="label")
+        as_strings = (F.col(name).cast("string") for name in ("text", "label"))
+        rows = labelled.select(*as_strings).dropna(subset="label")
         counts = collect_at_most(rows.groupBy("label").count(), MAX_LABELS, "labels")
         labels = max(1, len(counts))
         rates = [(label, _SURPLUS * self.rows / labels / count) for label, count in counts]

@@ -116,7 +116,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _design(texts: pa.Array, cues: np.ndarray) -> SparseMatrix:
-    """Each cue's count in each text over the root of its length, and then a column of ones."""
+    """The density of each cue in each text, and then a column of ones."""
     is_cue = np.zeros(_BUCKETS, bool)
     is_cue[cues] = True
     ones = np.arange(len(texts)), np.full(len(texts), len(cues)), np.ones(len(texts))
@@ -125,32 +125,44 @@ def _design(texts: pa.Array, cues: np.ndarray) -> SparseMatrix:
         buckets, offsets = _features(chunk)
         kinds, places = np.nonzero(is_cue[buckets])
         cells = (np.searchsorted(offsets, places, "right") - 1) * _BUCKETS + buckets[kinds, places]
-        cells, counts = np.unique(cells, return_counts=True)
-        rows = cells // _BUCKETS
-        density = counts * np.sqrt(100 / (np.diff(offsets)[rows] + _LENGTH_PRIOR))
-        entries.append((passed + rows, np.searchsorted(cues, cells % _BUCKETS), density))
+        rows, found, _, density = _tally(cells, offsets)
+        entries.append((passed + rows, np.searchsorted(cues, found), density))
         passed += len(chunk)
     return SparseMatrix(*map(np.concatenate, zip(*entries, strict=True)), (passed, len(cues) + 1))
 
 
+def _tally(cells: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, bucket, count and density, the count over the root of the length, of distinct cells."""
+    cells = np.sort(cells, axis=None)
+    runs = run_offsets(cells)
+    (rows, buckets), counts = np.divmod(cells[runs[:-1]], _BUCKETS), np.diff(runs)
+    return rows, buckets, counts, counts * np.sqrt(100 / (np.diff(offsets) + _LENGTH_PRIOR))[rows]
+
+
 def _cues(confirmed: pa.Array, others: pa.Array) -> np.ndarray:
-    """The buckets that significantly more confirmed texts have than others, by a G-test."""
-    toxic, plain = _text_counts(confirmed), _text_counts(others)
+    """The buckets that more confirmed texts than others have, or have again and again."""
     share = len(confirmed) / (len(confirmed) + len(others) + 1)
+    counts = zip(_text_counts(confirmed), _text_counts(others), strict=True)
+    return np.union1d(*(_enriched(toxic, plain, share) for toxic, plain in counts))
+
+
+def _enriched(toxic: np.ndarray, plain: np.ndarray, share: float) -> np.ndarray:
+    """The buckets whose toxic texts exceed their expected ``share`` most clearly, by a G-test."""
     buckets = np.flatnonzero(toxic * (1 - share) > _LEAST_LIFT * plain * share)
     toxic, plain = toxic[buckets], plain[buckets]
     both = toxic + plain
     evidence = 2 * toxic * np.log(toxic / (both * share))
     evidence += 2 * plain * np.log(np.maximum(plain, 1) / (both * (1 - share)))
     best = np.argsort(-evidence, kind="stable")[:_MAX_CUES]
-    return np.sort(buckets[best[evidence[best] >= _LEAST_EVIDENCE]])
+    return buckets[best[evidence[best] >= _LEAST_EVIDENCE]]
 
 
 def _text_counts(texts: pa.Array) -> np.ndarray:
-    """How many texts have each bucket."""
-    counts = np.zeros(_BUCKETS, np.int32)
+    """How many texts have each bucket at all, and how many have it repeatedly and densely."""
+    totals = np.zeros((2, _BUCKETS), np.int32)
     for chunk in text_chunks(texts):
-        buckets, offsets = _features(chunk)
-        cells = np.sort(owners_of(offsets) * _BUCKETS + buckets, axis=None)
-        np.add.at(counts, cells[run_offsets(cells)[:-1]] % _BUCKETS, np.int32(1))
-    return counts
+        features, offsets = _features(chunk)
+        _, buckets, counts, density = _tally(owners_of(offsets) * _BUCKETS + features, offsets)
+        np.add.at(totals[0], buckets, np.int32(1))
+        np.add.at(totals[1], buckets[(counts > 1) & (density >= 1)], np.int32(1))
+    return totals
