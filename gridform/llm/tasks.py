@@ -45,8 +45,7 @@ def map_texts(text: Column | str, work: Callable[[pa.Array], Columns], schema: s
         parts = [batch_of(work(chunk), layout) for chunk in text_chunks(texts)]
         return pa.Table.from_batches(parts, layout).to_struct_array().combine_chunks()
 
-    # Otherwise the optimizer may copy the call into a filter, and so compute it twice.
-    return F.arrow_udf(per_text, schema).asNondeterministic()(text)
+    return F.arrow_udf(per_text, schema)(text)
 
 
 def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
