@@ -200,7 +200,9 @@ class _Ngrams:
 
 
 def _by_segment(rows: DataFrame, *then: str) -> DataFrame:
-    placed = rows.repartition(shuffle_partitions(rows.sparkSession), "segment")
+    """Segments are of equal size, so they are dealt out in turn; a hash would heap some up."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    placed = rows.repartitionById(partitions, (F.col("segment") % partitions).cast("int"))
     return placed.sortWithinPartitions("segment", *then)
 
 
