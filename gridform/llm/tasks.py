@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from gridform.llm.arrays import offsets_of, run_offsets
 from gridform.workers import supply_package
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
 CHUNK_BYTES = 2 << 20
 # What a row counts besides its text, so that a chunk of tiny texts is bounded as well.
 ROW_BYTES = 1 << 10
@@ -31,18 +33,25 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists of columns."""
-    supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (batch_of(x, layout) for x in work(batches)), schema)
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(batches):
+            yield batch_of(columns, layout)
+            _release_unused_memory()
+
+    return rows.mapInArrow(per_partition, schema)
 
 
 def map_texts(text: Column | str, work: Callable[[pa.Array], Columns], schema: str) -> Column:
     """A struct column that ``work`` computes from chunks of whole texts, null being empty."""
-    supply_package(SparkSession.active())
+    _prepare(SparkSession.active())
     layout = arrow_schema(schema)
 
     def per_text(texts: pa.Array) -> pa.Array:
         parts = [batch_of(work(chunk), layout) for chunk in text_chunks(texts)]
+        _release_unused_memory()
         return pa.Table.from_batches(parts, layout).to_struct_array().combine_chunks()
 
     return F.arrow_udf(per_text, schema)(text)
@@ -88,3 +97,19 @@ def batch_of(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
         for column, field in zip(columns, layout, strict=True)
     ]
     return pa.RecordBatch.from_arrays(typed, schema=layout)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, make Arrow batches far smaller than Spark's 64 MB.
+
+    The JVM and the Python worker each hold a batch outside the heap, and tasks only need chunks.
+    """
+    supply_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def _release_unused_memory() -> None:
+    """Workers are reused, and both allocators would keep the peak of every operator they ran."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

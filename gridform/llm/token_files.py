@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from gridform.llm.arrays import offsets_of, packed, run_offsets
 from gridform.llm.seekable import SeekableReader, SeekableWriter
 from gridform.llm.tasks import CHUNK_BYTES, Columns, chunks, id_and_text, key_runs, map_batches
-from gridform.llm.tokenizing import ENCODING_CHUNK_BYTES, Vocabulary
+from gridform.llm.tokenizing import Vocabulary
 from gridform.operators.indexing import offset_table
 from gridform.operators.joins import lookup
 from gridform.operators.sizing import shuffle_partitions
@@ -145,7 +145,7 @@ def _numbered_by_shard(
     batches: Iterator[pa.RecordBatch], shard_text_bytes: int
 ) -> Iterator[tuple[int, pa.RecordBatch]]:
     passed = 0
-    for chunk in chunks(batches, "text", min(ENCODING_CHUNK_BYTES, shard_text_bytes)):
+    for chunk in chunks(batches, "text", min(CHUNK_BYTES, shard_text_bytes)):
         yield passed // shard_text_bytes, chunk
         passed += chunk.nbytes
 

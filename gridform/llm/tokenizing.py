@@ -22,7 +22,6 @@ from tokenizers import Tokenizer, pre_tokenizers
 from gridform.llm.arrays import offsets_of, packed, ranges, unpacked
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-ENCODING_CHUNK_BYTES = 3 << 20
 
 _MAX_CACHE_BYTES = 40 << 20
 _PIECES_PER_CALL = 1024
