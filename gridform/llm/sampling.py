@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,10 +37,10 @@ class SampleBound:
         counts = collect_at_most(rows.groupBy("label").count(), MAX_LABELS, "labels")
         labels = max(1, len(counts))
         rates = [(label, _SURPLUS * self.rows / labels / count) for label, count in counts]
+        rate = F.create_map(*map(F.lit, chain(*rates))).cast("map<string, double>")[F.col("label")]
         draw = F.shiftrightunsigned(F.xxhash64("label", "text"), 64 - _DRAW_BITS)
         drawn = materialize(
-            rows.join(F.broadcast(literal_rows(spark, rates, "label string, rate double")), "label")
-            .where((draw < F.col("rate") * 2.0**_DRAW_BITS) & (F.col("text") != ""))
+            rows.where((draw < rate * 2.0**_DRAW_BITS) & (F.col("text") != ""))
             .select(draw.alias("draw"), "label", F.octet_length("text").alias("size"), "text")
             .distinct()
         )
