@@ -84,11 +84,12 @@ class LanguageIdentifier:
         )
         return cls(tuple(languages), *_descend(fitting, len(languages), random))._calibrated(spared)
 
-    def predict(self, text: Column | str, min_confidence: float = 0.65) -> Column:
+    def predict(self, text: Column | str, min_confidence: float = 0.5) -> Column:
         """A struct of ``lang``, its calibrated ``score``, and whether the text is ``rejected``.
 
         Of tied languages the first wins. A text that is null or has no letter scores 0 and is
-        rejected, as is one that scores under ``min_confidence``.
+        rejected, as is one that scores under ``min_confidence``. The default rejects a guess that
+        is more likely wrong than right, and so keeps texts that quote another known language.
         """
         schema = "lang string, score double, rejected boolean"
         return map_texts(text, lambda texts: self.predict_texts(texts, min_confidence), schema)
