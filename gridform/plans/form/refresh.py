@@ -17,7 +17,7 @@ from gridform.plans.form.frames import (
     with_team_form,
     with_track_index,
 )
-from gridform.plans.history.build import stored_history
+from gridform.plans.history.build import store_history, stored_history
 from gridform.plans.run import Run
 from gridform.sources.schemas import HISTORY
 
@@ -36,7 +36,10 @@ def refresh_form_features(
     can change too, because the track index compares with the mean of all visits, even later ones.
     """
     run = Run(spark, data_dir, output_dir, seasons)
-    history, table = stored_history(run), run.outputs.table("processed")
+    built = run.outputs.table("history").current()
+    ends_early = built and built.facts.get("seasons", seasons)[-1] < seasons.last
+    history = store_history(run) if ends_early else stored_history(run)
+    table = run.outputs.table("processed")
     if not table.exists():
         table.overwrite(with_form_features(history.where(F.col("season") < seasons.last)))
     before = table.read().select(*START, F.col(_TRACK_INDEX).alias("stored_index"))

@@ -157,7 +157,6 @@ def test_corrections_merge_alike_in_any_order_and_twice(spark, awkward_dir, tmp_
 def test_a_refresh_gives_the_full_table_and_can_be_repeated(spark, small_dir, output_dir, outputs):
     jobs.build_race_history(spark, small_dir, output_dir, Seasons(2022, 2024))
     jobs.build_form_features(spark, small_dir, output_dir)
-    jobs.build_race_history(spark, small_dir, output_dir)
     for _ in range(2):
         jobs.refresh_form_features(spark, small_dir, output_dir)
         assert_matches_sql("build_form_features", outputs.table("processed").read(), small_dir)
