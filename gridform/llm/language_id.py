@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridform.llm.arrays import bucket_of, row_sums, softmax
 from gridform.llm.sampling import SampleBound
-from gridform.llm.tasks import Columns, map_texts, text_chunks
+from gridform.llm.tasks import Columns, map_texts, release_unused_memory, text_chunks
 from gridform.llm.words import LETTERS, Words, subword_hashes
 
 UNDETERMINED = "und"
@@ -35,7 +35,7 @@ _RATE = 0.1
 _EXCERPT_WORDS = (1, 3, 8, 25)
 _TEXTS_PER_NOISE = 2
 _TEXTS_PER_CALIBRATION_TEXT = 6
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 18
 
 
 class _Example(NamedTuple):
@@ -68,7 +68,9 @@ class LanguageIdentifier:
 
         A text that is repeated counts once. Other columns play no part.
         """
-        return cls.fit_texts(*sample.draw(docs.select("text", F.col("lang").alias("label"))), seed)
+        model = cls.fit_texts(*sample.draw(docs.select("text", F.col("lang").alias("label"))), seed)
+        release_unused_memory()
+        return model
 
     @classmethod
     def fit_texts(cls, texts: pa.Array, labels: list[str], seed: int = 0) -> LanguageIdentifier:
@@ -82,7 +84,11 @@ class LanguageIdentifier:
             _examples(texts.filter(chosen), targets[classes[chosen]], random)
             for chosen in (~is_spared, is_spared)
         )
-        return cls(tuple(languages), *_descend(fitting, len(languages), random))._calibrated(spared)
+        embeddings, output = _descend(fitting, len(languages), random)
+        # The model is linear, so with few languages its two layers fold into a narrower one.
+        if len(languages) < _DIMENSIONS:
+            embeddings, output = embeddings @ output, np.eye(len(languages))
+        return cls(tuple(languages), embeddings, output)._calibrated(spared)
 
     def predict(self, text: Column | str, min_confidence: float = 0.5) -> Column:
         """A struct of ``lang``, its calibrated ``score``, and whether the text is ``rejected``.
@@ -110,13 +116,9 @@ class LanguageIdentifier:
         distinct, chosen = words.dictionary()
         buckets, offsets = _subwords(distinct)
         sizes = row_sums(np.diff(offsets)[chosen], words.offsets)
-        # The model is linear, so the narrower of its two layers can be the one that is averaged.
-        table, rest = self.embeddings, self.output
-        if len(self.languages) < _DIMENSIONS:
-            table, rest = self.embeddings @ self.output, np.eye(len(self.languages))
-        per_word = (row_sums(column[buckets], offsets) for column in table.T.copy())
+        per_word = (row_sums(column[buckets], offsets) for column in self.embeddings.T.copy())
         sums = np.stack([row_sums(column[chosen], words.offsets) for column in per_word], axis=1)
-        return sums @ rest / np.maximum(sizes, 1)[:, None], sizes
+        return sums @ self.output / np.maximum(sizes, 1)[:, None], sizes
 
     def _chances(self, logits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         scale = self.sharpness * sizes / np.maximum(sizes + self.half_size, 1)
@@ -143,7 +145,7 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _examples(texts: pa.Array, targets: np.ndarray, random: np.random.Generator) -> list[_Example]:
     def example(buckets: np.ndarray, target: np.ndarray) -> _Example:
-        distinct, counts = np.unique(buckets, return_counts=True)
+        distinct, counts = np.unique(buckets.astype(np.int32), return_counts=True)
         return _Example(distinct, (counts / len(buckets)).astype(np.float32), len(buckets), target)
 
     examples, remaining = [], iter(targets)

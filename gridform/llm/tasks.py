@@ -1,5 +1,7 @@
 """Running NumPy code in Spark tasks, on Arrow batches cut to a bounded number of bytes."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -20,6 +22,9 @@ CHUNK_BYTES = 2 << 20
 # What a row counts besides its text, so that a chunk of tiny texts is bounded as well.
 ROW_BYTES = 1 << 10
 
+# Only the GNU C library has this function, and only it needs telling.
+_trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
 # The columns of a batch, in the order of its schema.
 Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -39,7 +44,7 @@ def map_batches(
     def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield batch_of(columns, layout)
-            _release_unused_memory()
+            release_unused_memory()
 
     return rows.mapInArrow(per_partition, schema)
 
@@ -51,7 +56,7 @@ def map_texts(text: Column | str, work: Callable[[pa.Array], Columns], schema: s
 
     def per_text(texts: pa.Array) -> pa.Array:
         parts = [batch_of(work(chunk), layout) for chunk in text_chunks(texts)]
-        _release_unused_memory()
+        release_unused_memory()
         return pa.Table.from_batches(parts, layout).to_struct_array().combine_chunks()
 
     return F.arrow_udf(per_text, schema)(text)
@@ -109,7 +114,8 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
-def _release_unused_memory() -> None:
-    """Workers are reused, and both allocators would keep the peak of every operator they ran."""
+def release_unused_memory() -> None:
+    """Python processes outlive an operator, and both allocators would keep its peak."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    if _trim_heap:
+        _trim_heap(0)

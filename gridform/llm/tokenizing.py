@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from gridform.llm.arrays import offsets_of, packed, ranges, unpacked
+from gridform.llm.tasks import release_unused_memory
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -44,6 +45,7 @@ class Vocabulary:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         definition = file.read_text(encoding="utf-8")
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        release_unused_memory()
         return cls(definition, end_id, "<u2" if largest < 1 << 16 else "<u4")
 
     @property
