@@ -47,7 +47,7 @@ _STATE_SETTINGS = {
 }
 _LOCATOR = ["row", "file"]
 _FIRST_LOCATOR = ["first_row", "first_file"]
-_LEDGER = "doc_id bigint, file string, row bigint, digest binary, arrived_at timestamp"
+_LEDGER = "doc_id bigint, file string, row bigint, digest binary, delivery int"
 _VERDICTS = f"{_LEDGER}, first_id bigint, first_file string, first_row bigint, variant string"
 # By default a stream skips files that are a week older than its newest one.
 _ANY_FILE_AGE = "36500d"
@@ -64,6 +64,9 @@ class ExactDeduplicator:
     Texts are equal if they are identical once A-Z are in lower case; null equals empty. Every
     row is a document of its own, even if its ``doc_id`` is null or repeated. Columns other than
     ``doc_id`` and ``text`` play no part. A table without rows gives empty results.
+
+    If the texts that a batch must compare lie in at most ``max_named_files`` files, only those are
+    opened, and otherwise all are. The result is the same.
     """
 
     spark: SparkSession
@@ -71,12 +74,14 @@ class ExactDeduplicator:
     folder: str
     digest: Callable[[memoryview], bytes] = sha256
     bytes_per_batch: int = 1 << 40
+    max_named_files: int = 10_000
 
     def catch_up(self) -> ExactDeduplicator:
         """Process the files that are new since the last call, also one of an earlier run."""
         digest = map_texts(_text(), partial(_digests, self.digest), "digest binary").digest
+        delivery = F.lit(self._next_delivery()).alias("delivery")
         entries = _located(self._arriving()).select(
-            _doc_id(), *_LOCATOR, digest.alias("digest"), F.current_timestamp().alias("arrived_at")
+            _doc_id(), *_LOCATOR, digest.alias("digest"), delivery
         )
         ledger = str(self._path("ledger"))
         self._drain(entries.writeStream.format("parquet").option("path", ledger), "hashing")
@@ -120,6 +125,13 @@ class ExactDeduplicator:
         dropped = materialize(self.groups().where(~F.col("kept")).select(*_LOCATOR))
         return unlisted(_located(self._stored()), dropped, _LOCATOR).select("doc.*")
 
+    def _next_delivery(self) -> int:
+        """A number above those of all earlier calls, finished or not. A clock could go back."""
+        deliveries = self._path("deliveries")
+        number = len(deliveries.child_names())
+        (deliveries / str(number)).create_text("")
+        return number
+
     @scratch_scope()
     def _judge(self, batch: DataFrame, number: int) -> None:
         """Store a batch's verdicts. A repeated batch updates the state but is not stored again."""
@@ -143,8 +155,10 @@ class ExactDeduplicator:
     def _compared(self, hits: DataFrame) -> DataFrame:
         """Add ``variant`` after comparing each hit's whole text with that of the first document."""
         wanted = hits.select(*_LOCATOR).union(hits.select(*_FIRST_LOCATOR))
-        files = [file for (file,) in wanted.select("file").distinct().collect()]
-        stored = _located(self._stored()).where(F.col("file").isin(files))
+        stored = _located(self._stored())
+        files = wanted.select("file").distinct().take(self.max_named_files + 1)
+        if len(files) <= self.max_named_files:
+            stored = stored.where(F.col("file").isin([file for (file,) in files]))
         texts = materialize(possibly_listed(stored.select(*_LOCATOR, _text()), wanted, _LOCATOR))
         first_texts = texts.toDF(*_FIRST_LOCATOR, "first_text")
         with_own = hits.join(texts, _LOCATOR, "left")
@@ -202,9 +216,9 @@ def _parquet_source(docs: DataFrame) -> str | None:
 
 
 def _first_documents(arrivals: DataFrame) -> DataFrame:
-    """The keyed state: for each digest, the least document of the earliest batch that had it."""
+    """The keyed state: for each digest, the least document of the first delivery that had it."""
     entry = F.struct(
-        "arrived_at",
+        "delivery",
         F.col("doc_id").alias("first_id"),
         *(F.col(own).alias(first) for own, first in zip(_LOCATOR, _FIRST_LOCATOR, strict=True)),
     )

@@ -66,6 +66,25 @@ def test_state_outlives_runs_and_bytes_decide_where_digests_collide(spark, tmp_p
     assert "RocksDB" in Path(folder, "checkpoints/state/offsets/0").read_text()
 
 
+def test_a_stopped_run_keeps_its_place_and_many_files_are_compared_alike(
+    spark, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise RuntimeError("made-up stop")
+
+    source, folder = str(tmp_path / "source"), str(tmp_path / "state")
+    run = ExactDeduplicator(spark, source, folder, max_named_files=1)
+    early, late = [(5, "abc"), (6, "xyz")], [(1, "ABC"), (7, "XYZ"), (8, "other")]
+    documents(spark, early).write.parquet(source)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="made-up stop"):
+        patch.setattr(ExactDeduplicator, "_compared", stop)
+        run.catch_up()
+    documents(spark, late).write.mode("append").parquet(source)
+    assert found_groups(run.catch_up()) == expected_groups(early + late)
+    firsts = dict(run.verdicts().select("doc_id", "first_id").collect())
+    assert firsts == {1: 5, 5: 5, 6: 6, 7: 6, 8: 8}
+
+
 def test_a_text_that_cannot_be_fetched_is_not_taken_for_equal(spark, tmp_path):
     run = ExactDeduplicator(spark, str(tmp_path / "source"), str(tmp_path / "state"))
     documents(spark, [(1, "abc")]).write.parquet(run.source)
