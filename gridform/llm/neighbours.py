@@ -2,8 +2,11 @@
 
 Vectors and probes meet by bucket, where exact distances rank the candidates. Keys get longer as
 the table grows, so buckets keep their size, and a crowded bucket is cut into pieces that each get
-all its probes. How many buckets to probe is measured: for a bounded sample of the queries the true
-neighbours are found by brute force, and the count is set so that the target recall is met.
+all its probes.
+
+Every table shuffles all rows once, and every probe all queries. Both numbers are measured: for a
+bounded sample of the queries the true neighbours are found by brute force, and the cheapest pair
+that meets the target recall is taken. Larger indexes and more queries thus get more tables.
 """
 
 from __future__ import annotations
@@ -34,6 +37,9 @@ _PLACED = "vec_id bigint, vector binary, buckets array<bigint>"
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _NUMBERS_PER_STEP = 1 << 19
 _FOUND_PER_MERGE = 500_000
+_LEAST_TABLES = 2
+# A probe is shuffled like an indexed row, and comparing it with its bucket costs about as much.
+_PROBE_COST = 2
 
 
 class _Points(NamedTuple):
@@ -55,7 +61,7 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     target_recall: float = 0.96,
-    tables: int = 8,
+    max_tables: int = 32,
     bucket_rows: int = 128,
     piece_rows: int = 512,
     sampled_queries: int = 256,
@@ -80,10 +86,11 @@ def nearest_neighbours(
     vectors = materialize(_without_hopeless_copies(_usable(vectors).where(has_length), k))
 
     bits = max(1, round(math.log2(common["count"] / bucket_rows)), common["length"].bit_length())
-    hashing = CrossPolytopeHash(_centre(vectors), tables, bits)
-    probes = _probes_needed(hashing, vectors, queries, k, target_recall, sampled_queries)
+    hashing = CrossPolytopeHash(_centre(vectors), max_tables, bits)
     is_single = all(dict(x.dtypes)["embedding"] == "array<float>" for x in (vectors, queries))
-    search = _Search(hashing, probes, k, "<f4" if is_single else "<f8")
+    search = _Search(hashing, 1, k, "<f4" if is_single else "<f8")
+    if sample := _RecallSample.draw(vectors, queries, k, sampled_queries):
+        search = sample.cheapest(search, target_recall, queries.count() / common["count"])
     found = materialize(_best(search.candidates(vectors, queries, piece_rows), k))
 
     served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
@@ -176,44 +183,74 @@ def _centre(vectors: DataFrame) -> np.ndarray:
     return np.array([float(f"{mean:.5e}") for _, mean in means])
 
 
-def _probes_needed(
-    hashing: CrossPolytopeHash,
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int,
-    target_recall: float,
-    sampled_queries: int,
-) -> int:
-    """The least of some rising probe counts that finds the sample's true neighbours often enough.
+@dataclass(frozen=True)
+class _RecallSample:
+    """Some queries, and their true neighbours, each of which bears the id of its query."""
 
-    The recall must hold even with two more neighbours missed, so a small sample errs upwards.
-    """
-    drawn = queries.orderBy(F.xxhash64("vec_id"), "embedding").limit(sampled_queries).toArrow()
-    if not len(drawn):
-        return 1
-    sample = _Points.of(drawn.combine_chunks().to_batches()[0])
-
-    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return _merged((x for rows in batches for x in _nearest(sample, _Points.of(rows), k)), k)
-
-    truth = _best(map_batches(vectors, brute_force, _FOUND), k).select("query_id", "vec_id")
-    pairs = vectors.join(F.broadcast(truth), "vec_id").dropDuplicates(truth.columns).toArrow()
-    if not len(pairs):
-        return 1
-    neighbours = _Points.of(pairs.combine_chunks().to_batches()[0], "query_id")
-    homes, probes = hashing.buckets(neighbours.vectors), 1
-    while True:
+    queries: _Points
+    neighbours: _Points
+
+    @classmethod
+    def draw(
+        cls, vectors: DataFrame, queries: DataFrame, k: int, size: int
+    ) -> _RecallSample | None:
+        """None if no query has a neighbour."""
+        drawn = queries.orderBy(F.xxhash64("vec_id"), "embedding").limit(size).toArrow()
+        if not len(drawn):
+            return None
+        sample = _Points.of(drawn.combine_chunks().to_batches()[0])
+
+        def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            found = (x for rows in batches for x in _nearest(sample, _Points.of(rows), k))
+            return _merged(found, k)
+
+        truth = _best(map_batches(vectors, brute_force, _FOUND), k).select("query_id", "vec_id")
+        pairs = vectors.join(F.broadcast(truth), "vec_id").dropDuplicates(truth.columns).toArrow()
+        if not len(pairs):
+            return None
+        return cls(sample, _Points.of(pairs.combine_chunks().to_batches()[0], "query_id"))
+
+    def cheapest(self, search: _Search, target_recall: float, queries_per_row: float) -> _Search:
+        """Halve the tables, and probe more instead, for as long as that lowers the cost."""
+
+        def cost(choice: _Search) -> float:
+            return choice.hashing.tables * (1 + _PROBE_COST * queries_per_row * choice.probes)
+
+        best = self._with_enough_probes(search, target_recall)
+        while (tables := best.hashing.tables // 2) >= _LEAST_TABLES:
+            fewer = replace(best, hashing=replace(best.hashing, tables=tables))
+            fewer = self._with_enough_probes(fewer, target_recall)
+            if cost(fewer) >= cost(best):
+                break
+            best = fewer
+        log.info("searching %d tables with %d probes each", best.hashing.tables, best.probes)
+        return best
+
+    def _with_enough_probes(self, search: _Search, target_recall: float) -> _Search:
+        """Raise the probes until the recall would hold even with two more neighbours missed.
+
+        A sample too small to show that gets twice the probes that find all its neighbours.
+        """
+        probes, buckets = search.probes, 1 << search.hashing.bits
+        while probes < buckets:
+            is_found = self._found(search.hashing, probes)
+            if is_found.sum() >= target_recall * (len(is_found) + 2):
+                break
+            if is_found.all():
+                probes *= 2
+                break
+            probes = math.ceil(1.2 * probes)
+        return replace(search, probes=min(probes, buckets))
+
+    def _found(self, hashing: CrossPolytopeHash, probes: int) -> np.ndarray:
+        """Whether each true neighbour lies in a bucket that its query visits."""
+        homes = hashing.buckets(self.neighbours.vectors)
         is_found = np.zeros(len(homes), bool)
-        for ids, points in sample.pieces(_NUMBERS_PER_STEP // (probes * hashing.tables)):
+        for ids, points in self.queries.pieces(_NUMBERS_PER_STEP // (probes * hashing.tables)):
             for query, visited in zip(ids, hashing.probes(points, probes), strict=True):
-                own = neighbours.ids == query
+                own = self.neighbours.ids == query
                 is_found[own] |= np.isin(homes[own], visited).any(axis=1)
-        if is_found.sum() >= target_recall * (len(is_found) + 2) or probes >= 1 << hashing.bits:
-            log.info("%d probes per table give a recall of %.3f", probes, is_found.mean())
-            return probes
-        if is_found.all():
-            return 2 * probes
-        probes = math.ceil(1.3 * probes)
+        return is_found
 
 
 def _nearest(queries: _Points, rows: _Points, k: int) -> Iterator[Columns]:

@@ -79,3 +79,21 @@ def test_no_rows_no_queries_or_no_other_rows_give_no_result(spark):
     nothing, one = table(spark, []), table(spark, [(0, [1.0])])
     for vectors, queries in ((nothing, one), (one, nothing), (one, one)):
         assert nearest_neighbours(vectors, queries).isEmpty()
+
+
+def test_with_long_keys_more_queries_get_more_tables_and_fewer_probes(spark, caplog):
+    points = np.random.default_rng(5).normal(size=(2_000, 16))
+    vectors, choices = table(spark, enumerate(points.tolist()), "double"), []
+    for step in (200, 2):
+        queries = vectors.where(F.col("vec_id") % step == 0)
+        with caplog.at_level("INFO", "gridform.llm.neighbours"):
+            found = nearest_neighbours(vectors, queries, max_tables=8, bucket_rows=4)
+        choices.append(caplog.records[-1].args)
+        truth = {
+            (query, row)
+            for query in range(0, len(points), step)
+            for row in np.linalg.norm(points - points[query], axis=1).argsort()[1:11].tolist()
+        }
+        assert len(truth & set(found.select("query_id", "vec_id").collect())) >= 0.9 * len(truth)
+    (few_tables, many_probes), (many_tables, few_probes) = choices
+    assert few_tables < many_tables and few_probes < many_probes
