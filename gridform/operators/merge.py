@@ -14,7 +14,7 @@ from gridform.sources.store import PartitionedTable
 # Merged tables are partitioned by a column of this name, which takes at most SHARDS values.
 SHARD = "shard"
 SHARDS = 1024
-RACES_PER_STRETCH = 10_000
+RACES_PER_STRETCH = 250
 
 # Each task writes a file per shard. Beyond this many, gathering the shards is worth a shuffle.
 _MAX_FILES_PER_TASK = 16
