@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import gridform
 from gridform.domain import NUMERIC_FEATURES
-from gridform.models import calibration
+from gridform.models import boosting, calibration, fitting
 from gridform.models.boosting import BoostingSettings, Starts, boost
 from gridform.models.calibration import fit_corrections
 from gridform.models.fitting import MAX_FIT_ROWS_SETTING, Lesson, held_out_scores
@@ -106,6 +106,46 @@ def test_a_stump_by_hand(gain, leaves):
     assert len(leaves) == 1 or (tree.threshold[0], tree.missing_is_below[0]) == (2, True)
 
 
+def test_a_large_fit_sums_few_rows_below_the_root(sample, monkeypatch):
+    settings = replace(QUICK, max_depth=2)
+    whole, summed = boost(*sample, settings), []
+    add_moments = boosting._Block.add_moments
+
+    def counting(block, sums, firsts, columns):
+        summed.append(np.count_nonzero(firsts[block.nodes] >= 0))
+        add_moments(block, sums, firsts, columns)
+
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 500)
+    monkeypatch.setattr(boosting._Block, "add_moments", counting)
+    in_blocks = boost(*sample, settings)
+    assert sum(summed) < 2 * settings.trees * len(sample[1])
+    assert in_blocks.probabilities(sample[0]) == pytest.approx(whole.probabilities(sample[0]))
+
+
+def test_scoring_agrees_with_a_walk_down_each_tree(sample):
+    def walk(tree, numbers, circuit) -> float:
+        node = 0
+        while tree.below[node]:
+            slot = tree.input[node]
+            value = numbers[slot] if slot < len(numbers) else circuit == slot - len(numbers)
+            by_default = np.isnan(value) and tree.missing_is_below[node]
+            node = tree.below[node] + (not (by_default or value < tree.threshold[node]))
+        return tree.value[node]
+
+    fitted = boost(*sample, replace(QUICK, max_depth=10))
+    steps = np.array([sum(walk(tree, *row) for tree in fitted.trees) for row in zip(*sample[0])])
+    expected = 1 / (1 + np.exp(-fitted.base_log_odds - steps))
+    assert fitted.probabilities(sample[0]) == pytest.approx(expected)
+
+
+def test_every_candidate_scores_every_held_out_row_once(starts, model, monkeypatch):
+    monkeypatch.setattr(fitting, "_SCORED_ROWS", 500)
+    monkeypatch.setattr(fitting, "_PANEL_MODELS", 2)
+    scores = held_out_scores([(Lesson(starts, model.layout), starts)], [QUICK] * 3)
+    found = scores.select("candidate", "round_number").collect()
+    assert sorted(found) == [(candidate, row) for candidate in range(3) for row in range(1200)]
+
+
 def test_a_process_with_fewer_cores_loads_and_fits_alike(spark, starts, model, output_dir):
     outputs = Workspace(spark, output_dir)
     model.save(outputs.output("model"))
