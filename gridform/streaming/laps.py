@@ -10,10 +10,13 @@ from gridform.operators.merge import SHARD, calendar_shard, merge_into
 from gridform.operators.revisions import latest
 from gridform.plans.run import Run
 from gridform.sources.scratch import materialize
+from gridform.streaming.repeats import first_deliveries
 from gridform.streaming.runner import Pace, run_stream
 
 _LEAST = ["fastest_lap_time", "pit_stop_duration"]
 _OF_LAST_LAP = ["last_lap_number", "last_row_id", "last_lap_time", "last_ended_at"]
+_INTERVAL = [*RACE, "window_start"]
+_COUNTS = ["records", "timed_records", "pit_entries"]
 
 
 def stream_lap_summary(
@@ -51,33 +54,54 @@ def stream_lap_windows(
     """Keep each race's pace and pit traffic per interval of lap ends in ``live_lap_windows``.
 
     A record that is delivered again counts once, however much later. That takes remembering every
-    ``row_id``, which the state store does on disk, spread by id over the cluster.
+    ``row_id``, as one bit of ``seen_lap_ids``.
     """
     run = Run(spark, data_dir, output_dir)
     table = run.outputs.partitioned_table("live_lap_windows", SHARD)
+    seen = run.outputs.partitioned_table("seen_lap_ids", SHARD)
+    if table.exists() and not seen.exists():
+        raise FileNotFoundError(f"cannot resume without {seen.folder}; use a new output folder")
+    records = run.feeds.stream("laps", pace.files_per_batch).select(
+        "row_id", *RACE, "ended_at", "lap_time", "pit_in_time"
+    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        additions = _intervals(first_deliveries(batch, batch_id, seen), window)
+        numbered = additions.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        merge_into(table, materialize(numbered, spark), _INTERVAL, _add_up)
+
+    run_stream(run, "live_lap_windows", records, merge, pace)
+    return table.read().select(
+        *_INTERVAL,
+        *_COUNTS,
+        to_seconds(F.col("best_time")).alias("best_seconds"),
+        to_seconds(F.try_divide("total_time", "timed_records")).alias("mean_seconds"),
+    )
+
+
+def _intervals(records: DataFrame, window: str) -> DataFrame:
     figures = {
         "records": F.count("*"),
         "timed_records": F.count("lap_time"),
         "pit_entries": F.count("pit_in_time"),
-        "best_seconds": to_seconds(F.min("lap_time")),
-        "mean_seconds": to_seconds(F.avg("lap_time")),
+        "total_time": F.sum(F.col("lap_time").cast("double")),
+        "best_time": F.min("lap_time"),
     }
-    intervals = (
-        run.feeds.stream("laps", pace.files_per_batch)
-        .select("row_id", *RACE, "ended_at", "lap_time", "pit_in_time")
-        .dropDuplicates(["row_id"])
-        .groupBy(*RACE, F.window("ended_at", window))
+    return (
+        records.groupBy(*RACE, F.window("ended_at", window))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select(calendar_shard(), *RACE, F.col("window.start").alias("window_start"), *figures)
     )
-    key = [*RACE, "window_start"]
 
-    def merge(updates: DataFrame, _batch_id: int) -> None:
-        # An interval's count only grows, so it tells the newer row from the older.
-        merge_into(table, materialize(updates), key, lambda rows: latest(rows, key, "records"))
 
-    run_stream(run, "live_lap_windows", intervals, merge, pace, output_mode="update")
-    return table.read().drop(SHARD)
+def _add_up(intervals: DataFrame) -> DataFrame:
+    """A stored row with a replayed batch's id includes that batch, so it has no fewer records."""
+    once = latest(intervals, [*_INTERVAL, "batch_id"], "records")
+    return once.groupBy(SHARD, *_INTERVAL).agg(
+        *(F.sum(name).alias(name) for name in (*_COUNTS, "total_time")),
+        F.min("best_time").alias("best_time"),
+        F.max("batch_id").alias("batch_id"),
+    )
 
 
 def _summarise(rows: DataFrame) -> DataFrame:
