@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridform.domain import RACE, START
 from gridform.functions.numbers import flush_tiny
 from gridform.functions.racing import podium_label
-from gridform.operators.joins import repeated_lookup
+from gridform.operators.joins import alternating_lookups, repeated_lookup
 from gridform.operators.reshape import union_by_name
 from gridform.sources.feeds import Feeds
 from gridform.sources.scratch import cut_lineage, materialize
@@ -31,7 +31,7 @@ def driver_strength(spark: SparkSession, data_dir: str, iterations: int = 20) ->
     podiums = F.sum("is_podium")
     tally = [F.count("*").alias("starts"), podiums.alias("podiums")]
 
-    with repeated_lookup(starts, ["driver"]) as by_driver, repeated_lookup(starts, RACE) as by_race:
+    with alternating_lookups(starts, RACE, ["driver"]) as (by_race, by_driver):
 
         def rerate(drivers: DataFrame) -> DataFrame:
             fields = by_driver(drivers.select("driver", "strength")).groupBy(*RACE)
