@@ -16,7 +16,7 @@ SHARD = "shard"
 SHARDS = 1024
 RACES_PER_STRETCH = 250
 
-# Each task writes a file per shard. Beyond this many, gathering the shards is worth a shuffle.
+# Each task writes a file per shard. Beyond this many, the shards are bundled or else gathered.
 _MAX_FILES_PER_TASK = 16
 
 
@@ -47,7 +47,10 @@ def merge_into(
         merged = revised.unionByName(lookup(stored, keys, scope, "anti"))
     else:
         return shards
-    if len(shards) > _MAX_FILES_PER_TASK:
-        merged = merged.hint("rebalance", SHARD)
-    table.overwrite_partitions(merged)
+    if len(shards) <= _MAX_FILES_PER_TASK:
+        table.overwrite_partitions(merged)
+    elif None not in shards and table.can_bundle(shards):
+        table.overwrite_bundled(merged, shards)
+    else:
+        table.overwrite_partitions(merged.hint("rebalance", SHARD))
     return shards
