@@ -1,6 +1,8 @@
 """From the processed table to labelled, encoded train, validation and test splits."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from gridform.plans.history.build import with_round_number
 from gridform.plans.run import Run
 from gridform.sources.feeds import Feeds
 from gridform.sources.literals import literal_rows
-from gridform.sources.scratch import scratch_scope
+from gridform.sources.scratch import outside_scopes, scratch_scope
 
 # What a split keeps of a processed row: its key, what reports show of it, and the model's inputs.
 _KEPT = [*START, "race_id", "constructor", "finish_position", *NUMERIC_FEATURES, "circuit_name"]
@@ -90,11 +92,16 @@ def training_median_fill(
 
 
 @scratch_scope()
-def store_splits(run: Run, cuts: Cuts | None = None) -> EncodedSplits:
+def store_splits(run: Run, cuts: Cuts | None = None, carry: Sequence[str] = ()) -> EncodedSplits:
+    """The returned rows also have the processed columns in ``carry``; the stored ones do not."""
     processed = with_round_number(stored_processed(run), "the processed table")
-    splits = split_starts(processed.select(*_KEPT, "constructor_id"), "constructor_id", cuts)
-    train_rows = splits.rows.where(F.col("split") == "train")
-    circuits = sorted_dictionary(train_rows, "circuit_name", "circuit_slot")
+    kept = [*_KEPT, "constructor_id"]
+    extra = [name for name in carry if name not in kept]
+    # Only the intermediate tables have the extra columns, so they must then outlast this call.
+    with outside_scopes() if extra else nullcontext():
+        splits = split_starts(processed.select(*kept, *extra), "constructor_id", cuts)
+        train_rows = splits.rows.where(F.col("split") == "train")
+        circuits = sorted_dictionary(train_rows, "circuit_name", "circuit_slot")
     slot = F.col("circuit_slot").cast("int")
     numbers = [(name, number) for number, name in enumerate(NUMERIC_FEATURES)]
     indicator_name = F.concat(F.lit(CIRCUIT_PREFIX), "circuit_name")
@@ -102,13 +109,15 @@ def store_splits(run: Run, cuts: Cuts | None = None) -> EncodedSplits:
     run.outputs.table("split_inputs").overwrite(
         literal_rows(run.spark, numbers, "feature_name string, slot int").union(indicators)
     )
+    encoded = lookup(splits.rows, circuits, ["circuit_name"]).select(*splits.rows.columns, slot)
     run.outputs.table("splits").overwrite(
-        lookup(splits.rows, circuits, ["circuit_name"]).select(*splits.rows.columns, slot),
+        encoded.drop(*extra),
         partition_by=["split"],
         cuts=splits.cuts,
         sources=run.sources(outputs=["processed", "split_inputs"]),
     )
-    return _read_splits(run)
+    stored = _read_splits(run)
+    return replace(stored, rows=encoded) if extra else stored
 
 
 def stored_splits(run: Run) -> EncodedSplits:

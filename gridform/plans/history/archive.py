@@ -105,8 +105,8 @@ def import_processed_files(
     run.outputs.table("processed_quarantine").overwrite(rejected)
     accepted = checked.where(is_ok).select(*HISTORY, *FORM_FEATURES)
     processed = run.outputs.table("processed").overwrite(accepted)
-    placing = [*START, "row_index", "split", "is_podium", "circuit_slot"]
-    return processed.join(store_splits(run).rows.select(*placing), START)
+    splits = store_splits(run, carry=processed.columns)
+    return splits.rows.select(*processed.columns, "row_index", "split", "is_podium", "circuit_slot")
 
 
 def repair_constructor_ids(

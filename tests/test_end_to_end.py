@@ -134,6 +134,37 @@ def test_a_processed_file_is_taken_as_it_is(spark, tmp_path, output_dir):
     ]
 
 
+def test_imported_rows_are_not_joined_back_to_their_splits(spark, tmp_path, capsys):
+    write_processed_lines(tmp_path / "processed.csv")
+    jobs.import_processed_files(spark, str(tmp_path)).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line]
+    assert sum("driver:" in scan for scan in scans) == 1
+
+
+def test_an_import_keeps_odd_lines_and_stores_the_usual_splits(either, tmp_path, output_dir):
+    # Made-up lines: one with nothing but its key, given twice, and one without a driver.
+    odd_lines = [key + "," * 19 for key in ("2024_8,2024,BBB", "2024_8,2024,BBB", "2024_8,2024,")]
+    write_processed_lines(tmp_path / "processed.csv")
+    header = ",".join([HISTORY_HEADER, *FORM_FEATURES])
+    (tmp_path / "processed.csv" / "3.csv").write_text("\n".join([header, *odd_lines]))
+    imported = jobs.import_processed_files(either, str(tmp_path), output_dir)
+    shown = ["row_index", "driver", "driver_id", "status", "split", "circuit_slot"]
+    assert sorted(imported.select(*shown).collect()) == [
+        (0, "BBB", None, None, "train", None),
+        (1, "AAA", 7, "Finished", "train", 0),
+        (2, "AAA", 7, "Finished", "test", None),
+    ]
+    splits = Workspace(either, output_dir).table("splits")
+    columns, rows = splits.read().dtypes, sorted(splits.read().collect())
+    jobs.prepare_training_splits(either, str(tmp_path), output_dir)
+    assert (splits.read().dtypes, sorted(splits.read().collect())) == (columns, rows)
+
+
+def test_a_processed_file_without_lines_gives_no_rows(spark, tmp_path):
+    (tmp_path / "processed.csv").write_text(",".join([HISTORY_HEADER, *FORM_FEATURES]))
+    assert jobs.import_processed_files(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_renamed_team_keeps_the_id_that_a_history_file_gives_it(spark, tmp_path):
     write_processed_lines(tmp_path / "history_archive.csv")
     processed = jobs.build_features_from_archive(spark, str(tmp_path))
