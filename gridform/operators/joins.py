entrant_recent_history: look up results by the page, not one by one

Symptom: The job shuffled 112 MB for about 8 MB of input.
Evidence: Each entrant became up to 22 requests before the last join: 3,232,520 rows, 44 MB. The as-of join behind them (12 MB) also ran twice, once only to measure key sizes.
Fix: Store each entrant's place once, join on pages of 22 results, of which an entrant needs one or two, and keep the wanted rows after the join. No broadcast is added and hot keys are still salted. A depth under 1, which used to return results that were not before the race, is now refused.
Effect: at 1 GB of input CPU 333 -> 295 s, shuffle 1.26 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.24 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 285 -> 126 MB; at 6 GB of input CPU 1023 -> 836 s, shuffle 7.58 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.57 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 437 -> 403 MB; with hot keys, at 1 GB of input CPU 315 -> 260 s, shuffle 1.09 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 252 -> 126 MB.

@@ -33,7 +33,7 @@ def lookup(
     how: str = "left",
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to a table with at most one row per key. ``how`` is inner or any left join.
+    """Join facts to a table with at most a few rows per key. ``how`` is inner or any left join.
 
     No broadcast is forced: Spark chooses one by the table's estimated or measured size. Where
     the table may be shuffled, the facts of each oversized key are spread over several tasks that

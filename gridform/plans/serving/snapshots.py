@@ -1,10 +1,10 @@
 """What was known about a car number before a given race."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridform.domain import HISTORY_SEASONS, LONG_FRAME, RACE, SHORT_FRAME, START, Seasons
-from gridform.functions.numbers import flushed
+from gridform.functions.numbers import flushed, whole_quotient
 from gridform.functions.race_ids import parse_race_id
 from gridform.functions.racing import declared_dnf
 from gridform.operators.asof import join_latest_before
@@ -24,6 +24,9 @@ _AVERAGED_AGAIN = {
     "overall_reliability_rate_l22": LONG_FRAME,
 }
 
+# Results are looked up in pages of so many, so that a history of the usual depth spans two at most.
+_PAGE_ROWS = LONG_FRAME
+
 
 def backfill_serving_form(
     spark: SparkSession, data_dir: str, seasons: Seasons = HISTORY_SEASONS
@@ -50,8 +53,11 @@ def entrant_recent_history(
     """Look up the last results of every entrant before the race on their sheet, newest first.
 
     A newcomer gets one empty row with ``recency`` 0. Each entrant first finds their place in the
-    car number's numbered results, so only the rows asked for are ever joined.
+    car number's numbered results, and then asks for the pages that lead up to it. One request per
+    page is shuffled, not one per result.
     """
+    if depth < 1:
+        raise ValueError(f"the depth must be at least 1, not {depth}")
     feeds = Feeds(spark, data_dir)
     shown = [*START, "place", "status"]
     results = feeds.results().withColumnRenamed("finish_position", "place")
@@ -67,16 +73,15 @@ def entrant_recent_history(
         sequence="position",
         request_id=["race_id"],
     )
-    available = F.least(F.coalesce("position", F.lit(0)), F.lit(depth)).cast("int")
-    recencies = F.sequence(F.least(available, F.lit(1)), available)
-    wanted = located.withColumn("recency", F.explode(recencies)).select(
-        "race_id",
-        "driver_id",
-        "recency",
-        (F.col("position") - F.col("recency") + 1).alias("position"),
-    )
-    found = lookup(wanted, numbered, ["driver_id", "position"])
-    return found.select("race_id", "driver_id", "recency", *shown)
+    # The lookup reads its requests twice: to measure their keys, and to join them.
+    located = reusable(located.select("race_id", "driver_id", F.col("position").alias("newest")))
+    newest, position = F.col("newest"), F.col("position")
+    oldest = F.greatest(newest - depth + 1, F.lit(1))
+    wanted = located.withColumn("page", F.explode_outer(F.sequence(_page(oldest), _page(newest))))
+    found = lookup(wanted, numbered.withColumn("page", _page(position)), ["driver_id", "page"])
+    recent = found.where(newest.isNull() | position.between(oldest, newest))
+    recency = F.coalesce(newest - position + 1, F.lit(0)).cast("int").alias("recency")
+    return recent.select("race_id", "driver_id", recency, *shown)
 
 
 def form_snapshots(processed: DataFrame) -> DataFrame:
@@ -86,6 +91,10 @@ def form_snapshots(processed: DataFrame) -> DataFrame:
     return careers.rows().select("driver_id", *RACE, "position", *frames)
 
 
+def _page(position: Column) -> Column:
+    return whole_quotient(position - 1, _PAGE_ROWS)
+
+
 def _careers(processed: DataFrame) -> Groups:
     used = processed.select("driver_id", *START, "finish_position", "status", *_AVERAGED_AGAIN)
     return grouped(used, "driver_id").ordered_by(*START)
