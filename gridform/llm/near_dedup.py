@@ -104,14 +104,14 @@ class NearDeduplicator:
         linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         copies = _copies(linkable)
         members = self._members(unlisted(linkable, copies, _TEXT_KEY))
-        texts = possibly_listed(_versioned(docs), members, _TEXT_KEY).dropDuplicates(_TEXT_KEY)
-        texts = materialize(texts)
+        candidates = materialize(possibly_listed(_versioned(docs), members, _TEXT_KEY))
 
-        links = self._links(_first_tiles(members), texts)
+        links = self._links(_first_tiles(members), _once_each(candidates))
         roots = component_roots(links.union(copies.select("doc_id", "original")), "left", "right")
         crowded = members.where(F.col("blocks") > 1)
         if crowded.isEmpty():
             return roots
+        texts = _once_each(possibly_listed(candidates, crowded, _TEXT_KEY))
         late_links = materialize(self._links(self._remaining_tiles(crowded, roots, texts), texts))
         if late_links.isEmpty():
             return roots
@@ -139,7 +139,7 @@ class NearDeduplicator:
             "hub": F.max(F.struct("company", "doc_id")).doc_id,
             "blocks": self._blocks_for(F.sum("weight"), F.count("*")),
         }
-        return materialize(with_group_totals(members, ["pivot"], _TEXT_KEY, **totals))
+        return materialize(with_group_totals(materialize(members), ["pivot"], _TEXT_KEY, **totals))
 
     def _remaining_tiles(self, crowded: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
         """Tiles that cover every unconnected pair of the neighbourhoods with several blocks.
@@ -255,6 +255,14 @@ def _versioned(docs: DataFrame) -> DataFrame:
     return id_and_text(docs).withColumn("version", F.xxhash64("text"))
 
 
+def _once_each(texts: DataFrame) -> DataFrame:
+    """One row per text, partitioned so that a join on its key does not shuffle the texts again.
+
+    Few rows are repeated, so reducing them where they are read would sort whole files for nothing.
+    """
+    return texts.repartition(*_TEXT_KEY).dropDuplicates(_TEXT_KEY)
+
+
 def _copies(sketches: DataFrame) -> DataFrame:
     """The texts whose shingle set a lesser one has too, with the id of that ``original``."""
     own = F.struct(*_TEXT_KEY)

@@ -1,14 +1,19 @@
 """SetSketch against its theory, and near-duplicate groups against comparing every pair."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from gridform.llm import near_dedup
 from gridform.llm.near_dedup import NearDeduplicator
 from gridform.llm.setsketch import Banding, JointEstimate, merge, sketch
+from gridform.operators import components
+from gridform.session import unless_configured
+from gridform.sources.scratch import materialize
 from tests.llm.made_up import documents, odd_rows, prose, words_of
 
 
@@ -40,6 +45,13 @@ def edited(text: str, rng: random.Random, edits: int) -> str:
     return " ".join(words)
 
 
+@pytest.fixture
+def large(spark):
+    """The session, while it takes no table for small enough to broadcast."""
+    with unless_configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield spark
+
+
 def test_sketches_merge_and_do_not_depend_on_their_neighbours():
     some = elements(3_000)
     one, few, rest, whole, empty = sketches(some[:1], some[:40], some[30:], some, some[:0])
@@ -112,5 +124,37 @@ def test_a_star_and_a_template_family_need_no_block_by_block_pass(spark, monkeyp
     assert placed[0] > 0 == placed[1]
 
 
+def test_texts_are_shuffled_once_to_the_join_and_once_to_their_tiles(large, monkeypatch, capsys):
+    def explaining(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    for module in (near_dedup, components):
+        monkeypatch.setattr(module, "materialize", explaining)
+    rows = [(1, prose(1, 100)), (2, prose(1, 101)), (None, prose(1, 100)), (3, None), (4, "")] * 2
+    groups = NearDeduplicator(0.85).groups(documents(large, rows))
+    assert Counter(map(tuple, groups.collect())) == by_every_pair(rows, 85)
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    # A partial aggregate calls the text that it keeps "first".
+    assert sum(bool(re.search(r"\b(text|first)#", columns)) for columns in shuffled) == 2
+    assert sum("band#" in columns for columns in shuffled) == 1
+
+
+def test_the_second_pass_takes_only_the_texts_of_crowded_neighbourhoods(spark, monkeypatch):
+    crowd = [prose(1, 200) + " " + prose(n, 2) for n in range(100, 112)]
+    pairs = [prose(n, words) for n in range(200, 220) for words in (100, 101)]
+    rows = list(enumerate([*crowd, *pairs])) * 2
+    taken, links = [], NearDeduplicator._links
+
+    def counting_links(self, tiles, texts):
+        taken.append(texts.count())
+        return links(self, tiles, texts)
+
+    monkeypatch.setattr(NearDeduplicator, "_links", counting_links)
+    groups = NearDeduplicator(0.85, block_weight=5_000).groups(documents(spark, rows))
+    assert Counter(map(tuple, groups.collect())) == by_every_pair(rows, 85)
+    assert taken == [len(crowd) + len(pairs), len(crowd)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert NearDeduplicator().groups(documents(spark, [])).isEmpty()
